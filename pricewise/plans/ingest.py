@@ -12,13 +12,14 @@ resumes from what is stored and a repeated run changes nothing:
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import recipe
 from pricewise.functions.features import engineer_features
+from pricewise.functions.timestamps import timestamp_literal, utc_now
 from pricewise.operators import days as day_ops
 from pricewise.operators.keyed import insert_ignore, upsert
 from pricewise.operators.sampling import assign_dense_ids, daily_sample
@@ -28,16 +29,6 @@ from pricewise.sources.snapshot import load_snapshot
 from pricewise.sources.tables import read_source
 
 
-def utc_now() -> datetime:
-    """Current UTC time in whole seconds, as a naive UTC datetime (the session zone is UTC)."""
-    return datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
-
-
-def timestamp_literal(value: datetime):
-    """A timestamp literal read in the session time zone, whatever the host's zone is."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-
-
 def load_feed(wh: Warehouse, feed: DataFrame, start: date | None = None, end: date | None = None) -> dict:
     """Insert-ignore feed rows (optionally one day range) into the raw table."""
     rows = feed.select(*wh.schema("raw").fieldNames())

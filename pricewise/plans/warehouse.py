@@ -129,6 +129,18 @@ PROMOTION_SCHEMA = T.StructType(
     ]
 )
 
+FORMULA_SCHEMA = T.StructType(
+    [
+        T.StructField("view_name", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("target_col", T.StringType()),
+        T.StructField("prediction_column", T.StringType()),
+        T.StructField("formula_sql", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+
 # name -> (relative location, schema, partition column)
 TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "raw": ("public/daily_housing_raw", RAW_SCHEMA, "run_date"),
@@ -140,6 +152,7 @@ TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "predictions": ("ml/predictions", PREDICTION_SCHEMA, "run_id"),
     "coefficients": ("ml/model_coefficients", COEFFICIENT_SCHEMA, "run_id"),
     "promotions": ("ml/champion_promotions", PROMOTION_SCHEMA, None),
+    "formulas": ("ml/scoring_formulas", FORMULA_SCHEMA, None),
 }
 
 
@@ -149,6 +162,14 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    namespace: str = ""
+
+    def database(self, layer: str) -> str:
+        """Catalog database holding this warehouse's views of a layer."""
+        return f"{self.namespace}{layer}"
+
+    def view_name(self, layer: str, name: str) -> str:
+        return f"`{self.database(layer)}`.`{name}`"
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{TABLES[name][0]}"
