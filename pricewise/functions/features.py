@@ -37,14 +37,18 @@ def feature_table_columns() -> list[str]:
     return recipe.KEYS + recipe.RAW_FEATURES + recipe.DERIVED_FEATURES + [recipe.PRICE, recipe.LOG_PRICE]
 
 
-def engineer_features(raw: DataFrame) -> DataFrame:
-    """Raw house rows -> feature rows: keys, 13 raw features, 5 derived, medv and log1p_medv."""
+def engineer_features(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Raw house rows -> feature rows: keys, 13 raw features, 5 derived, medv and log1p_medv.
+
+    Columns named in ``keep`` are carried through after the feature columns.
+    """
     derived = derived_columns()
     return raw.select(
         *[F.col(c) for c in recipe.KEYS + recipe.RAW_FEATURES],
         *[derived[c].alias(c) for c in recipe.DERIVED_FEATURES],
         F.col(recipe.PRICE),
         derived[recipe.LOG_PRICE].alias(recipe.LOG_PRICE),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -141,6 +141,25 @@ def daily_ingest(
     return {"tables": created, "feed": loaded, "raw": filled, "features": featured, "sync": synced}
 
 
+def repair_feature_days(wh: Warehouse, feed: DataFrame) -> dict:
+    """Recompute whole feature days whose raw keys received corrections.
+
+    Repair days are days with a key that arrived in two or more versions.  Every key of such
+    a day is rebuilt from its latest version and the days are overwritten as a whole (dynamic
+    partition overwrite); other days are not touched.
+    """
+    from pricewise.operators.keyed import write_days
+    from pricewise.operators.versions import key_conflicts, latest_version
+
+    days = key_conflicts(feed, recipe.KEYS, recipe.SNAPSHOT_COLUMNS).select("run_date").distinct().checkpoint(eager=True)
+    n_days = days.count()
+    if n_days:
+        # At most one row per calendar day: broadcast.
+        latest = latest_version(feed.join(F.broadcast(days), "run_date", "left_semi"), recipe.KEYS)
+        write_days(engineer_features(latest), wh.path("features"), "overwrite")
+    return {"days_repaired": n_days, "days": days}
+
+
 # Reports over a folder of source tables -------------------------------------------------
 
 RAW_TABLE = "housing_raw"

@@ -146,6 +146,12 @@ def _source_ledger(spark: SparkSession, tables: str, label: str) -> tuple[Wareho
     return wh, Ledger(wh, base=tables)
 
 
+def scoring_view_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the feature rows as the warehouse table and read the silver scoring view."""
+    wh = Warehouse(spark, fresh_workspace(spark, "scoring-view"), namespace=f"w{uuid.uuid4().hex[:8]}_")
+    return spark.table(publish_feature_table(wh, feature_rows(spark, tables)))
+
+
 def batch_predict_report(spark: SparkSession, tables: str, start: date = date(2026, 3, 1), end: date = date(2026, 3, 29)) -> DataFrame:
     """The active champion's predictions for a day range of the feed."""
     _, ledger = _source_ledger(spark, tables, "batch-predict")
