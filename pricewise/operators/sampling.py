@@ -15,10 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,20 +54,6 @@ def assign_dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "en
     )
 
 
-def day_seed(day: date, seed: int) -> int:
-    """Seed of one day's draw: the base seed plus the day as a yyyymmdd number."""
-    return seed + int(day.strftime("%Y%m%d"))
-
-
-def drawn_positions(day: date, population: int, n: int, seed: int) -> np.ndarray:
-    """``min(n, population)`` distinct positions in [0, population), uniform without replacement."""
-    k = min(n, population)
-    if k <= 0:
-        return np.empty(0, dtype=np.int64)
-    rng = np.random.default_rng(day_seed(day, seed))
-    return np.sort(rng.choice(population, size=k, replace=False)).astype(np.int64)
-
-
 def daily_sample(
     spark: SparkSession,
     numbered: DataFrame,
@@ -86,14 +69,25 @@ def daily_sample(
     per day inside tasks and then equi-joined to the numbered rows.
     """
     population = numbered.count()
+    k = min(n, population)
 
+    # Self-contained (numpy and pandas only) so executors need nothing else installed.
     def draw(batches):
+        import numpy as np
+        import pandas as pd
+
         for pdf in batches:
-            out = []
-            for d in pdf[day_col]:
-                pos = drawn_positions(d, population, n, seed)
-                out.append(pd.DataFrame({day_col: [d] * len(pos), id_col: pos}))
-            yield pd.concat(out) if out else pd.DataFrame({day_col: [], id_col: []})
+            days = list(pdf[day_col])
+            picks = []
+            for d in days:
+                rng = np.random.default_rng(seed + int(d.strftime("%Y%m%d")))
+                picks.append(np.sort(rng.choice(population, size=k, replace=False)).astype("int64") if k > 0 else np.empty(0, "int64"))
+            yield pd.DataFrame(
+                {
+                    day_col: [d for d, p in zip(days, picks) for _ in range(len(p))],
+                    id_col: np.concatenate(picks) if picks else np.empty(0, "int64"),
+                }
+            )
 
     schema = T.StructType([T.StructField(day_col, T.DateType()), T.StructField(id_col, T.LongType())])
     picks = days.select(day_col).distinct().mapInPandas(draw, schema)
