@@ -57,10 +57,20 @@ def write_days(df: DataFrame, path: str, mode: str, day_col: str = "run_date") -
     )
 
 
-def insert_ignore_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at") -> DataFrame:
-    """Incoming rows whose key is new to ``target``; the earliest incoming version per key."""
+def insert_ignore_rows(
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date"
+) -> DataFrame:
+    """Incoming rows whose key is new to ``target``; the earliest incoming version per key.
+
+    Only the target days that incoming rows touch are compared: the touched-day list (one row
+    per calendar day) is broadcast onto the day-partitioned target, so the scan is pruned to
+    those partitions before the key anti-join.
+    """
     fresh = first_version(incoming, keys, order_col) if order_col else incoming.dropDuplicates(list(keys))
-    return fresh.join(target.select(*keys), list(keys), "left_anti").select(*incoming.columns)
+    existing = target.select(*keys)
+    if day_col in keys:
+        existing = existing.join(F.broadcast(fresh.select(day_col).distinct()), day_col, "left_semi")
+    return fresh.join(existing, list(keys), "left_anti").select(*incoming.columns)
 
 
 def upsert_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> DataFrame:
@@ -80,11 +90,14 @@ def upsert_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], ord
 def insert_ignore(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
     """Append the incoming keys the table lacks (first write wins); returns counts."""
     target = read_table(spark, path, incoming.schema)
-    new_rows = insert_ignore_rows(target, incoming, keys, order_col)
+    seen = Observation("insert_ignore_incoming")
+    counted = incoming.observe(seen, F.count(F.lit(1)).alias("incoming"))
+    new_rows = insert_ignore_rows(target, counted, keys, order_col, day_col)
     obs = Observation("insert_ignore")
     write_days(new_rows.observe(obs, F.count(F.lit(1)).alias("inserted")), path, "append", day_col)
-    inserted = obs.get["inserted"] if obs.get else 0
-    return {"rows_inserted": int(inserted)}
+    inserted = int(obs.get.get("inserted", 0))
+    received = int(seen.get.get("incoming", 0))
+    return {"rows_inserted": inserted, "rows_ignored": received - inserted}
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
@@ -98,5 +111,4 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[s
     rows = upsert_rows(target, incoming, keys, order_col, day_col)
     obs = Observation("upsert")
     write_days(rows.observe(obs, F.count(F.lit(1)).alias("written")), path, "overwrite", day_col)
-    written = obs.get["written"] if obs.get else 0
-    return {"rows_written": int(written)}
+    return {"rows_written": int(obs.get.get("written", 0))}

@@ -113,11 +113,12 @@ def incremental_sync(wh: Warehouse, source: DataFrame, start: date, end: date) -
     high_water = day_ops.high_water_mark(wh.read("bronze"), start).first()["high_water"]
     pulled = source.where((F.col("run_date") >= F.lit(high_water)) & (F.col("run_date") <= F.lit(end)))
     result = insert_ignore(wh.spark, wh.path("bronze"), pulled.select(*wh.schema("bronze").fieldNames()), recipe.KEYS, order_col=None)
-    inserted = result["rows_inserted"]
+    pulled_rows = result["rows_inserted"] + result["rows_ignored"]
     return {
-        "status": "synced" if inserted else "noop",
+        "status": "synced" if pulled_rows else "noop",
         "high_water": high_water,
-        "rows_inserted": inserted,
+        "rows_pulled": pulled_rows,
+        "rows_inserted": result["rows_inserted"],
     }
 
 
