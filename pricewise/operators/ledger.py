@@ -282,3 +282,31 @@ def promotion_row(registry: DataFrame, run_id: str, now: datetime) -> dict:
     if row["model_path"] is None:
         raise ValueError(f"run {run_id} has no stored model and cannot be promoted")
     return {"run_id": run_id, "model_name": row["model_name"], "target_col": row["target_col"], "promoted_at": now}
+
+
+def champion_intervals(champion: DataFrame) -> DataFrame:
+    """Disjoint [valid_from, valid_to) intervals of the rebuilt history, one champion each.
+
+    Rows sharing a promotion time are resolved to the greatest champion_id, so every instant
+    has at most one champion; the result is one row per promotion time.
+    """
+    history = rebuilt_history(champion)
+    order = F.struct("champion_id")
+    return history.groupBy("promoted_at").agg(
+        F.max_by("champion_id", order).alias("champion_id"),
+        F.max_by("run_id", order).alias("champion_run_id"),
+        F.max_by("model_name", order).alias("champion_model_name"),
+        F.first("active_to").alias("valid_to"),
+    ).withColumnRenamed("promoted_at", "valid_from")
+
+
+def champion_at(df: DataFrame, time_col: str, champion: DataFrame) -> DataFrame:
+    """Attach the champion in force at ``df[time_col]`` (an as-of lookup).
+
+    The intervals are disjoint and one row per promotion, so they are broadcast and each row
+    matches at most one interval: no shuffle of ``df`` is needed.
+    """
+    iv = F.broadcast(champion_intervals(champion))
+    t = F.col(time_col)
+    cond = (iv["valid_from"] <= t) & (iv["valid_to"].isNull() | (t < iv["valid_to"]))
+    return df.join(iv, cond, "left").drop("valid_from", "valid_to")

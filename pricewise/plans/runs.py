@@ -241,3 +241,50 @@ def promote_report(
     ledger = Ledger(Warehouse(spark, fresh_workspace(spark, "promote"), namespace=f"w{uuid.uuid4().hex[:8]}_"), base=tables)
     ledger.promote(pick["run_id"], reason=reason, now=now)
     return ledger.champion_history()
+
+
+def score_lineage_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each published score with the champion in force when it was written, and whether the
+    score names that champion."""
+    scores = read_source(spark, tables, "housing_scores").select("run_date", "house_id", "champion_run_id", "created_at")
+    named = scores.withColumnRenamed("champion_run_id", "scored_by")
+    looked_up = ops.champion_at(named, "created_at", read_source(spark, tables, "model_champion"))
+    return looked_up.select(
+        "run_date", "house_id", F.col("scored_by").alias("champion_run_id"), "created_at",
+        F.col("champion_run_id").alias("in_force_run_id"),
+        F.coalesce(F.col("scored_by") == F.col("champion_run_id"), F.lit(False)).alias("matches"),
+    )
+
+
+_INTERVALS_CTE = """
+iv AS (
+  SELECT promoted_at AS valid_from, max(champion_id) AS champion_id,
+         arg_max(run_id, champion_id) AS run_id, arg_max(model_name, champion_id) AS model_name,
+         (SELECT min(o.promoted_at) FROM model_champion o WHERE o.promoted_at > c.promoted_at) AS valid_to
+  FROM model_champion c GROUP BY promoted_at
+)"""
+
+SCORE_LINEAGE_SQL = f"""
+WITH {_INTERVALS_CTE}
+SELECT s.run_date, s.house_id, s.champion_run_id, s.created_at, iv.run_id AS in_force_run_id,
+       coalesce(s.champion_run_id = iv.run_id, false) AS matches
+FROM housing_scores s LEFT JOIN iv
+  ON iv.valid_from <= s.created_at AND (iv.valid_to IS NULL OR s.created_at < iv.valid_to)
+"""
+
+
+def champion_timeline_report(spark: SparkSession, tables: str) -> DataFrame:
+    """For every day of the feed, the champion in force when that day is scored
+    (00:15 UTC the next day)."""
+    days = read_source(spark, tables, "housing_raw").select("run_date").distinct()
+    scored_at = (F.col("run_date").cast("timestamp") + F.expr("INTERVAL 1 DAY 15 MINUTES")).alias("scored_at")
+    looked_up = ops.champion_at(days.select("run_date", scored_at), "scored_at", read_source(spark, tables, "model_champion"))
+    return looked_up.select("run_date", "scored_at", "champion_id", "champion_run_id", F.col("champion_model_name").alias("model_name"))
+
+
+CHAMPION_TIMELINE_SQL = f"""
+WITH {_INTERVALS_CTE},
+d AS (SELECT DISTINCT run_date, CAST(run_date AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL 15 MINUTE AS scored_at FROM housing_raw)
+SELECT d.run_date, d.scored_at, iv.champion_id, iv.run_id AS champion_run_id, iv.model_name
+FROM d LEFT JOIN iv ON iv.valid_from <= d.scored_at AND (iv.valid_to IS NULL OR d.scored_at < iv.valid_to)
+"""

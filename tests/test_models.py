@@ -34,6 +34,8 @@ from tests.conftest import assert_frames_match, duck
         (runs.rank_runs_report, runs.RANK_RUNS_SQL, ["run_id"]),
         (runs.latest_model_report, runs.LATEST_MODEL_SQL, ["model_name"]),
         (runs.ledger_check_report, runs.LEDGER_CHECK_SQL, ["run_id"]),
+        (runs.score_lineage_report, runs.SCORE_LINEAGE_SQL, ["run_date", "house_id"]),
+        (runs.champion_timeline_report, runs.CHAMPION_TIMELINE_SQL, ["run_date"]),
         (scoring.export_csv_report, scoring.EXPORT_SQL, ["run_date", "house_id"]),
         (scoring.export_parquet_report, scoring.EXPORT_SQL, ["run_date", "house_id"]),
         (scoring.batch_predict_report, scoring.BATCH_PREDICT_SQL, ["run_date", "house_id"]),
