@@ -9,14 +9,15 @@ Plain Parquet has no MERGE, so both write rules are expressed as joins:
 
 Writes go through a rebalance on the day column: adaptive execution splits a day that holds
 a large share of all rows over several tasks and merges small days, so files stay sized
-without a skewed task.  Counts come from ``observe`` on the write itself, so they describe
-exactly what was written.
+without a skewed task.  Insert counts come from the materialised new rows; upsert counts from
+``observe`` on the write itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.createDataFrame([], schema)
 
 
+def observed_count(obs: Observation, name: str) -> int:
+    """A count collected by ``observe`` during a write.
+
+    Adaptive execution replaces a plan whose result turns out empty by an empty relation,
+    which drops the observation; in that case nothing was written and the count is 0.
+    """
+    try:
+        return int(obs.get.get(name, 0))
+    except Exception:
+        return 0
+
+
 def write_days(df: DataFrame, path: str, mode: str, day_col: str = "run_date") -> None:
     """Write a day-partitioned table; with mode 'overwrite' only the written days are replaced."""
     (
@@ -90,14 +103,17 @@ def upsert_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], ord
 def insert_ignore(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
     """Append the incoming keys the table lacks (first write wins); returns counts."""
     target = read_table(spark, path, incoming.schema)
-    seen = Observation("insert_ignore_incoming")
-    counted = incoming.observe(seen, F.count(F.lit(1)).alias("incoming"))
-    new_rows = insert_ignore_rows(target, counted, keys, order_col, day_col)
-    obs = Observation("insert_ignore")
-    write_days(new_rows.observe(obs, F.count(F.lit(1)).alias("inserted")), path, "append", day_col)
-    inserted = int(obs.get.get("inserted", 0))
-    received = int(seen.get.get("incoming", 0))
-    return {"rows_inserted": inserted, "rows_ignored": received - inserted}
+    # The new rows are materialised once: counted, then written from storage, so the count
+    # is exact and the write never re-reads the target it appends to.
+    new_rows = insert_ignore_rows(target, incoming, keys, order_col, day_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inserted = new_rows.count()
+        if inserted:
+            write_days(new_rows, path, "append", day_col)
+    finally:
+        new_rows.unpersist()
+    received = incoming.count()
+    return {"rows_inserted": int(inserted), "rows_ignored": int(received - inserted)}
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
@@ -111,4 +127,4 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[s
     rows = upsert_rows(target, incoming, keys, order_col, day_col)
     obs = Observation("upsert")
     write_days(rows.observe(obs, F.count(F.lit(1)).alias("written")), path, "overwrite", day_col)
-    return {"rows_written": int(obs.get.get("written", 0))}
+    return {"rows_written": observed_count(obs, "written")}

@@ -185,3 +185,21 @@ def test_scoring_has_no_shuffle_or_python(spark, tables):
         LinearModel(recipe.FEATURES, 1.0, [0.5] * 18), "r", date(2026, 3, 1), date(2026, 3, 29),
     )._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "PushedFilters" in plan
+
+
+def test_retrain_and_promote_decides_by_the_cutoff(spark, tables):
+    feats = fp.feature_rows(spark, tables)
+    ledger = Ledger(Warehouse(spark, fresh_workspace(spark, "test-retrain"), "tr_"), base=tables)
+    champ = ledger.active_champion()["run_id"]
+    kept = training.retrain_and_promote(ledger, feats, date(2026, 3, 30), now=datetime(2026, 3, 30, 2))
+    assert kept["champion_run_id"] == champ
+    assert abs(kept["cutoff"] - kept["champion_rmse_medv"] * 0.95) < 1e-12
+    assert (kept["status"] == "promoted") == (kept["challenger_rmse_medv"] < kept["cutoff"])
+    assert ledger.registry().where(F.col("run_id") == kept["challenger_run_id"]).count() == 1
+    active = ledger.active_champion()["run_id"]
+    assert active == (kept["challenger_run_id"] if kept["status"] == "promoted" else champ)
+    # With a negative required improvement any challenger qualifies and is promoted.
+    forced = training.retrain_and_promote(ledger, feats, date(2026, 3, 30), min_improvement=-10.0, now=datetime(2026, 3, 30, 3))
+    assert forced["status"] == "promoted"
+    assert ledger.active_champion()["run_id"] == forced["challenger_run_id"]
+    assert ledger.champion_history().where("is_active").count() == 1
