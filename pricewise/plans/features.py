@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import recipe
-from pricewise.functions.features import engineer_features, feature_table_columns, is_complete
-from pricewise.operators.frames import feature_moments, rolling_split, training_frame, training_windows
+from pricewise.functions.features import engineer_features, feature_table_columns
+from pricewise.operators.frames import feature_moments, rolling_split, training_frame
 from pricewise.operators.versions import first_version
 from pricewise.sources.tables import range_scan, read_source
 
@@ -172,12 +172,3 @@ def scoring_rows(features: DataFrame, start: date, end: date) -> DataFrame:
     """Feature rows of an inclusive day range, complete or not (what a scoring job reads)."""
     return range_scan(features, start, end, feature_table_columns())
 
-
-__all__ = [
-    "raw_state",
-    "feature_rows",
-    "complete_training_rows",
-    "features_today",
-    "target_today",
-    "training_windows",
-]

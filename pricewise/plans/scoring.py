@@ -103,7 +103,6 @@ def publish_feature_table(wh: Warehouse, features: DataFrame) -> str:
     The view selects the table as stored (no cleaning) and is re-read on every query, so rows
     added to the table later appear without redefining it.
     """
-    spark = wh.spark
     write_days(features.select(*feature_table_columns()), wh.path("bronze"), "overwrite")
     return scoring_view(wh)
 

@@ -333,6 +333,13 @@ def weekly_backtest_report(
     return weekly_backtest(spark, feature_rows(spark, tables), mondays(start, end))
 
 
+def validation_report(spark: SparkSession, tables: str, anchor: date = date(2026, 3, 2), alpha: float = 1.0) -> DataFrame:
+    """What the weekly ridge trained on the 180 days before last week predicts for last week:
+    validation rows with truth and prediction on the log scale.  Nothing is written."""
+    _, preds, _ = window_fit(feature_rows(spark, tables), anchor, recipe.LOG_PRICE, "ridge", alpha)
+    return preds
+
+
 def retrain_and_promote_report(spark: SparkSession, tables: str, anchor: date = date(2026, 3, 30)) -> DataFrame:
     """Run the weekly retrain-and-promote job against the recorded ledger."""
     ledger = _fresh_ledger(spark, "retrain", base=tables)
