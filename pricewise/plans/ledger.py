@@ -100,6 +100,12 @@ class Ledger:
             .parquet(self.wh.path(name))
         )
 
+    def save_model(self, run_id: str, model: LinearModel) -> str:
+        """Store a model's coefficient rows under its run id; returns the model location."""
+        coef = self.spark.createDataFrame(model.rows(), "position int, term string, coefficient double")
+        self._write_run_rows("coefficients", coef.withColumn("run_id", F.lit(run_id)).coalesce(1))
+        return f"{self.wh.path('coefficients')}/run_id={run_id}"
+
     def record_run(
         self,
         *,
@@ -120,9 +126,7 @@ class Ledger:
         stamp = timestamp_literal(created_at)
         model_path = None
         if save_model:
-            coef = spark.createDataFrame(model.rows(), "position int, term string, coefficient double")
-            self._write_run_rows("coefficients", coef.withColumn("run_id", F.lit(run_id)).coalesce(1))
-            model_path = f"{self.wh.path('coefficients')}/run_id={run_id}"
+            model_path = self.save_model(run_id, model)
         self._write_run_rows(
             "predictions",
             predictions.select(

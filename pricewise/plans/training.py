@@ -120,10 +120,7 @@ def train_windowed(
     result = {"run_id": run_id, "model": model, "metrics": metrics, "params": params, "created_at": now}
     if dry_run:
         if save_model:
-            ledger._write_run_rows(
-                "coefficients",
-                ledger.spark.createDataFrame(model.rows(), "position int, term string, coefficient double").withColumn("run_id", F.lit(run_id)),
-            )
+            result["model_path"] = ledger.save_model(run_id, model)
         return result
     ledger.record_run(
         run_id=run_id, model_name=model_name, target_col=target, params=params, model=model,

@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise import recipe
@@ -197,3 +198,24 @@ class Warehouse:
                 writer.parquet(self.path(name))
                 created.append(name)
         return {"created": created}
+
+
+def conform(df: DataFrame, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
+    """Rows shaped to a table schema: columns in table order and type, missing columns added
+    as NULL, ``created_at`` defaulted to the current time.  Rows with a NULL key are refused
+    (one aggregate check) since keyed writes cannot place them."""
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            col = F.col(f.name).cast(f.dataType)
+        else:
+            col = F.lit(None).cast(f.dataType)
+        if f.name == "created_at":
+            col = F.coalesce(col, F.date_trunc("second", F.current_timestamp()))
+        cols.append(col.alias(f.name))
+    out = df.select(*cols)
+    if keys:
+        bad = out.agg(F.count(F.when(F.greatest(*[F.col(k).isNull() for k in keys]), 1)).alias("n")).first()["n"]
+        if bad:
+            raise ValueError(f"{bad} rows have a NULL key {keys}")
+    return out
