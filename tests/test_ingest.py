@@ -157,3 +157,30 @@ def test_backfill_and_ingest_are_repeatable(spark, small_tables):
     assert first["raw"]["days_filled"] > 0
     per_day = wh.read("raw").groupBy("run_date").count()
     assert per_day.count() == 90
+
+
+def test_conform_orders_casts_and_defaults(spark):
+    from pricewise.plans.warehouse import RAW_SCHEMA, conform
+
+    df = spark.createDataFrame([(1, "2025-01-02", 5.5)], "house_id int, run_date string, rm double")
+    out = conform(df, RAW_SCHEMA, keys=["run_date", "house_id"])
+    assert out.columns == RAW_SCHEMA.fieldNames()
+    row = out.first()
+    assert row.run_date == date(2025, 1, 2) and row.house_id == 1 and row.rm == 5.5 and row.crim is None
+    assert row.created_at is not None
+    with pytest.raises(ValueError, match="NULL key"):
+        conform(spark.createDataFrame([(None, "2025-01-02")], "house_id int, run_date string"), RAW_SCHEMA, keys=["run_date", "house_id"])
+
+
+def test_snapshot_load_refuses_missing_columns_and_normalises_names(spark, small_tables):
+    from pricewise.sources.snapshot import load_snapshot
+
+    snap = spark.read.parquet(f"{small_tables}/house_snapshot.parquet")
+    renamed = snap.withColumnRenamed("medv", "Target ").withColumnRenamed("crim", " CRIM")
+    path = fresh_workspace(spark, "test-snapshot") + "/snap"
+    loaded = load_snapshot(spark, renamed, path)
+    assert loaded.rebuilt and loaded.n_rows == snap.count() and "medv" in loaded.columns and "crim" in loaded.columns
+    again = load_snapshot(spark, renamed.limit(1), path)
+    assert not again.rebuilt and again.n_rows == snap.count()
+    with pytest.raises(ValueError, match="lstat"):
+        load_snapshot(spark, snap.drop("lstat"), path + "2")
