@@ -14,7 +14,14 @@ def utc_now() -> datetime:
 
 
 def timestamp_literal(value: datetime) -> Column:
-    """A timestamp literal read in the session time zone, whatever the host's zone is."""
+    """A timestamp literal for a UTC instant (naive datetimes are taken as UTC), independent
+    of the session and host time zones."""
     if value.tzinfo is not None:
         value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    return F.lit(value.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
+
+
+def utc_time_on(day: Column, hour: int, minute: int, days_later: int = 0) -> Column:
+    """The UTC instant ``hour:minute`` on ``day`` (+ ``days_later``), whatever the session zone."""
+    d = F.date_add(day, days_later)
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(hour), F.lit(minute), F.lit(0), F.lit("UTC"))

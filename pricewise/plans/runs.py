@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import recipe
+from pricewise.functions.timestamps import utc_time_on
 from pricewise.operators import ledger as ops
 from pricewise.plans.ledger import Ledger
 from pricewise.plans.warehouse import Warehouse
@@ -277,7 +278,7 @@ def champion_timeline_report(spark: SparkSession, tables: str) -> DataFrame:
     """For every day of the feed, the champion in force when that day is scored
     (00:15 UTC the next day)."""
     days = read_source(spark, tables, "housing_raw").select("run_date").distinct()
-    scored_at = (F.col("run_date").cast("timestamp") + F.expr("INTERVAL 1 DAY 15 MINUTES")).alias("scored_at")
+    scored_at = utc_time_on(F.col("run_date"), 0, 15, days_later=1).alias("scored_at")
     looked_up = ops.champion_at(days.select("run_date", scored_at), "scored_at", read_source(spark, tables, "model_champion"))
     return looked_up.select("run_date", "scored_at", "champion_id", "champion_run_id", F.col("champion_model_name").alias("model_name"))
 
