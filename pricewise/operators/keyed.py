@@ -47,16 +47,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.createDataFrame([], schema)
 
 
-def observed_count(obs: Observation, name: str) -> int:
-    """A count collected by ``observe`` during a write.
+def observed_count(obs: Observation, name: str, default: int | None = 0) -> int | None:
+    """A count collected by ``observe`` during an action, or ``default`` when it is missing.
 
     Adaptive execution replaces a plan whose result turns out empty by an empty relation,
-    which drops the observation; in that case nothing was written and the count is 0.
+    which drops the observation; for a count observed at the top of a write that means
+    nothing was written (count 0).
     """
     try:
-        return int(obs.get.get(name, 0))
+        value = obs.get.get(name)
     except Exception:
-        return 0
+        return default
+    return default if value is None else int(value)
 
 
 def write_days(df: DataFrame, path: str, mode: str, day_col: str = "run_date") -> None:
@@ -104,15 +106,21 @@ def insert_ignore(spark: SparkSession, path: str, incoming: DataFrame, keys: Seq
     """Append the incoming keys the table lacks (first write wins); returns counts."""
     target = read_table(spark, path, incoming.schema)
     # The new rows are materialised once: counted, then written from storage, so the count
-    # is exact and the write never re-reads the target it appends to.
-    new_rows = insert_ignore_rows(target, incoming, keys, order_col, day_col).persist(StorageLevel.MEMORY_AND_DISK)
+    # is exact and the write never re-reads the target it appends to.  The incoming count is
+    # observed during the same job; only if adaptive execution dropped the observation (an
+    # all-ignored batch) is the input counted again.
+    seen = Observation("insert_ignore_incoming")
+    counted = incoming.observe(seen, F.count(F.lit(1)).alias("incoming"))
+    new_rows = insert_ignore_rows(target, counted, keys, order_col, day_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         inserted = new_rows.count()
+        received = observed_count(seen, "incoming", default=None)
         if inserted:
             write_days(new_rows, path, "append", day_col)
     finally:
         new_rows.unpersist()
-    received = incoming.count()
+    if received is None:
+        received = incoming.count()
     return {"rows_inserted": int(inserted), "rows_ignored": int(received - inserted)}
 
 
