@@ -289,3 +289,91 @@ d AS (SELECT DISTINCT run_date, CAST(run_date AS TIMESTAMP) + INTERVAL 1 DAY + I
 SELECT d.run_date, d.scored_at, iv.champion_id, iv.run_id AS champion_run_id, iv.model_name
 FROM d LEFT JOIN iv ON iv.valid_from <= d.scored_at AND (iv.valid_to IS NULL OR d.scored_at < iv.valid_to)
 """
+
+
+def feature_drift(features: DataFrame, train_start, train_end, z_limit: float = 4.0) -> DataFrame:
+    """Per day after a training window and per feature: the day's mean against the window's.
+
+    ``z`` is the shift of the day's mean from the training mean in standard errors
+    (training population deviation / sqrt(n)); ``drifted`` flags |z| above ``z_limit``.
+    Training moments come from complete rows of the window (one feature-sized aggregate,
+    applied as literals); daily means are one aggregate per day before the per-feature
+    unpivot, so rows are never multiplied by the number of features.
+    """
+    from pricewise.functions.features import is_complete
+
+    day = F.col("run_date")
+    window = features.where((day >= F.lit(train_start)) & (day <= F.lit(train_end)))
+    stats = window.where(is_complete(recipe.FEATURES)).agg(
+        *[F.avg(c).alias(f"m_{c}") for c in recipe.FEATURES],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in recipe.FEATURES],
+    ).first()
+    valid = {c: F.when(~F.isnan(c), F.col(c).cast("double")) for c in recipe.FEATURES}
+    daily = features.where(day > F.lit(train_end)).groupBy("run_date").agg(
+        *[F.count(valid[c]).alias(f"n_{c}") for c in recipe.FEATURES],
+        *[F.avg(valid[c]).alias(f"a_{c}") for c in recipe.FEATURES],
+    )
+    per_term = [
+        F.struct(
+            F.lit(c).alias("term"),
+            F.col(f"n_{c}").cast("bigint").alias("n"),
+            F.col(f"a_{c}").alias("day_mean"),
+            F.lit(stats[f"m_{c}"]).cast("double").alias("train_mean"),
+            F.lit(stats[f"s_{c}"]).cast("double").alias("train_sd"),
+        )
+        for c in recipe.FEATURES
+    ]
+    long = daily.select("run_date", F.explode(F.array(*per_term)).alias("t")).select("run_date", "t.*")
+    z = F.try_divide(F.col("day_mean") - F.col("train_mean"), F.col("train_sd") / F.sqrt(F.col("n")))
+    return long.withColumn("z", z).withColumn("drifted", F.coalesce(F.abs(F.col("z")) > F.lit(z_limit), F.lit(False)))
+
+
+def feature_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature drift of the days after the active champion's training window."""
+    import json
+
+    from pricewise.plans.features import feature_rows
+
+    champion = ops.active_champion(read_source(spark, tables, "model_champion"), read_source(spark, tables, "model_registry")).first()
+    params = ops.lookup_runs(read_source(spark, tables, "model_registry"), spark.createDataFrame([(champion["run_id"],)], "run_id string"))
+    window = json.loads(params.first()["params_json"])
+    start = datetime.strptime(window["train_start_dt"], "%Y-%m-%d").date()
+    end = datetime.strptime(window["train_end_dt"], "%Y-%m-%d").date()
+    return feature_drift(feature_rows(spark, tables), start, end)
+
+
+def _drift_sql() -> str:
+    from pricewise.plans.features import FEATURE_ROWS_SQL
+
+    feats = recipe.FEATURES
+    complete = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in feats)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in feats)
+    per_day = ", ".join(
+        f"count(CASE WHEN NOT isnan({c}) THEN {c} END) AS n_{c}, avg(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END) AS a_{c}"
+        for c in feats
+    )
+    rows = " UNION ALL ".join(
+        f"SELECT run_date, '{c}' AS term, n_{c}::BIGINT AS n, a_{c} AS day_mean, m_{c} AS train_mean, s_{c} AS train_sd FROM d, st"
+        for c in feats
+    )
+    return f"""
+WITH f AS ({FEATURE_ROWS_SQL}),
+champ AS (
+  SELECT c.run_id FROM model_champion c JOIN (SELECT DISTINCT run_id FROM model_registry) r USING (run_id)
+  WHERE c.is_active ORDER BY c.promoted_at DESC, c.champion_id DESC LIMIT 1
+),
+w AS (
+  SELECT CAST(json_extract_string(params_json, '$.train_start_dt') AS DATE) AS lo,
+         CAST(json_extract_string(params_json, '$.train_end_dt') AS DATE) AS hi
+  FROM model_registry WHERE run_id = (SELECT run_id FROM champ) LIMIT 1
+),
+st AS (SELECT {stats} FROM f, w WHERE run_date BETWEEN w.lo AND w.hi AND {complete}),
+d AS (SELECT run_date, {per_day} FROM f, w WHERE run_date > w.hi GROUP BY run_date),
+l AS ({rows})
+SELECT *, CASE WHEN train_sd = 0 OR n = 0 THEN NULL ELSE (day_mean - train_mean) / (train_sd / sqrt(n)) END AS z,
+       coalesce(abs(CASE WHEN train_sd = 0 OR n = 0 THEN NULL ELSE (day_mean - train_mean) / (train_sd / sqrt(n)) END) > 4.0, false) AS drifted
+FROM l
+"""
+
+
+FEATURE_DRIFT_SQL = _drift_sql()
