@@ -62,9 +62,10 @@ def backfill_raw(
     """
     spark = wh.spark
     loaded_at = loaded_at or utc_now()
+    # Missing days are at most one row per calendar day of the range, so they are listed once.
     missing = day_ops.missing_days(spark, wh.read("raw"), start, end).checkpoint(eager=True)
-    missing_list = sorted(r["run_date"] for r in missing.orderBy("run_date").limit(10).collect())
-    n_missing = missing.count()
+    missing_days = sorted(r["run_date"] for r in missing.collect())
+    missing_list, n_missing = missing_days[:10], len(missing_days)
     inserted = 0
     if n_missing:
         sample = sample_days(spark, snapshot, missing, n, seed).withColumn(
@@ -89,8 +90,8 @@ def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date) ->
     features = wh.read("features")
     pending = day_ops.pending_days(raw, features, start, end).checkpoint(eager=True)
     checked = day_ops.days_present(raw, start, end).count()
-    pending_list = sorted(r["run_date"] for r in pending.orderBy("run_date").limit(10).collect())
-    n_pending = pending.count()
+    pending_days = sorted(r["run_date"] for r in pending.collect())
+    pending_list, n_pending = pending_days[:10], len(pending_days)
     written = 0
     if n_pending:
         rows = engineer_features(raw.join(F.broadcast(pending), "run_date", "left_semi"))

@@ -186,20 +186,21 @@ class Warehouse:
         return read_table(self.spark, self.path(name), self.schema(name))
 
     def ensure(self, names: list[str] | None = None) -> dict:
-        """Create the named tables (all by default) as empty tables when absent."""
+        """Create the named tables (all by default) as empty tables when absent.
+
+        An empty table is its folder: every read passes the declared schema, so no files
+        (and no Spark job) are needed until rows arrive.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         created = []
         for name in names or list(TABLES):
             if not self.exists(name):
-                empty = self.spark.createDataFrame([], self.schema(name))
-                writer = empty.write.mode("append")
-                part = TABLES[name][2]
-                if part:
-                    writer = writer.partitionBy(part)
-                writer.parquet(self.path(name))
+                path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+                path.getFileSystem(conf).mkdirs(path)
                 created.append(name)
         return {"created": created}
 
-
 def conform(df: DataFrame, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
     """Rows shaped to a table schema: columns in table order and type, missing columns added
     as NULL, ``created_at`` defaulted to the current time.  Rows with a NULL key are refused

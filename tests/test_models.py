@@ -204,3 +204,18 @@ def test_retrain_and_promote_decides_by_the_cutoff(spark, tables):
     assert forced["status"] == "promoted"
     assert ledger.active_champion()["run_id"] == forced["challenger_run_id"]
     assert ledger.champion_history().where("is_active").count() == 1
+
+
+def test_price_target_champion_and_empty_range(spark, tables):
+    wh = Warehouse(spark, fresh_workspace(spark, "test-publish"), "tpub_")
+    ledger = Ledger(wh, base=tables)
+    run = ops.latest_runs(ledger.registry(), [recipe.GLMNET_MODEL]).first()
+    ledger.promote(run.run_id, now=datetime(2026, 4, 1))
+    feats = fp.feature_rows(spark, tables)
+    scores = scoring.champion_scores(feats, ledger, date(2026, 3, 1), date(2026, 3, 29), datetime(2026, 4, 1))
+    assert scores.where("y_pred_log1p IS NOT NULL").count() == 0
+    assert scores.where("predicted_medv IS NOT NULL").count() > 0
+    assert {r.target_col for r in scores.select("target_col").distinct().collect()} == {"medv"}
+    empty = scoring.score_and_publish(wh, ledger, feats, date(2026, 3, 29), date(2026, 3, 1))
+    assert (empty["rows_scored"], empty["rows_null_prediction"], empty["gold"]) == (0, 0, None)
+    assert wh.read("gold").count() == 0
