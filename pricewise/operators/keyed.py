@@ -33,6 +33,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_replaceable_output(spark: SparkSession, path: str, suffix: str) -> bool:
+    """True when ``path`` is absent or holds only Spark output files ending in ``suffix``
+    (plus Spark's commit markers and checksums), so overwriting it cannot remove anything
+    else a user put there."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return True
+    if not fs.getFileStatus(hadoop_path).isDirectory():
+        return False
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            return False
+        if name.startswith(("_SUCCESS", "._SUCCESS")) or (name.startswith(("part-", ".part-")) and (name.endswith(suffix) or name.endswith(".crc"))):
+            continue
+        return False
+    return True
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table in ``schema`` order, or an empty frame of ``schema`` when absent.
 

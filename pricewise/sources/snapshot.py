@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise import recipe
-from pricewise.operators.keyed import table_exists
+from pricewise.operators.keyed import is_replaceable_output, table_exists
 
 # Names a source may use for the price target before normalisation.
 TARGET_ALIASES = ("target", "price")
@@ -44,6 +44,8 @@ def check_columns(df: DataFrame, expected: list[str] = recipe.SNAPSHOT_COLUMNS)
 def load_snapshot(spark: SparkSession, source: DataFrame, table_path: str, force_refresh: bool = False) -> SnapshotLoad:
     """Store the normalised snapshot at ``table_path`` (unless already stored) and read it."""
     rebuilt = False
+    if force_refresh and not is_replaceable_output(spark, table_path, ".parquet"):
+        raise FileExistsError(f"{table_path} holds files that are not a stored snapshot; not replacing it")
     if force_refresh or not table_exists(spark, table_path):
         frame = normalise_columns(source)
         check_columns(frame)

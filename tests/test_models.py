@@ -219,3 +219,24 @@ def test_price_target_champion_and_empty_range(spark, tables):
     empty = scoring.score_and_publish(wh, ledger, feats, date(2026, 3, 29), date(2026, 3, 1))
     assert (empty["rows_scored"], empty["rows_null_prediction"], empty["gold"]) == (0, 0, None)
     assert wh.read("gold").count() == 0
+
+
+def test_export_replaces_only_an_earlier_export(spark, small_tables):
+    import os
+
+    from pricewise.sources.export import export_table
+
+    scores = spark.read.parquet(f"{small_tables}/housing_scores.parquet")
+    base = fresh_workspace(spark, "test-export")
+    first = export_table(scores, "gold.housing_predictions_daily", "csv", base)
+    again = export_table(scores.limit(3), "gold.housing_predictions_daily", "csv", base)
+    assert first.rows == scores.count() and again.rows == 3
+    # Made-up foreign file in the target folder: the export must refuse to replace it.
+    with open(os.path.join(again.path.replace("file:", ""), "notes.txt"), "w") as fh:
+        fh.write("not an export")
+    with pytest.raises(FileExistsError):
+        export_table(scores, "gold.housing_predictions_daily", "csv", base)
+    with pytest.raises(ValueError):
+        export_table(scores, "housing_predictions_daily", "csv", base)
+    with pytest.raises(ValueError):
+        export_table(scores, "gold.housing_predictions_daily", "json", base)
