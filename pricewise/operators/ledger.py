@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise import recipe
@@ -153,7 +153,7 @@ def rank_runs(registry: DataFrame, preds: DataFrame) -> DataFrame:
     )
 
 
-def verdict(challenger_rmse: F.Column, champion_rmse: F.Column, min_improvement: float) -> dict[str, F.Column]:
+def verdict(challenger_rmse: Column, champion_rmse: Column, min_improvement: float) -> dict[str, Column]:
     """Cutoff and the strict promotion test."""
     cutoff = champion_rmse * F.lit(1.0 - min_improvement)
     return {"cutoff": cutoff, "qualifies": challenger_rmse < cutoff}
