@@ -184,3 +184,15 @@ def test_snapshot_load_refuses_missing_columns_and_normalises_names(spark, small
     assert not again.rebuilt and again.n_rows == snap.count()
     with pytest.raises(ValueError, match="lstat"):
         load_snapshot(spark, snap.drop("lstat"), path + "2")
+
+
+def test_day_range_scan_prunes_partitions(spark, small_tables):
+    from pricewise.operators.keyed import write_days
+    from pricewise.sources.tables import range_scan
+
+    path = fresh_workspace(spark, "test-prune") + "/raw"
+    write_days(spark.read.parquet(f"{small_tables}/housing_raw.parquet"), path, "overwrite")
+    scan = range_scan(read_table(spark, path), date(2025, 9, 10), date(2025, 9, 20), ["run_date", "house_id", "rm"])
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan and "2025-09-10" in plan and "2025-09-20" in plan
+    assert "ReadSchema: struct<house_id:bigint,rm:double>" in plan
