@@ -100,8 +100,10 @@ def daily_sample(
 def holdout_quotas(class_counts: dict, test_share: float) -> dict:
     """Per-class test sizes summing to ceil(test_share * n), by largest remainder."""
     total = sum(class_counts.values())
+    if total == 0:
+        return {c: 0 for c in class_counts}
     test_size = math.ceil(test_share * total - 1e-12)
-    exact = {c: test_size * k / total for c, k in class_counts.items()} if total else {}
+    exact = {c: test_size * k / total for c, k in class_counts.items()}
     quotas = {c: math.floor(v) for c, v in exact.items()}
     left = test_size - sum(quotas.values())
     for c in sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), str(c)))[:left]:

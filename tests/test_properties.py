@@ -120,3 +120,18 @@ def test_keyed_writes_are_idempotent_and_split_independent(spark, first, second)
     snapshot = _as_dict(read_table(spark, up))
     upsert(spark, up, b, KEYS)
     assert _as_dict(read_table(spark, up)).keys() == snapshot.keys()
+
+
+@given(sizes=st.lists(st.integers(0, 5000), min_size=1, max_size=6), share=st.sampled_from([0.1, 0.2, 0.25, 0.5]))
+def test_holdout_quotas_bounds(sizes, share):
+    from pricewise.operators.sampling import holdout_quotas
+
+    counts = dict(enumerate(sizes))
+    total = sum(sizes)
+    quotas = holdout_quotas(counts, share)
+    test_size = math.ceil(share * total - 1e-12)
+    assert sum(quotas.values()) == test_size
+    for c, k in counts.items():
+        assert 0 <= quotas[c] <= k
+        if total:
+            assert abs(quotas[c] - test_size * k / total) < 1
