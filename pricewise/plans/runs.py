@@ -377,3 +377,56 @@ FROM l
 
 
 FEATURE_DRIFT_SQL = _drift_sql()
+
+
+def residual_by_segment(preds: DataFrame, features: DataFrame, run_id: str, segment: str) -> DataFrame:
+    """Price-scale error of one run's validation rows per value of a feature column.
+
+    The run's predictions cover a few days, so the feature rows are first narrowed to those
+    days (a broadcast day list) before the key join; the per-segment aggregate is partial
+    per task, so a segment holding most rows is no hotter than any other.
+    """
+    rows = ops.price_scale(ops.distinct_predictions(preds.where(F.col("run_id") == run_id)))
+    days = rows.select("run_date").distinct()
+    feats = features.join(F.broadcast(days), "run_date", "left_semi").select("run_date", "house_id", segment)
+    e = F.col("medv_pred") - F.col("medv_true")
+    return (
+        rows.join(feats, ["run_date", "house_id"], "left")
+        .groupBy(F.col(segment).alias("segment_value"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"),
+            F.avg(e).alias("bias_medv"),
+            F.avg(F.abs(e)).alias("mae_medv"),
+            F.sqrt(F.avg(e * e)).alias("rmse_medv"),
+        )
+        .select(F.lit(run_id).alias("run_id"), F.lit(segment).alias("segment"), "segment_value", "n", "bias_medv", "mae_medv", "rmse_medv")
+    )
+
+
+def residual_by_segment_report(spark: SparkSession, tables: str, segment: str = "rad") -> DataFrame:
+    """The active champion's validation error per value of a feature (default: rad)."""
+    from pricewise.plans.features import feature_rows
+
+    champion = ops.active_champion(read_source(spark, tables, "model_champion"), read_source(spark, tables, "model_registry")).first()
+    return residual_by_segment(read_source(spark, tables, "run_predictions"), feature_rows(spark, tables), champion["run_id"], segment)
+
+
+def _residual_sql() -> str:
+    from pricewise.plans.features import FEATURE_ROWS_SQL
+
+    return f"""
+WITH {_PRICE_SCALE_CTE},
+champ AS (
+  SELECT c.run_id FROM model_champion c JOIN (SELECT DISTINCT run_id FROM model_registry) r USING (run_id)
+  WHERE c.is_active ORDER BY c.promoted_at DESC, c.champion_id DESC LIMIT 1
+),
+f AS ({FEATURE_ROWS_SQL}),
+r AS (SELECT p.*, f.rad FROM p LEFT JOIN f USING (run_date, house_id) WHERE p.run_id = (SELECT run_id FROM champ))
+SELECT (SELECT run_id FROM champ) AS run_id, 'rad' AS segment, rad AS segment_value, count(*)::BIGINT AS n,
+       avg(medv_pred - medv_true) AS bias_medv, avg(abs(medv_pred - medv_true)) AS mae_medv,
+       sqrt(avg((medv_pred - medv_true) ^ 2)) AS rmse_medv
+FROM r GROUP BY rad
+"""
+
+
+RESIDUAL_BY_SEGMENT_SQL = _residual_sql()
