@@ -430,3 +430,35 @@ FROM r GROUP BY rad
 
 
 RESIDUAL_BY_SEGMENT_SQL = _residual_sql()
+
+
+def score_freshness(scores: DataFrame, active_run_id: str) -> DataFrame:
+    """Per published day: rows, how many champions scored them, the last scoring time, and
+    the rows not scored by the active champion (those to re-score after a promotion)."""
+    stale = F.col("champion_run_id") != F.lit(active_run_id)
+    return scores.groupBy("run_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_distinct("champion_run_id").cast("bigint").alias("n_champions"),
+        F.max("created_at").alias("last_scored_at"),
+        F.count(F.when(stale, 1)).cast("bigint").alias("n_stale"),
+    ).withColumn("active_run_id", F.lit(active_run_id)).withColumn("rescore_needed", F.col("n_stale") > 0)
+
+
+def score_freshness_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Freshness of every published day against the active champion."""
+    champion = ops.active_champion(read_source(spark, tables, "model_champion"), read_source(spark, tables, "model_registry")).first()
+    return score_freshness(read_source(spark, tables, "housing_scores"), champion["run_id"])
+
+
+SCORE_FRESHNESS_SQL = """
+WITH champ AS (
+  SELECT c.run_id FROM model_champion c JOIN (SELECT DISTINCT run_id FROM model_registry) r USING (run_id)
+  WHERE c.is_active ORDER BY c.promoted_at DESC, c.champion_id DESC LIMIT 1
+)
+SELECT run_date, count(*)::BIGINT AS n_rows, count(DISTINCT champion_run_id)::BIGINT AS n_champions,
+       max(created_at) AS last_scored_at,
+       count(CASE WHEN champion_run_id <> (SELECT run_id FROM champ) THEN 1 END)::BIGINT AS n_stale,
+       (SELECT run_id FROM champ) AS active_run_id,
+       count(CASE WHEN champion_run_id <> (SELECT run_id FROM champ) THEN 1 END) > 0 AS rescore_needed
+FROM housing_scores GROUP BY run_date
+"""

@@ -38,6 +38,7 @@ from tests.conftest import assert_frames_match, duck
         (runs.champion_timeline_report, runs.CHAMPION_TIMELINE_SQL, ["run_date"]),
         (runs.feature_drift_report, runs.FEATURE_DRIFT_SQL, ["run_date", "term"]),
         (runs.residual_by_segment_report, runs.RESIDUAL_BY_SEGMENT_SQL, ["segment_value"]),
+        (runs.score_freshness_report, runs.SCORE_FRESHNESS_SQL, ["run_date"]),
         (scoring.export_csv_report, scoring.EXPORT_SQL, ["run_date", "house_id"]),
         (scoring.export_parquet_report, scoring.EXPORT_SQL, ["run_date", "house_id"]),
         (scoring.batch_predict_report, scoring.BATCH_PREDICT_SQL, ["run_date", "house_id"]),
