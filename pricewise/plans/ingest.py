@@ -21,8 +21,9 @@ from pricewise import recipe
 from pricewise.functions.features import engineer_features
 from pricewise.functions.timestamps import timestamp_literal, utc_now
 from pricewise.operators import days as day_ops
-from pricewise.operators.keyed import insert_ignore, upsert
+from pricewise.operators.keyed import insert_ignore, upsert, write_days
 from pricewise.operators.sampling import assign_dense_ids, daily_sample
+from pricewise.operators.versions import key_conflicts, latest_version
 from pricewise.plans.warehouse import Warehouse
 from pricewise.session import fresh_workspace
 from pricewise.sources.snapshot import load_snapshot
@@ -150,9 +151,6 @@ def repair_feature_days(wh: Warehouse, feed: DataFrame) -> dict:
     a day is rebuilt from its latest version and the days are overwritten as a whole (dynamic
     partition overwrite); other days are not touched.
     """
-    from pricewise.operators.keyed import write_days
-    from pricewise.operators.versions import key_conflicts, latest_version
-
     days = key_conflicts(feed, recipe.KEYS, recipe.SNAPSHOT_COLUMNS).select("run_date").distinct().checkpoint(eager=True)
     n_days = days.count()
     if n_days:
@@ -245,8 +243,6 @@ SELECT relation, run_date, n_rows FROM (
 
 def raw_key_conflicts_report(spark: SparkSession, tables: str) -> DataFrame:
     """Raw keys that arrived in more than one version, with the columns that changed."""
-    from pricewise.operators.versions import key_conflicts
-
     return key_conflicts(read_source(spark, tables, RAW_TABLE), recipe.KEYS, recipe.SNAPSHOT_COLUMNS)
 
 
