@@ -22,6 +22,7 @@ from pricewise.operators.keyed import upsert, write_days
 from pricewise.operators.linear import LinearModel, prediction_column, prediction_sql
 from pricewise.plans.features import FEATURE_ROWS_SQL, feature_rows
 from pricewise.plans.ledger import Ledger
+from pricewise.plans.runs import score_freshness
 from pricewise.plans.warehouse import Warehouse
 from pricewise.session import fresh_workspace
 from pricewise.sources.export import export_table, read_export
@@ -97,6 +98,28 @@ def score_and_publish(
         scores.unpersist()
 
 
+def rescore_stale_days(
+    wh: Warehouse,
+    ledger: Ledger,
+    features: DataFrame,
+    now: datetime | None = None,
+    serving=None,
+    export_base: str | None = None,
+) -> dict:
+    """Re-score and publish exactly the published days holding rows not scored by the
+    active champion (after a promotion).  The stale-day list is at most one row per day and
+    is broadcast onto the feature rows; other days are not touched."""
+    champ = ledger.active_champion()
+    fresh = score_freshness(wh.read("gold"), champ["run_id"])
+    days = sorted(r["run_date"] for r in fresh.where(F.col("rescore_needed")).select("run_date").collect())
+    if not days:
+        return {"days_rescored": 0, "rows_scored": 0}
+    day_list = wh.spark.createDataFrame([(d,) for d in days], "run_date date")
+    stale = features.join(F.broadcast(day_list), "run_date", "left_semi")
+    result = score_and_publish(wh, ledger, stale, days[0], days[-1], now, serving, export_base)
+    return {"days_rescored": len(days), **result}
+
+
 def publish_feature_table(wh: Warehouse, features: DataFrame) -> str:
     """Write feature rows as the warehouse feature table and expose the silver scoring view.
 

@@ -242,3 +242,23 @@ def test_export_replaces_only_an_earlier_export(spark, small_tables):
         export_table(scores, "housing_predictions_daily", "csv", base)
     with pytest.raises(ValueError):
         export_table(scores, "gold.housing_predictions_daily", "json", base)
+
+
+def test_rescore_stale_days_after_promotion(spark, small_tables):
+    from pricewise.operators.keyed import write_days
+    from pricewise.plans.runs import score_freshness
+
+    wh = Warehouse(spark, fresh_workspace(spark, "test-rescore"), "trs_")
+    ledger = Ledger(wh, base=small_tables)
+    published = spark.read.parquet(f"{small_tables}/housing_scores.parquet")
+    write_days(published, wh.path("gold"), "overwrite")
+    champ = ledger.active_champion()["run_id"]
+    stale_before = {r.run_date for r in score_freshness(wh.read("gold"), champ).where("rescore_needed").collect()}
+    untouched = wh.read("gold").where(~F.col("run_date").isin(list(stale_before)))
+    before = untouched.collect()
+    result = scoring.rescore_stale_days(wh, ledger, fp.feature_rows(spark, small_tables), now=datetime(2026, 4, 1))
+    assert result["days_rescored"] == len(stale_before) > 0
+    after = score_freshness(wh.read("gold"), champ)
+    assert after.where("rescore_needed").count() == 0
+    assert sorted(wh.read("gold").where(~F.col("run_date").isin(list(stale_before))).collect()) == sorted(before)
+    assert wh.read("gold").count() == published.count()
