@@ -34,7 +34,9 @@ def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), rows.astype(np.int64)
 
 
-def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(
+    column: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int = 4096
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole rows of about ``block_bytes``: first row, their bytes, their offsets.
 
     A text longer than a block forms a block of its own; no text is ever cut.
@@ -43,7 +45,7 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[i
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
-        last = min(max(last, first + 1), rows)
+        last = min(max(last, first + 1), first + block_rows, rows)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
@@ -69,6 +71,21 @@ def _power_table(base: np.uint64, size: int) -> np.ndarray:
     return table
 
 
+def row_of_byte(offsets: np.ndarray) -> np.ndarray:
+    """Row number of every byte."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def window_hashes(data: np.ndarray, widths: list[int]) -> Iterator[np.ndarray]:
+    """For each width, the hash of the window that starts at each byte (none near the end)."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
+    inverse = _power_table(_INVERSE, len(data) + 1)
+    for width in widths:
+        count = max(len(data) - width + 1, 0)
+        yield mix((sums[width : width + count] - sums[:count]) * inverse[:count])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that their top bits can serve as table indexes."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

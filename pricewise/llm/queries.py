@@ -5,10 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import simhash
+from pricewise.llm import decontaminate, language, mixing, packing, simhash
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document by 3-word SimHash within 2 bits."""
     groups = simhash.near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    mixed = mixing.mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    model = language.fit_language_model(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), "p.score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its edit distance."""
+    tables = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    return decontaminate.contaminated(*tables)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed token-id matrices."""
+    return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), packing.read_vocabulary())
