@@ -10,8 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 20
+from pricewise.session import checkpoint_root
+
+BLOCK_BYTES = 1 << 18
+BATCH_ROWS = 1000
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -20,6 +24,15 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: dict[int, np.ndarray] = {}
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Make sure that a shared checkpoint folder is set and that texts reach Python in batches
+    small enough for executors with little memory beside the heap."""
+    checkpoint_root(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting, "10000")) > BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and the ``len(column) + 1`` row offsets into them; null is empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.batches import blocks, row_of_byte, span_hashes, window_hashes
-from pricewise.session import checkpoint_root
+from pricewise.llm.batches import blocks, prepare_session, row_of_byte, span_hashes, window_hashes
 
 EDIT_RATE = 0.06
 LEAST_BYTES = 40
@@ -161,6 +160,7 @@ def item_blocks(
     Items shorter than ``least_bytes`` are ordinary phrases, so they count for nothing, like
     null ones.
     """
+    prepare_session(benchmark.sparkSession)
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", F.lower("text"))
     rows = rows.toLocalIterator()
     while block := list(itertools.islice(rows, BLOCK_ITEMS)):
@@ -178,7 +178,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> Da
     compared with all documents.  Null and empty texts hold no item.  Rows that repeat a doc_id
     or an item_id give one pair.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     pairs = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, distance int")
     for index in item_blocks(benchmark, **settings):
         hits = docs.select("doc_id", F.explode(contained_items(F.col("text"), index)).alias("hit"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.batches import blocks, row_of_byte, window_hashes
+from pricewise.llm.batches import blocks, prepare_session, row_of_byte, window_hashes
 
 MAX_GRAM = 4
 TABLE_BITS = 20
@@ -72,6 +72,7 @@ def fit_language_model(
     The sample is drawn by a hash of the text, so reruns learn the same model.  Rows without a
     label or without any letter are left out; without labelled rows no language is known.
     """
+    prepare_session(labelled.sparkSession)
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
     counts = rows.groupBy("lang").count()
     chance = F.least(F.lit(1.0), F.lit(float(texts_per_language)) / F.col("count"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.session import checkpoint_root
+from pricewise.llm.batches import prepare_session
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     Rows that repeat a doc_id are taken together.  Columns of these five names are replaced; all
     others stay.  Reruns agree; another ``seed`` draws other documents.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     docs = docs.drop(*RESULT_COLUMNS)
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
     sized = docs.withColumn("size", word_count(F.col("text")))

@@ -18,6 +18,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from pricewise.llm.batches import prepare_session
+
 SEQUENCE_LENGTH = 2048
 WINDOW_TOKENS = 1 << 21
 MATRIX_ROWS = 64
@@ -156,6 +158,7 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, sequence_length: int = SE
         for matrix in _matrices(window, sequence_length):
             yield pa.RecordBatch.from_pylist([matrix], schema)
 
+    prepare_session(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(pack, PACKED_SCHEMA)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import decontaminate, language, mixing, packing, simhash
+from pricewise.llm import decontaminate, language, licenses, main_text, mixing, outliers, packing, quality, simhash
+from pricewise.llm import personal_data as personal_data_spans
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +39,47 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed token-id matrices."""
     return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), packing.read_vocabulary())
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    model = quality.fit_quality_model(docs.join(labels.where(~held_out), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and licence texts in every document."""
+    return licenses.scan_licences(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict spans, and all spans."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = personal_data_spans.find_personal_data(docs, personal_data_spans.train_span_classifier(docs))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and the verdict of the quality rules."""
+    found = outliers.quality_rules(spark.read.parquet(f"{folder}/documents.parquet"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return found.select("doc_id", *counts, "base_failed", "kept")

@@ -17,9 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.batches import flat_utf8
+from pricewise.llm.batches import flat_utf8, prepare_session
 from pricewise.llm.components import connected_components
-from pricewise.session import checkpoint_root
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -151,7 +150,7 @@ def near_duplicate_groups(
     bits.  Null and empty texts have fingerprint zero and are linked like any other.  Repeated
     rows give repeated rows; an empty table gives an empty result; other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(fingerprint_links(distinct, radius, segments)).checkpoint()
