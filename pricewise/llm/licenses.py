@@ -64,6 +64,7 @@ RULES = {
 MOST_PARTS = 6  # colons and line breaks may cut one known sentence into so many parts
 MARKER = r"(?i)licen|released|distribut|available|published|permission|spdx"  # every known sentence has one of these
 _BREAK = re.compile(r"\n\s*\n|(?<=[.:;!?])\s+|\n(?=\s*(?:[*\-#/]|\(?[0-9a-z][.)])\s)|\n(?=[A-Z])")
+_TAG = re.compile(r"(SPDX-License-Identifier: *[^\s*]+)")
 _ITEM = re.compile(r"^\s*(?:[*\-#/]+|\(?[0-9a-z][.)])\s+")
 
 
@@ -85,6 +86,7 @@ def known_sentences() -> dict[str, str]:
 
 def licence_sentences(text: str, known: dict[str, str]) -> list[str]:
     """Identifiers of the known sentences of a text, in order; line breaks may fall inside one."""
+    text = _TAG.sub(r"\n\n\1\n\n", text)
     parts = [part for part in map(normal, _BREAK.split(text)) if part]
     found, k = [], 0
     while k < len(parts):

@@ -28,7 +28,7 @@ _REPEATED = np.uint64(0x9E3779B97F4A7C15)
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(row, slot) of every distinct n-gram of every text, ordered by row."""
-    found = []
+    found = [np.zeros(0, np.int64)]
     for first, data, offsets in blocks(texts):
         starts, ends, rows = words(data, offsets)
         if not len(starts):
@@ -47,10 +47,9 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         grams = [(rows, hashes + np.uint64(1)), (rows, shapes)]
         grams += [(rows[:-1][rows[:-1] == rows[1:]], pairs[rows[:-1] == rows[1:]])]
         grams += [(rows[:-2][rows[:-2] == rows[2:]], triples[rows[:-2] == rows[2:]])]
-        for row, values in grams:
-            slots = (mix(values) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            found.append(((row + first) << TABLE_BITS) | slots)
-    keys = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        keys = [((row + first) << TABLE_BITS) | (mix(v) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) for row, v in grams]
+        found.append(np.unique(np.concatenate(keys)))
+    keys = np.concatenate(found)
     return keys >> TABLE_BITS, keys & ((1 << TABLE_BITS) - 1)
 
 
