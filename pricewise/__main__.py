@@ -16,6 +16,7 @@ import argparse
 import json
 import sys
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pricewise import recipe
 from pricewise.session import apply_settings, build_session
@@ -62,12 +63,15 @@ def parser() -> argparse.ArgumentParser:
     common(score)
     score.add_argument("--start", type=_day, default=None, help="default: yesterday")
     score.add_argument("--end", type=_day, default=None, help="default: --start")
+    score.add_argument("--serving-url", default=None, help="JDBC URL of the serving database")
+    score.add_argument("--serving-table", default="HOUSING_PREDICTIONS_DAILY")
+    score.add_argument("--serving-properties", default=None, help="JSON file with connection properties such as user and password")
     score.add_argument("--export-base", default=None, help="folder for CSV and Parquet exports of gold")
 
     export = sub.add_parser("export", help="export a warehouse table")
     common(export)
     export.add_argument("--table", required=True, choices=["raw", "features", "bronze", "gold"])
-    export.add_argument("--object-name", default="gold.housing_predictions_daily", help="<layer>.<name> of the export")
+    export.add_argument("--object-name", default=None, help="<layer>.<name> of the export, default: the table's own")
     export.add_argument("--format", choices=["csv", "parquet"], default="parquet")
     export.add_argument("--base", required=True)
     return p
@@ -75,7 +79,7 @@ def parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark) -> dict:
     from pricewise.plans.ledger import Ledger
-    from pricewise.plans.warehouse import Warehouse
+    from pricewise.plans.warehouse import SCORE_SCHEMA, TABLES, Warehouse
 
     wh = Warehouse(spark, args.warehouse)
     ledger = Ledger(wh, base=args.ledger_base)
@@ -94,14 +98,22 @@ def run(args: argparse.Namespace, spark) -> dict:
         return ledger.promote(args.run_id, reason=args.reason, now=args.now)
     if args.job == "score":
         from pricewise.plans import scoring
+        from pricewise.sources.jdbc import JdbcServing
 
         start = args.start or (date.today() - timedelta(days=1))
         end = args.end or start
-        return scoring.score_and_publish(wh, ledger, wh.read("features"), start, end, args.now, export_base=args.export_base)
+        serving = None
+        if args.serving_url:
+            properties = json.loads(Path(args.serving_properties).read_text()) if args.serving_properties else None
+            serving = JdbcServing(spark, args.serving_url, args.serving_table, recipe.KEYS, SCORE_SCHEMA, properties=properties)
+        return scoring.score_and_publish(
+            wh, ledger, wh.read("features"), start, end, args.now, serving=serving, export_base=args.export_base
+        )
     if args.job == "export":
         from pricewise.sources.export import export_table
 
-        return export_table(wh.read(args.table), args.object_name, args.format, args.base).__dict__
+        name = args.object_name or TABLES[args.table][0].replace("/", ".", 1)
+        return export_table(wh.read(args.table), name, args.format, args.base).__dict__
     raise ValueError(f"unknown job {args.job}")
 
 

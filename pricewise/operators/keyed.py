@@ -9,15 +9,18 @@ Plain Parquet has no MERGE, so both write rules are expressed as joins:
 
 Writes go through a rebalance on the day column: adaptive execution splits a day that holds
 a large share of all rows over several tasks and merges small days, so files stay sized
-without a skewed task.  Insert counts come from the materialised new rows; upsert counts from
-``observe`` on the write itself.
+without a skewed task.  Row counts come from ``observe`` on the write itself.
+
+Overwriting a partition removes its old files before the new ones are in place.  Rebuilt days
+are therefore staged beside the table first; a write that is stopped in between is finished from
+there by the next keyed write, so no stored row is lost.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +37,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_replaceable_output(spark: SparkSession, path: str, suffix: str) -> bool:
-    """True when ``path`` is absent or holds only Spark output files ending in ``suffix``
-    (plus Spark's commit markers and checksums), so overwriting it cannot remove anything
+    """True when ``path`` is absent or holds only Spark output files of type ``suffix``,
+    compressed or not (plus Spark's commit markers and checksums), so overwriting it cannot remove anything
     else a user put there."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -47,8 +50,10 @@ def is_replaceable_output(spark: SparkSession, path: str, suffix: str) -> bool:
     for status in fs.listStatus(hadoop_path):
         name = status.getPath().getName()
         if status.isDirectory():
+            if name == "_temporary":  # left by a write that was stopped
+                continue
             return False
-        if name.startswith(("_SUCCESS", "._SUCCESS")) or (name.startswith(("part-", ".part-")) and (name.endswith(suffix) or name.endswith(".crc"))):
+        if name.startswith(("_SUCCESS", "._SUCCESS")) or (name.startswith(("part-", ".part-")) and (suffix in name or name.endswith(".crc"))):
             continue
         return False
     return True
@@ -93,16 +98,51 @@ def write_days(df: DataFrame, path: str, mode: str, day_col: str = "run_date") -
     )
 
 
+def _staging_folders(spark: SparkSession, path: str):
+    """The file system of a table and the folder beside it that holds its staged days."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}__staged")
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def replace_days(rows: DataFrame, path: str, day_col: str = "run_date") -> int:
+    """Replace the days that ``rows`` hold by ``rows``, safe to stop at any point; returns the
+    number of rows written."""
+    spark = rows.sparkSession
+    files, folder = _staging_folders(spark, path)
+    staged = folder.suffix(f"/{uuid.uuid4().hex}")
+    written = Observation("staged")
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(staged.toString())
+    write_days(spark.read.schema(rows.schema).parquet(staged.toString()), path, "overwrite", day_col)
+    files.delete(staged.suffix("/_SUCCESS"), False)  # first, so that a half-deleted stage is never used
+    files.delete(staged, True)
+    return observed_count(written, "rows")
+
+
+def finish_stopped_writes(spark: SparkSession, path: str, day_col: str = "run_date") -> int:
+    """Put in place the days that stopped writes had staged in full; returns how many writes."""
+    files, folder = _staging_folders(spark, path)
+    finished = 0
+    for status in files.listStatus(folder) if files.exists(folder) else ():
+        staged = status.getPath()
+        done = staged.suffix("/_APPLIED")
+        if files.exists(staged.suffix("/_SUCCESS")) and not files.exists(done):
+            write_days(spark.read.parquet(staged.toString()), path, "overwrite", day_col)
+            files.create(done, True).close()
+            finished += 1
+    return finished
+
+
 def insert_ignore_rows(
     target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date"
 ) -> DataFrame:
     """Incoming rows whose key is new to ``target``; the earliest incoming version per key.
+    Without ``order_col`` the incoming keys must be unique.
 
     Only the target days that incoming rows touch are compared: the touched-day list (one row
     per calendar day) is broadcast onto the day-partitioned target, so the scan is pruned to
     those partitions before the key anti-join.
     """
-    fresh = first_version(incoming, keys, order_col) if order_col else incoming.dropDuplicates(list(keys))
+    fresh = first_version(incoming, keys, order_col) if order_col else incoming
     existing = target.select(*keys)
     if day_col in keys:
         existing = existing.join(F.broadcast(fresh.select(day_col).distinct()), day_col, "left_semi")
@@ -112,11 +152,12 @@ def insert_ignore_rows(
 def upsert_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> DataFrame:
     """The full new contents of every day that ``incoming`` touches.
 
-    Each incoming key takes its latest version; target rows of touched days whose key is not
+    Each incoming key takes its latest version (without ``order_col`` the incoming keys must be
+    unique); target rows of touched days whose key is not
     incoming are carried over unchanged.  The touched-day list is at most one row per
     calendar day, so it is broadcast.
     """
-    latest = latest_version(incoming, keys, order_col) if order_col else incoming.dropDuplicates(list(keys))
+    latest = latest_version(incoming, keys, order_col) if order_col else incoming
     latest = latest.select(*target.columns)
     touched = latest.select(day_col).distinct()
     kept = target.join(F.broadcast(touched), day_col, "left_semi").join(latest.select(*keys), list(keys), "left_anti")
@@ -125,35 +166,24 @@ def upsert_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], ord
 
 def insert_ignore(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
     """Append the incoming keys the table lacks (first write wins); returns counts."""
+    finish_stopped_writes(spark, path, day_col)
     target = read_table(spark, path, incoming.schema)
-    # The new rows are materialised once: counted, then written from storage, so the count
-    # is exact and the write never re-reads the target it appends to.  The incoming count is
-    # observed during the same job; only if adaptive execution dropped the observation (an
-    # all-ignored batch) is the input counted again.
-    seen = Observation("insert_ignore_incoming")
-    counted = incoming.observe(seen, F.count(F.lit(1)).alias("incoming"))
-    new_rows = insert_ignore_rows(target, counted, keys, order_col, day_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        inserted = new_rows.count()
-        received = observed_count(seen, "incoming", default=None)
-        if inserted:
-            write_days(new_rows, path, "append", day_col)
-    finally:
-        new_rows.unpersist()
-    if received is None:
+    seen, written = Observation("incoming"), Observation("inserted")
+    counted = incoming.observe(seen, F.count(F.lit(1)).alias("rows"))
+    new_rows = insert_ignore_rows(target, counted, keys, order_col, day_col)
+    write_days(new_rows.observe(written, F.count(F.lit(1)).alias("rows")), path, "append", day_col)
+    inserted = observed_count(written, "rows")
+    received = observed_count(seen, "rows", default=None)
+    if received is None:  # adaptive execution drops observations of a batch that is all ignored
         received = incoming.count()
-    return {"rows_inserted": int(inserted), "rows_ignored": int(received - inserted)}
+    return {"rows_inserted": inserted, "rows_ignored": received - inserted}
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
     """Replace every non-key column of incoming keys and add new keys (last write wins).
 
-    Only days with incoming rows are rewritten.  Reading and overwriting the same days in
-    one job is safe because dynamic overwrite stages the new files and swaps partitions at
-    commit.  Returns the number of rows written into touched days.
+    Only days with incoming rows are rewritten.  Returns the number of rows written into them.
     """
+    finish_stopped_writes(spark, path, day_col)
     target = read_table(spark, path, incoming.schema)
-    rows = upsert_rows(target, incoming, keys, order_col, day_col)
-    obs = Observation("upsert")
-    write_days(rows.observe(obs, F.count(F.lit(1)).alias("written")), path, "overwrite", day_col)
-    return {"rows_written": observed_count(obs, "written")}
+    return {"rows_written": replace_days(upsert_rows(target, incoming, keys, order_col, day_col), path, day_col)}

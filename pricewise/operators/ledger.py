@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from pricewise import recipe
 from pricewise.functions.features import to_price_scale
-from pricewise.functions.timestamps import timestamp_literal
 from pricewise.operators.sampling import assign_dense_ids
+from pricewise.session import cut_lineage
 
 PREDICTION_KEY = ["run_id", "run_date", "house_id"]
 
@@ -80,7 +80,7 @@ def lookup_runs(registry: DataFrame, run_ids: DataFrame) -> DataFrame:
     """Registry rows of the listed runs; an id without a registry row is an error."""
     runs = distinct_runs(registry)
     wanted = run_ids.select("run_id").distinct()
-    unknown = [r["run_id"] for r in wanted.join(runs, "run_id", "left_anti").limit(20).collect()]
+    unknown = [r["run_id"] for r in wanted.join(runs, "run_id", "left_anti").orderBy("run_id").collect()]
     if unknown:
         raise LookupError(f"runs not found in the registry: {unknown}")
     return runs.join(wanted, "run_id", "left_semi")
@@ -143,10 +143,12 @@ def rank_runs(registry: DataFrame, preds: DataFrame) -> DataFrame:
     runs = distinct_runs(registry).select("run_id")
     if runs.isEmpty():
         raise ValueError("no runs to rank")
-    metrics = price_scale_metrics(distinct_predictions(preds).join(runs, "run_id", "left_semi"))
-    missing = [r["run_id"] for r in runs.join(metrics, "run_id", "left_anti").limit(20).collect()]
+    # One row per run: computed once, then checked for gaps and ranked.
+    measured = cut_lineage(runs.join(price_scale_metrics(distinct_predictions(preds)), "run_id", "left"))
+    missing = [r["run_id"] for r in measured.where("rmse_medv is null").orderBy("run_id").collect()]
     if missing:
         raise LookupError(f"registered runs without predictions: {missing}")
+    metrics = measured
     ranked = assign_dense_ids(metrics, ["rmse_medv", "run_id"], "rank0")
     return ranked.select(
         "run_id", "model_name", "target_col", "mae_medv", "rmse_medv", (F.col("rank0") + 1).cast("int").alias("rank")
@@ -186,6 +188,29 @@ def compare_to_champion(
     )
 
 
+def compare_runs(registry: DataFrame, preds: DataFrame, challenger_id: str, champion_id: str, min_improvement: float = recipe.MIN_RELATIVE_IMPROVEMENT) -> dict:
+    """Two given runs on the price scale: their errors, the cutoff and the winner.
+
+    Either run missing from the registry or from the predictions is an error.
+    """
+    ids = registry.sparkSession.createDataFrame([(challenger_id,), (champion_id,)], "run_id string")
+    lookup_runs(registry, ids)
+    chosen = distinct_predictions(preds.where(F.col("run_id").isin(challenger_id, champion_id)))
+    errors = {r["run_id"]: r["rmse_medv"] for r in price_scale_metrics(chosen).collect()}
+    missing = sorted({challenger_id, champion_id} - set(errors))
+    if missing:
+        raise LookupError(f"runs without predictions: {missing}")
+    cutoff = errors[champion_id] * (1.0 - min_improvement)
+    qualifies = errors[challenger_id] < cutoff
+    return {
+        "challenger_rmse_medv": errors[challenger_id],
+        "champion_rmse_medv": errors[champion_id],
+        "cutoff": cutoff,
+        "qualifies": qualifies,
+        "winner_run_id": challenger_id if qualifies else champion_id,
+    }
+
+
 def compare_to_champions_in_force(
     registry: DataFrame,
     preds: DataFrame,
@@ -255,10 +280,11 @@ def history_with_promotions(champion: DataFrame, promotions: DataFrame) -> DataF
     active until the next promotion.  Stored rows that are already closed stay unchanged.
     """
     cols = champion.columns
-    first = promotions.orderBy("promotion_seq").select("promoted_at").first()
+    # The time travels as a number: a collected timestamp would take on the driver's zone.
+    first = promotions.orderBy("promotion_seq").select(F.unix_micros("promoted_at").alias("micros")).first()
     if first is None:
         return champion
-    closed_at = timestamp_literal(first["promoted_at"])
+    closed_at = F.timestamp_micros(F.lit(first["micros"]))
     base = champion.withColumns(
         {
             "active_to": F.when(F.col("is_active"), closed_at).otherwise(F.col("active_to")),

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest days x n sample that is broadcast to the join with the numbered rows.
-SAMPLE_BROADCAST_ROWS = 2_000_000
+from pricewise.session import cut_lineage
 
 
 def assign_dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "entity_id") -> DataFrame:
@@ -32,12 +31,12 @@ def assign_dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "en
     counts and the numbering read the same materialised order.
     """
     order = [F.col(c) for c in order_cols]
-    positioned = (
+    positioned = cut_lineage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+    )
     per_task = positioned.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
     offsets = per_task.withColumn(
         "__offset",
@@ -78,22 +77,13 @@ def daily_sample(
 
         for pdf in batches:
             days = list(pdf[day_col])
-            picks = []
-            for d in days:
+            for d in days:  # one frame per day, so memory does not grow with the days
                 rng = np.random.default_rng(seed + int(d.strftime("%Y%m%d")))
-                picks.append(np.sort(rng.choice(population, size=k, replace=False)).astype("int64") if k > 0 else np.empty(0, "int64"))
-            yield pd.DataFrame(
-                {
-                    day_col: [d for d, p in zip(days, picks) for _ in range(len(p))],
-                    id_col: np.concatenate(picks) if picks else np.empty(0, "int64"),
-                }
-            )
+                drawn = np.sort(rng.choice(population, size=k, replace=False)) if k > 0 else np.empty(0)
+                yield pd.DataFrame({day_col: [d] * len(drawn), id_col: drawn.astype("int64")})
 
     schema = T.StructType([T.StructField(day_col, T.DateType()), T.StructField(id_col, T.LongType())])
     picks = days.select(day_col).distinct().mapInPandas(draw, schema)
-    n_days_bound = days.count()
-    if n_days_bound * min(n, population) <= SAMPLE_BROADCAST_ROWS:
-        picks = F.broadcast(picks)
     return numbered.join(picks, id_col)
 
 

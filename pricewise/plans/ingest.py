@@ -25,7 +25,7 @@ from pricewise.operators.keyed import insert_ignore, upsert, write_days
 from pricewise.operators.sampling import assign_dense_ids, daily_sample
 from pricewise.operators.versions import key_conflicts, latest_version
 from pricewise.plans.warehouse import Warehouse
-from pricewise.session import fresh_workspace
+from pricewise.session import cut_lineage, fresh_workspace
 from pricewise.sources.snapshot import load_snapshot
 from pricewise.sources.tables import read_source
 
@@ -64,7 +64,7 @@ def backfill_raw(
     spark = wh.spark
     loaded_at = loaded_at or utc_now()
     # Missing days are at most one row per calendar day of the range, so they are listed once.
-    missing = day_ops.missing_days(spark, wh.read("raw"), start, end).checkpoint(eager=True)
+    missing = cut_lineage(day_ops.missing_days(spark, wh.read("raw"), start, end))
     missing_days = sorted(r["run_date"] for r in missing.collect())
     missing_list, n_missing = missing_days[:10], len(missing_days)
     inserted = 0
@@ -89,7 +89,7 @@ def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date) ->
     """
     spark = wh.spark
     features = wh.read("features")
-    pending = day_ops.pending_days(raw, features, start, end).checkpoint(eager=True)
+    pending = cut_lineage(day_ops.pending_days(raw, features, start, end))
     checked = day_ops.days_present(raw, start, end).count()
     pending_days = sorted(r["run_date"] for r in pending.collect())
     pending_list, n_pending = pending_days[:10], len(pending_days)
@@ -151,7 +151,7 @@ def repair_feature_days(wh: Warehouse, feed: DataFrame) -> dict:
     a day is rebuilt from its latest version and the days are overwritten as a whole (dynamic
     partition overwrite); other days are not touched.
     """
-    days = key_conflicts(feed, recipe.KEYS, recipe.SNAPSHOT_COLUMNS).select("run_date").distinct().checkpoint(eager=True)
+    days = cut_lineage(key_conflicts(feed, recipe.KEYS, recipe.SNAPSHOT_COLUMNS).select("run_date").distinct())
     n_days = days.count()
     if n_days:
         # At most one row per calendar day: broadcast.

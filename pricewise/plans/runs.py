@@ -299,8 +299,9 @@ def feature_drift(features: DataFrame, train_start, train_end, z_limit: float =
 
     ``z`` is the shift of the day's mean from the training mean in standard errors
     (training population deviation / sqrt(n)); ``drifted`` flags |z| above ``z_limit``.
-    Training moments come from complete rows of the window (one feature-sized aggregate,
-    applied as literals); daily means are one aggregate per day before the per-feature
+    Both sides count complete rows only, as training does; otherwise rows that training leaves
+    out would look like drift.  Training moments are one feature-sized aggregate, applied as
+    literals; daily means are one aggregate per day before the per-feature
     unpivot, so rows are never multiplied by the number of features.
     """
     day = F.col("run_date")
@@ -309,10 +310,9 @@ def feature_drift(features: DataFrame, train_start, train_end, z_limit: float =
         *[F.avg(c).alias(f"m_{c}") for c in recipe.FEATURES],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in recipe.FEATURES],
     ).first()
-    valid = {c: F.when(~F.isnan(c), F.col(c).cast("double")) for c in recipe.FEATURES}
-    daily = features.where(day > F.lit(train_end)).groupBy("run_date").agg(
-        *[F.count(valid[c]).alias(f"n_{c}") for c in recipe.FEATURES],
-        *[F.avg(valid[c]).alias(f"a_{c}") for c in recipe.FEATURES],
+    later = features.where((day > F.lit(train_end)) & is_complete(recipe.FEATURES))
+    daily = later.groupBy("run_date").agg(
+        *[F.count(c).alias(f"n_{c}") for c in recipe.FEATURES], *[F.avg(c).alias(f"a_{c}") for c in recipe.FEATURES]
     )
     per_term = [
         F.struct(
@@ -363,7 +363,7 @@ w AS (
   FROM model_registry WHERE run_id = (SELECT run_id FROM champ) LIMIT 1
 ),
 st AS (SELECT {stats} FROM f, w WHERE run_date BETWEEN w.lo AND w.hi AND {complete}),
-d AS (SELECT run_date, {per_day} FROM f, w WHERE run_date > w.hi GROUP BY run_date),
+d AS (SELECT run_date, {per_day} FROM f, w WHERE run_date > w.hi AND {complete} GROUP BY run_date),
 l AS ({rows})
 SELECT *, CASE WHEN train_sd = 0 OR n = 0 THEN NULL ELSE (day_mean - train_mean) / (train_sd / sqrt(n)) END AS z,
        coalesce(abs(CASE WHEN train_sd = 0 OR n = 0 THEN NULL ELSE (day_mean - train_mean) / (train_sd / sqrt(n)) END) > 4.0, false) AS drifted
@@ -453,3 +453,51 @@ SELECT run_date, count(*)::BIGINT AS n_rows, count(DISTINCT champion_run_id)::BI
        count(CASE WHEN champion_run_id <> (SELECT run_id FROM champ) THEN 1 END) > 0 AS rescore_needed
 FROM housing_scores GROUP BY run_date
 """
+
+
+def live_accuracy(scores: DataFrame, feed: DataFrame, preds: DataFrame) -> DataFrame:
+    """Published scores against the prices that the feed reports, per day and champion.
+
+    The newest version of a raw row is the truth.  A champion whose live error is well above its
+    validation error needs a successor.
+    """
+    truth = feed.groupBy(*recipe.KEYS).agg(F.max_by("medv", "created_at").alias("truth"))
+    error = F.col("predicted_medv") - F.col("truth")
+    error = F.when(~F.isnan(error), error)
+    live = (
+        scores.join(truth, recipe.KEYS, "left")
+        .groupBy("run_date", "champion_run_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.count(error).alias("n_evaluated"),
+            F.avg(error).alias("bias_medv"),
+            F.avg(F.abs(error)).alias("mae_medv"),
+            F.sqrt(F.avg(error * error)).alias("rmse_medv"),
+        )
+    )
+    validation = ops.price_scale_metrics(ops.distinct_predictions(preds)).select(
+        F.col("run_id").alias("champion_run_id"), F.col("rmse_medv").alias("validation_rmse_medv")
+    )
+    return live.join(validation, "champion_run_id", "left").select(*live.columns, "validation_rmse_medv")
+
+
+def live_accuracy_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Live error of the published scores next to each champion's validation error."""
+    return live_accuracy(*(read_source(spark, tables, name) for name in ("housing_scores", "housing_raw", "run_predictions")))
+
+
+LIVE_ACCURACY_SQL = f"""
+WITH {_PRICE_SCALE_CTE},
+t AS (SELECT run_date, house_id, arg_max(coalesce(medv, 'nan'::DOUBLE), created_at) AS truth FROM housing_raw GROUP BY ALL),
+e AS (
+  SELECT s.run_date, s.champion_run_id,
+         CASE WHEN NOT isnan(s.predicted_medv - t.truth) THEN s.predicted_medv - t.truth END AS e
+  FROM housing_scores s LEFT JOIN t USING (run_date, house_id)
+),
+l AS (
+  SELECT run_date, champion_run_id, count(*) AS n_scored, count(e) AS n_evaluated, avg(e) AS bias_medv,
+         avg(abs(e)) AS mae_medv, sqrt(avg(e * e)) AS rmse_medv
+  FROM e GROUP BY ALL
+)
+SELECT l.*, m.rmse_medv AS validation_rmse_medv FROM l LEFT JOIN m ON m.run_id = l.champion_run_id
+"""

@@ -13,6 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewise import recipe
 from pricewise.functions.features import feature_table_columns
@@ -135,6 +136,10 @@ def scoring_view(wh: Warehouse) -> str:
     spark = wh.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database('silver')}`")
     name = wh.view_name("silver", "housing_score")
+    schema = wh.schema("bronze")
+    if wh.read("bronze").isEmpty():  # a view needs a file to read the columns from
+        columns = T.StructType([f for f in schema.fields if f.name != "run_date"])
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{wh.path('bronze')}/run_date=1970-01-01")
     cols = ", ".join(f"`{c}`" for c in feature_table_columns())
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{wh.path('bronze')}`")
     return name
@@ -168,10 +173,18 @@ def _source_ledger(spark: SparkSession, tables: str, label: str) -> tuple[Wareho
     return wh, Ledger(wh, base=tables)
 
 
+def _read_once(wh: Warehouse, view: str) -> DataFrame:
+    """The rows of a view of a report's own warehouse, whose databases leave the catalog again."""
+    rows = wh.spark.table(view)
+    for layer in ("ml", "silver"):
+        wh.spark.sql(f"DROP DATABASE IF EXISTS `{wh.database(layer)}` CASCADE")
+    return rows
+
+
 def scoring_view_report(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the feature rows as the warehouse table and read the silver scoring view."""
     wh = Warehouse(spark, fresh_workspace(spark, "scoring-view"), namespace=f"w{uuid.uuid4().hex[:8]}_")
-    return spark.table(publish_feature_table(wh, feature_rows(spark, tables)))
+    return _read_once(wh, publish_feature_table(wh, feature_rows(spark, tables)))
 
 
 def batch_predict_report(spark: SparkSession, tables: str, start: date = date(2026, 3, 1), end: date = date(2026, 3, 29)) -> DataFrame:
@@ -186,8 +199,7 @@ def _latest_family_view(spark: SparkSession, tables: str, family: str, view: str
     run = ledger_ops.latest_runs(ledger.registry(), [family]).first().asDict()
     model = ledger.model(run["run_id"])
     publish_feature_table(wh, feature_rows(spark, tables))
-    name = formula_view(wh, model, run, view, column)
-    return spark.table(name)
+    return _read_once(wh, formula_view(wh, model, run, view, column))
 
 
 def ols_view_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,11 +7,11 @@ setting is absent (single-machine runs and tests).
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew handling, and
 # dynamic partition overwrite so a keyed write replaces only the days it touches.
@@ -47,26 +47,31 @@ def apply_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (local runs), a fresh local folder is created and registered,
-    so ``DataFrame.checkpoint()`` works as well.
+    Single-machine sessions without one get a fresh local folder; on a cluster that is an
+    error, because executors cannot see the driver's disk.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     current = sc.getCheckpointDir()
     if current:
         return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not re.fullmatch(r"local(\[[^]]*])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="pricewise-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_workspace(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared checkpoint folder for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

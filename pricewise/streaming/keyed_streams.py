@@ -22,10 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewise import recipe
 from pricewise.functions.features import engineer_features, feature_table_columns
-from pricewise.operators.keyed import read_table, write_days
+from pricewise.operators.keyed import finish_stopped_writes, read_table, replace_days
 from pricewise.operators.versions import first_version, latest_version
 from pricewise.plans.warehouse import FEATURE_SCHEMA, RAW_SCHEMA
 from pricewise.session import fresh_workspace
+from pricewise.sources.tables import source_path
 
 # Feature rows plus the raw created_at of the version they derive from.
 FEATURE_STATE_SCHEMA = T.StructType(FEATURE_SCHEMA.fields + [T.StructField("created_at", T.TimestampType())])
@@ -42,6 +43,15 @@ def raw_stream(spark: SparkSession, folder: str, file_glob: str | None = None, m
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw feed as a stream of one table, stored as a single file or as a folder of files."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return raw_stream(spark, path, None, max_files_per_trigger)
+    return raw_stream(spark, location.getParent().toString(), location.getName(), max_files_per_trigger)
+
+
 def _merge_days(table_path: str, pick: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that rebuilds the touched days of ``table_path``."""
 
@@ -52,11 +62,12 @@ def _merge_days(table_path: str, pick: Callable[[DataFrame], DataFrame]) -> Call
             if incoming.isEmpty():
                 return
             schema = RAW_SCHEMA if "log1p_medv" not in incoming.columns else FEATURE_STATE_SCHEMA
+            finish_stopped_writes(spark, table_path)
             stored = read_table(spark, table_path, schema)
             touched = incoming.select("run_date").distinct()
             current = stored.join(F.broadcast(touched), "run_date", "left_semi")
             rebuilt = pick(current.unionByName(incoming.select(*stored.columns)))
-            write_days(rebuilt, table_path, "overwrite")
+            replace_days(rebuilt, table_path)
         finally:
             incoming.unpersist()
 
@@ -104,7 +115,7 @@ def stream_first_versions_report(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the raw feed into a keyed table that keeps each key's first version."""
     work = fresh_workspace(spark, "stream-raw")
     table = f"{work}/raw"
-    feed = raw_stream(spark, tables, "housing_raw.parquet")
+    feed = table_stream(spark, source_path(tables, "housing_raw"))
     _run_to_end(keep_first_versions(feed, table, f"{work}/_checkpoint"))
     return read_table(spark, table, RAW_SCHEMA)
 
@@ -113,6 +124,6 @@ def stream_latest_features_report(spark: SparkSession, tables: str) -> DataFrame
     """Stream the raw feed into a feature table that follows each key's latest version."""
     work = fresh_workspace(spark, "stream-features")
     table = f"{work}/features"
-    feed = raw_stream(spark, tables, "housing_raw.parquet")
+    feed = table_stream(spark, source_path(tables, "housing_raw"))
     _run_to_end(keep_latest_features(feed, table, f"{work}/_checkpoint"))
     return read_table(spark, table, FEATURE_STATE_SCHEMA).select(*feature_table_columns())
