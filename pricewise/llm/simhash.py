@@ -160,6 +160,9 @@ def near_duplicate_groups(
     labels = distinct.join(grouped, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
+    # Both sides of the last join are plain shuffles, so that adaptive execution can split the
+    # fingerprint of a large group of copies.
+    labels = labels.checkpoint()
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
