@@ -55,16 +55,20 @@ def training_windows(anchor: date, train_days: int = recipe.TRAIN_DAYS, valid_da
 
 
 def rolling_split(df: DataFrame, anchor: date, day_col: str = "run_date") -> DataFrame:
-    """Rows of either window of ``anchor`` with a ``split`` label ('train' or 'valid').
+    """Rows of either window of ``anchor`` with a ``split`` label ('train' or 'valid')."""
+    return window_split(df, training_windows(anchor), day_col)
 
-    The outer bounds are literal filters, so a day-partitioned table is pruned to the
-    187 days involved before anything else happens.
+
+def window_split(df: DataFrame, windows: dict[str, date], day_col: str = "run_date") -> DataFrame:
+    """Rows of the training or validation window, labelled 'train' or 'valid' in ``split``.
+
+    All bounds are inclusive literals, so a day-partitioned table is pruned to the days involved
+    before anything else happens.  Windows that overlap are an error.
     """
-    w = training_windows(anchor)
-    day = F.col(day_col)
-    return df.where((day >= F.lit(w["train_start"])) & (day <= F.lit(w["valid_end"]))).withColumn(
-        "split", F.when(day <= F.lit(w["train_end"]), F.lit("train")).otherwise(F.lit("valid"))
-    )
+    if windows["train_end"] >= windows["valid_start"]:
+        raise ValueError("the training window must end before the validation window starts")
+    train, valid = (F.col(day_col).between(F.lit(windows[f"{w}_start"]), F.lit(windows[f"{w}_end"])) for w in ("train", "valid"))
+    return df.where(train | valid).withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("valid")))
 
 
 def feature_moments(train: DataFrame, feature_cols: Sequence[str], ddof: int = 0) -> dict[str, tuple[float, float]]:

@@ -23,8 +23,13 @@ PREDICTION_KEY = ["run_id", "run_date", "house_id"]
 
 
 def distinct_predictions(preds: DataFrame) -> DataFrame:
-    """One row per (run_id, run_date, house_id); repeated rows are copies."""
-    return preds.dropDuplicates(PREDICTION_KEY)
+    """One row per (run_id, run_date, house_id); repeated rows are copies.
+
+    Copies agree in their strings too.  Grouping by these leaves only fixed-width columns to carry
+    along, which Spark aggregates by hash instead of sorting all predictions.
+    """
+    strings = [name for name, kind in preds.dtypes if kind == "string" and name not in PREDICTION_KEY]
+    return preds.dropDuplicates(PREDICTION_KEY + strings)
 
 
 def distinct_runs(registry: DataFrame) -> DataFrame:
@@ -46,6 +51,11 @@ def regression_metrics(preds: DataFrame, group_cols: Sequence[str] = ("run_id",)
     )
 
 
+def validation_metrics(preds: DataFrame) -> dict:
+    """n_valid, mae, rmse and r2 over all rows."""
+    return regression_metrics(preds, group_cols=()).first().asDict()
+
+
 def squared_correlation(preds: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
     """cov(y, p)^2 / (var(y) var(p)) per group, population moments; NULL if a variance is 0."""
     return preds.groupBy(*group_cols).agg(

@@ -24,10 +24,11 @@ from pricewise.operators import days as day_ops
 from pricewise.operators.keyed import insert_ignore, upsert, write_days
 from pricewise.operators.sampling import assign_dense_ids, daily_sample
 from pricewise.operators.versions import key_conflicts, latest_version
-from pricewise.plans.warehouse import Warehouse
+from pricewise.plans.warehouse import Warehouse, conform, rows_without_key
 from pricewise.session import cut_lineage, fresh_workspace
+from pricewise.sources import jdbc
 from pricewise.sources.snapshot import load_snapshot
-from pricewise.sources.tables import read_source
+from pricewise.sources.tables import range_scan, read_source
 
 
 def load_feed(wh: Warehouse, feed: DataFrame, start: date | None = None, end: date | None = None) -> dict:
@@ -124,6 +125,45 @@ def incremental_sync(wh: Warehouse, source: DataFrame, start: date, end: date) -
     }
 
 
+def sync_from_serving(
+    wh: Warehouse, url: str, table: str, start: date, end: date, nan_safe: bool = False, properties: dict | None = None
+) -> dict:
+    """Bring the warehouse feature table up to date from a feature table in a database.
+
+    Only days from the warehouse's high-water day on are read.  Returns the status ('noop' if
+    nothing was pulled), the days read, the rows pulled and the rows then stored in the range.
+    """
+    wh.ensure(["bronze"])
+    first = day_ops.high_water_mark(wh.read("bronze"), start).first()["high_water"]
+    result = {"status": "noop", "rows_pulled": 0, "rows_inserted": 0}
+    if first <= end:
+        # Kept once: the database may change between two reads.
+        rows = jdbc.range_scan(wh.spark, url, table, first, end, wh.schema("bronze"), nan_safe=nan_safe, properties=properties)
+        result = incremental_sync(wh, cut_lineage(rows), start, end)
+    stored = range_scan(wh.read("bronze"), start, end).count()
+    return {**result, "start": first, "end": end, "rows_in_range": stored}
+
+
+def load_batches(wh: Warehouse, name: str, batches: dict[str, DataFrame]) -> dict[str, dict]:
+    """Load batches of differing layout into a table, in order; a stored key keeps its row.
+
+    Columns are matched by name; those that a batch lacks are NULL.  A batch with any NULL key is
+    refused whole and reported with its number of such rows; later batches still load.  Of rows
+    that repeat a key within a batch one is stored.
+    """
+    wh.ensure()
+    reports = {}
+    for label, batch in batches.items():
+        rows = conform(batch, wh.schema(name))
+        lacking = rows_without_key(rows, recipe.KEYS)
+        if lacking:
+            reports[label] = {"status": "refused", "rows_without_key": lacking}
+        else:
+            loaded = insert_ignore(wh.spark, wh.path(name), rows.dropDuplicates(recipe.KEYS), recipe.KEYS, order_col=None)
+            reports[label] = {"status": "loaded", **loaded}
+    return reports
+
+
 def daily_ingest(
     wh: Warehouse,
     feed: DataFrame,

@@ -115,13 +115,16 @@ class Ledger:
         params: dict,
         model: LinearModel,
         predictions: DataFrame,
-        metrics: dict,
+        n_train: int,
         train_view: str,
         valid_view: str,
         created_at: datetime,
         save_model: bool = True,
     ) -> dict:
-        """Write coefficients, predictions, metrics and, last, the registry row of a run."""
+        """Write coefficients, predictions, metrics and, last, the registry row of a run.
+
+        The metrics are taken from the written predictions, so these are computed only once.
+        """
         spark = self.spark
         stamp = timestamp_literal(created_at)
         model_path = None
@@ -134,6 +137,8 @@ class Ledger:
                 "run_date", "house_id", "y_true", "y_pred", stamp.alias("created_at"),
             ),
         )
+        written = self.wh.read("predictions").where(F.col("run_id") == run_id)
+        metrics = {**ops.validation_metrics(written), "n_train": n_train}
         metric_row = spark.createDataFrame(
             [(run_id, model_name, target_col, metrics["n_train"], metrics["n_valid"], metrics["mae"], metrics["rmse"], metrics["r2"])],
             "run_id string, model_name string, target_col string, n_train bigint, n_valid bigint, mae double, rmse double, r2 double",
@@ -145,7 +150,7 @@ class Ledger:
             "train_view string, valid_view string, model_path string",
         ).withColumn("created_at", stamp)
         self._write_run_rows("registry", registry_row.coalesce(1))
-        return {"run_id": run_id, "model_path": model_path}
+        return {"run_id": run_id, "model_path": model_path, "metrics": metrics}
 
     def promote(self, run_id: str, reason: str = "manual promotion", now: datetime | None = None, champion_id: str | None = None) -> dict:
         """Make a registered run with a stored model the champion.

@@ -36,7 +36,7 @@ def batch_predict(features: DataFrame, model: LinearModel, run_id: str, start: d
     return rows.select(*recipe.KEYS, F.lit(run_id).alias("run_id"), prediction_column(model).alias("y_pred"))
 
 
-def champion_scores(features: DataFrame, ledger: Ledger, start: date, end: date, now: datetime) -> DataFrame:
+def champion_scores(features: DataFrame, ledger: Ledger, start: date | None, end: date | None, now: datetime) -> DataFrame:
     """Score a day range with the active champion in the published-scores layout.
 
     Log-target models give y_pred_log1p and predicted_medv = exp(p) - 1; price-target models

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricewise import recipe
 from pricewise.functions.timestamps import utc_now
 from pricewise.operators import ledger as ledger_ops
-from pricewise.operators.frames import rolling_split, training_frame, training_windows
+from pricewise.operators.frames import training_frame, training_windows, window_split
 from pricewise.operators.linear import (
     LinearModel,
     Moments,
@@ -30,7 +30,8 @@ from pricewise.operators.linear import (
 from pricewise.plans.features import feature_rows
 from pricewise.plans.ledger import Ledger
 from pricewise.plans.warehouse import Warehouse
-from pricewise.session import fresh_workspace
+from pricewise.session import cut_lineage, fresh_workspace
+from pricewise.sources.tables import range_scan
 
 SPLIT = "split"
 
@@ -62,27 +63,23 @@ def validation_predictions(valid: DataFrame, model: LinearModel, target: str) ->
     return valid.select(*recipe.KEYS, F.col(target).alias("y_true"), prediction_column(model).alias("y_pred"))
 
 
-def validation_metrics(preds: DataFrame) -> dict:
-    row = ledger_ops.regression_metrics(preds, group_cols=()).first()
-    return {"n_valid": row["n_valid"], "mae": row["mae"], "rmse": row["rmse"], "r2": row["r2"]}
-
-
 def window_fit(
     features: DataFrame,
-    anchor: date,
+    windows: date | dict[str, date],
     target: str,
     method: str = "ridge",
     alpha: float = 1.0,
     feature_cols: Sequence[str] | None = None,
 ) -> tuple[LinearModel, DataFrame, dict]:
-    """Fit on the training window of ``anchor`` and score its validation window.
+    """Fit on a training window and score a validation window.
 
-    An empty training or validation window is an error.
+    ``windows`` is an anchor day or the four inclusive bounds train_start, train_end, valid_start
+    and valid_end.  An empty training or validation window is an error.
     """
     frame, cols = training_frame(features, target=target, feature_cols=feature_cols)
-    labelled = rolling_split(frame, anchor)
+    w = windows if isinstance(windows, dict) else training_windows(windows)
+    labelled = window_split(frame, w)
     stats = split_moments(labelled, cols, target)
-    w = training_windows(anchor)
     if stats["train"] is None:
         raise ValueError(f"training window {w['train_start']}..{w['train_end']} has no complete rows")
     if stats["valid"] is None:
@@ -96,7 +93,7 @@ def window_fit(
 def train_windowed(
     ledger: Ledger,
     features: DataFrame,
-    anchor: date,
+    windows: date | dict[str, date],
     target: str = recipe.LOG_PRICE,
     model_name: str = recipe.WEEKLY_MODEL,
     alpha: float = 1.0,
@@ -109,25 +106,26 @@ def train_windowed(
 ) -> dict:
     """The weekly challenger: train on T-187..T-8, validate on T-7..T-1, record the run.
 
+    ``windows`` is the anchor day T, or a dict of explicit window bounds (see ``window_fit``).
     ``dry_run`` measures without writing ledger rows; the model is still stored unless
     ``save_model`` is off.
     """
     run_id = run_id or str(uuid.uuid4())
     now = now or utc_now()
-    model, preds, info = window_fit(features, anchor, target, "ridge", alpha, feature_cols)
-    metrics = {**validation_metrics(preds), "n_train": info["n_train"]}
+    model, preds, info = window_fit(features, windows, target, "ridge", alpha, feature_cols)
     params = {"alpha": alpha, **{f"{k}_dt": v.isoformat() for k, v in info.items() if isinstance(v, date)}}
-    result = {"run_id": run_id, "model": model, "metrics": metrics, "params": params, "created_at": now}
+    result = {"run_id": run_id, "model": model, "params": params, "created_at": now}
     if dry_run:
+        result["metrics"] = {**ledger_ops.validation_metrics(preds), "n_train": info["n_train"]}
         if save_model:
             result["model_path"] = ledger.save_model(run_id, model)
         return result
-    ledger.record_run(
+    recorded = ledger.record_run(
         run_id=run_id, model_name=model_name, target_col=target, params=params, model=model,
-        predictions=preds, metrics=metrics, train_view=source_view, valid_view=source_view,
+        predictions=preds, n_train=info["n_train"], train_view=source_view, valid_view=source_view,
         created_at=now, save_model=save_model,
     )
-    return result
+    return {**result, "metrics": recorded["metrics"]}
 
 
 def train_on_splits(
@@ -155,12 +153,11 @@ def train_on_splits(
         raise ValueError("training and validation relations must both have complete rows")
     model = fit(method, stats["train"], cols, alpha)
     preds = validation_predictions(va, model, target)
-    metrics = {**validation_metrics(preds), "n_train": stats["train"].n}
-    ledger.record_run(
+    recorded = ledger.record_run(
         run_id=run_id, model_name=model_name, target_col=target, params={"alpha": alpha, "method": method},
-        model=model, predictions=preds, metrics=metrics, train_view=train_view, valid_view=valid_view, created_at=now,
+        model=model, predictions=preds, n_train=stats["train"].n, train_view=train_view, valid_view=valid_view, created_at=now,
     )
-    return {"run_id": run_id, "model": model, "metrics": metrics}
+    return {"run_id": run_id, "model": model, "metrics": recorded["metrics"]}
 
 
 def mondays(start: date, end: date) -> list[date]:
@@ -181,8 +178,8 @@ def weekly_backtest(
     Pass 1 sums the fit statistics per day; each anchor's training statistics are the sum
     over its 180 days (a join of the per-day sums with the anchor list, both small).  The
     driver solves one feature-sized system per anchor.  Pass 2 scores every anchor's
-    validation days in one projection: rows join their anchor (range join against the
-    broadcast anchor list) and that anchor's coefficients.
+    validation days in one projection: rows join the broadcast list of validation days, which
+    carries the coefficients of each day's anchors.
     """
     frame, cols = training_frame(features, target=target)
     p = len(cols)
@@ -215,7 +212,7 @@ def weekly_backtest(
         [(a, training_windows(a)["valid_start"], training_windows(a)["valid_end"]) for a in models],
         "anchor date, vlo date, vhi date",
     ).join(coefs, "anchor")
-    valid = span.join(F.broadcast(vw), (span["run_date"] >= vw["vlo"]) & (span["run_date"] <= vw["vhi"]))
+    valid = span.join(F.broadcast(vw.withColumn("run_date", F.explode(F.sequence("vlo", "vhi")))), "run_date")
     pred = F.col("c_int")
     for i, c in enumerate(cols):
         pred = pred + F.col(coef_cols[i]) * F.col(c).cast("double")
@@ -265,6 +262,51 @@ def retrain_and_promote(
     }
 
 
+def select_challenger(
+    ledger: Ledger,
+    features: DataFrame,
+    windows: Sequence[dict[str, date]],
+    alpha: float = 1.0,
+    min_improvement: float = recipe.MIN_RELATIVE_IMPROVEMENT,
+    now: datetime | None = None,
+) -> list[dict]:
+    """Train one challenger per window and promote the best if it clearly beats the champion.
+
+    Every challenger is recorded, losers too.  The best has the lowest price-scale error; of equal
+    ones, the earliest training start.  Returns one report per challenger, in the order given.
+    """
+    now = now or utc_now()
+    champion = ledger.active_champion()["run_id"]
+    runs = {train_windowed(ledger, features, w, alpha=alpha, now=now)["run_id"]: w for w in windows}
+    preds = ledger_ops.distinct_predictions(ledger.predictions().where(F.col("run_id").isin(champion, *runs)))
+    scores = {r["run_id"]: r for r in ledger_ops.price_scale_metrics(preds).collect()}
+    if champion not in scores:
+        raise LookupError(f"the active champion {champion} has no validation predictions")
+    n_train = {r["run_id"]: r["n_train"] for r in ledger.metrics().where(F.col("run_id").isin(*runs)).collect()}
+    best = min(runs, key=lambda r: (scores[r]["rmse_medv"], runs[r]["train_start"]))
+    cutoff = scores[champion]["rmse_medv"] * (1.0 - min_improvement)
+    promoted = scores[best]["rmse_medv"] < cutoff
+    if promoted:
+        ledger.promote(best, reason="best of several training windows", now=now)
+    return [
+        {
+            "run_id": run,
+            "train_start_dt": w["train_start"],
+            "train_end_dt": w["train_end"],
+            "n_train": n_train[run],
+            "n_valid": scores[run]["n"],
+            "mae_medv": scores[run]["mae_medv"],
+            "rmse_medv": scores[run]["rmse_medv"],
+            "is_best": run == best,
+            "champion_run_id": champion,
+            "champion_rmse_medv": scores[champion]["rmse_medv"],
+            "cutoff": cutoff,
+            "promoted": run == best and promoted,
+        }
+        for run, w in runs.items()
+    ]
+
+
 # Reports over a folder of source tables -------------------------------------------------
 
 
@@ -345,3 +387,23 @@ def retrain_and_promote_report(spark: SparkSession, tables: str, anchor: date =
         [tuple(result[k] for k in ("challenger_run_id", "champion_run_id", "challenger_rmse_medv", "champion_rmse_medv", "cutoff", "status"))],
         "challenger_run_id string, champion_run_id string, challenger_rmse_medv double, champion_rmse_medv double, cutoff double, status string",
     )
+
+
+def challenger_selection_report(
+    spark: SparkSession,
+    tables: str,
+    train_starts: Sequence[date] = (date(2025, 3, 23), date(2025, 9, 24), date(2025, 12, 23)),
+    valid_start: date = date(2026, 3, 23),
+) -> DataFrame:
+    """Three challengers with a year, half a year and a quarter of training days, against the champion."""
+    ledger = _fresh_ledger(spark, "challengers", base=tables)
+    ends = {"train_end": valid_start - timedelta(days=1), "valid_start": valid_start, "valid_end": valid_start + timedelta(days=6)}
+    windows = [{"train_start": start, **ends} for start in train_starts]
+    # Feature rows are derived once; each challenger then reads only its days.
+    features = cut_lineage(range_scan(feature_rows(spark, tables), min(train_starts), ends["valid_end"]))
+    schema = (
+        "train_start_dt date, train_end_dt date, n_train bigint, n_valid bigint, mae_medv double, rmse_medv double, "
+        "is_best boolean, champion_run_id string, champion_rmse_medv double, cutoff double, promoted boolean"
+    )
+    found = select_challenger(ledger, features, windows)
+    return spark.createDataFrame([{k: v for k, v in row.items() if k != "run_id"} for row in found], schema)

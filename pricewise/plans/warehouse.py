@@ -6,6 +6,7 @@ A warehouse is a folder with one sub-folder per layer, one Parquet table per rel
     public/housing_features         derived features, last write wins
     bronze/housing_features         warehouse copy of the features, first write wins
     gold/housing_predictions_daily  published scores, last write wins
+    gold/housing_prediction_history every day by the champion then in force, first write wins
     ml/model_registry, ml/metrics, ml/predictions, ml/model_coefficients   run ledger (append)
     ml/champion_promotions          promotion log (append)
 
@@ -54,6 +55,15 @@ SCORE_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_SCHEMA = T.StructType(
+    KEY_FIELDS
+    + [
+        T.StructField("champion_id", T.StringType()),
+        T.StructField("champion_run_id", T.StringType()),
+        T.StructField("predicted_medv", D),
+    ]
+)
+
 REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -148,6 +158,7 @@ TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "features": ("public/housing_features", FEATURE_SCHEMA, "run_date"),
     "bronze": ("bronze/housing_features", FEATURE_SCHEMA, "run_date"),
     "gold": ("gold/housing_predictions_daily", SCORE_SCHEMA, "run_date"),
+    "history": ("gold/housing_prediction_history", HISTORY_SCHEMA, "run_date"),
     "registry": ("ml/model_registry", REGISTRY_SCHEMA, "run_id"),
     "metrics": ("ml/metrics", METRICS_SCHEMA, "run_id"),
     "predictions": ("ml/predictions", PREDICTION_SCHEMA, "run_id"),
@@ -201,6 +212,12 @@ class Warehouse:
                 created.append(name)
         return {"created": created}
 
+
+def rows_without_key(df: DataFrame, keys: list[str]) -> int:
+    """Number of rows with a NULL in any key column."""
+    return df.where(F.greatest(*[F.col(k).isNull() for k in keys])).count()
+
+
 def conform(df: DataFrame, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
     """Rows shaped to a table schema: columns in table order and type, missing columns added
     as NULL, ``created_at`` defaulted to the current time.  Rows with a NULL key are refused
@@ -216,7 +233,7 @@ def conform(df: DataFrame, schema: T.StructType, keys: list[str] | None = None)
         cols.append(col.alias(f.name))
     out = df.select(*cols)
     if keys:
-        bad = out.agg(F.count(F.when(F.greatest(*[F.col(k).isNull() for k in keys]), 1)).alias("n")).first()["n"]
+        bad = rows_without_key(out, keys)
         if bad:
             raise ValueError(f"{bad} rows have a NULL key {keys}")
     return out

@@ -166,7 +166,7 @@ def test_weekly_backtest_matches_single_window(spark, tables):
     feats = fp.feature_rows(spark, tables)
     bt = {r.anchor: r for r in training.weekly_backtest(spark, feats, [date(2026, 3, 2), date(2026, 2, 23)]).collect()}
     model, preds, info = training.window_fit(feats, date(2026, 3, 2), recipe.LOG_PRICE)
-    m = training.validation_metrics(preds)
+    m = ops.validation_metrics(preds)
     row = bt[date(2026, 3, 2)]
     assert row.n_train == info["n_train"] and row.n_valid == m["n_valid"]
     assert abs(row.rmse - m["rmse"]) < 1e-9 and abs(row.mae - m["mae"]) < 1e-9
@@ -262,3 +262,24 @@ def test_rescore_stale_days_after_promotion(spark, small_tables):
     assert after.where("rescore_needed").count() == 0
     assert sorted(wh.read("gold").where(~F.col("run_date").isin(list(stale_before))).collect()) == sorted(before)
     assert wh.read("gold").count() == published.count()
+
+
+def test_best_of_several_windows(spark, tables):
+    starts = [date(2025, 3, 23), date(2025, 9, 24), date(2025, 12, 23)]
+    found = {r.train_start_dt: r for r in training.challenger_selection_report(spark, tables, starts, date(2026, 3, 23)).collect()}
+    assert set(found) == set(starts)
+    con = duck(tables)
+    rows = con.sql(f"SELECT * FROM ({fp.TRAINING_FRAME_SQL}) WHERE run_date BETWEEN DATE '2025-03-23' AND DATE '2026-03-29'").df()
+    day = rows["run_date"].dt.date
+    valid = rows[day >= date(2026, 3, 23)]
+    price = np.expm1(valid["log1p_medv"])
+    for start, row in found.items():
+        train = rows[(day >= start) & (day <= date(2026, 3, 22))]
+        intercept, *beta = _closed_form(train, recipe.LOG_PRICE, 0, lambda n, y: 1.0)
+        error = np.expm1(intercept + valid[recipe.FEATURES].to_numpy(float) @ beta) - price
+        assert (row.n_train, row.n_valid) == (len(train), len(valid))
+        assert np.isclose(row.rmse_medv, np.sqrt((error**2).mean()), rtol=1e-6)
+        assert np.isclose(row.mae_medv, error.abs().mean(), rtol=1e-6)
+    best = min(found.values(), key=lambda r: (r.rmse_medv, r.train_start_dt))
+    assert [r.train_start_dt for r in found.values() if r.is_best] == [best.train_start_dt]
+    assert all(r.promoted == (r.is_best and r.rmse_medv < r.cutoff) for r in found.values())
