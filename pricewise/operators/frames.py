@@ -87,8 +87,3 @@ def feature_moments(train: DataFrame, feature_cols: Sequence[str], ddof: int = 0
         s = row[f"s_{i}"]
         out[c] = (row[f"m_{i}"], 1.0 if s is None or s == 0 else s)
     return out
-
-
-def standardize(df: DataFrame, moments: dict[str, tuple[float, float]]) -> DataFrame:
-    """Replace each feature by (value - mean) / deviation using fixed training moments."""
-    return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in moments.items()})

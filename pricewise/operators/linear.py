@@ -52,12 +52,6 @@ def moment_sums(df: DataFrame, features: Sequence[str], target: str, group_cols:
     return df.groupBy(*group_cols).agg(*cols) if group_cols else df.agg(*cols)
 
 
-def summed_moments(df: DataFrame, p: int, group_cols: Sequence[str]) -> DataFrame:
-    """Add up moment rows (e.g. per-day sums) within groups."""
-    names = [c for c in df.columns if c == "n" or c in ("sy", "syy") or c.startswith(("sx_", "sxy_", "sxx_"))]
-    return df.groupBy(*group_cols).agg(*[F.sum(c).alias(c) for c in names])
-
-
 @dataclass
 class Moments:
     """Centred statistics of one group."""
@@ -185,8 +179,3 @@ def prediction_sql(model: LinearModel) -> str:
     terms = [_double_literal(model.intercept)] + [f"{_double_literal(c)} * CAST(`{f}` AS DOUBLE)" for f, c in used]
     guard = " AND ".join(f"`{f}` IS NOT NULL AND NOT isnan(`{f}`)" for f, _ in used) or "TRUE"
     return f"CASE WHEN {guard} THEN {' + '.join(terms)} END"
-
-
-def fit_frame(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Complete rows only: every feature and the target non-NULL and not NaN."""
-    return df.where(is_complete([*features, target]))

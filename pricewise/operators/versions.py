@@ -40,8 +40,9 @@ def key_conflicts(df: DataFrame, keys: Sequence[str], compare: Sequence[str], or
 
     Rows equal in key and ``order_col`` are copies, so the versions of a key are its distinct
     ``order_col`` values.  A column differs when its versions hold two different values or a
-    mix of NULL and values; NaN equals NaN.  Everything is one hash aggregate on the key (the
-    distinct count shares the key's shuffle), with no per-column distinct expansion.
+    mix of NULL and values; NaN equals NaN.  The distinct count makes Spark shuffle twice, first
+    by key and ``order_col``, then by key.  Each shuffle carries rows already combined per task, so
+    a key with very many copies stays small, which one shuffle of all rows by key would not give.
     """
     def differs(c: str) -> Column:
         col = F.col(c)

@@ -166,9 +166,3 @@ st AS (SELECT {stats} FROM lab WHERE split = 'train')
 
 
 STANDARDIZE_SQL = _standardize_sql()
-
-
-def scoring_rows(features: DataFrame, start: date, end: date) -> DataFrame:
-    """Feature rows of an inclusive day range, complete or not (what a scoring job reads)."""
-    return range_scan(features, start, end, feature_table_columns())
-

@@ -42,9 +42,12 @@ def load_feed(wh: Warehouse, feed: DataFrame, start: date | None = None, end: da
 
 
 def sample_days(spark: SparkSession, snapshot: DataFrame, days: DataFrame, n: int, seed: int) -> DataFrame:
-    """Snapshot rows drawn for each day: ``min(n, N)`` distinct houses per day."""
-    numbered = assign_dense_ids(snapshot, ["house_id"])
-    drawn = daily_sample(spark, numbered, days, n, seed)
+    """Snapshot rows drawn for each day: ``min(n, N)`` distinct houses per day.
+
+    Only the ids are numbered and drawn from; the drawn ones then fetch their values.
+    """
+    numbered = assign_dense_ids(snapshot.select("house_id"), ["house_id"])
+    drawn = daily_sample(spark, numbered, days, n, seed).join(snapshot, "house_id")
     return drawn.select("run_date", "house_id", *recipe.SNAPSHOT_COLUMNS)
 
 

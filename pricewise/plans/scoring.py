@@ -213,8 +213,14 @@ def ridge_view_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prediction_preview_report(spark: SparkSession, tables: str) -> DataFrame:
-    """First ten rows of the least-squares scoring view, newest day first."""
-    return ols_view_report(spark, tables).orderBy(F.desc("run_date"), "house_id").limit(10)
+    """First ten rows of the least-squares scoring view, newest day first.
+
+    The view's formula is applied to the feature rows directly; no table is written for ten rows.
+    """
+    ledger = Ledger(Warehouse(spark, fresh_workspace(spark, "preview")), base=tables)
+    run = ledger_ops.latest_runs(ledger.registry(), [recipe.OLS_MODEL]).first()
+    price = prediction_column(ledger.model(run["run_id"])).alias("predicted_medv_lm_sql")
+    return feature_rows(spark, tables).select(*recipe.KEYS, price).orderBy(F.desc("run_date"), "house_id").limit(10)
 
 
 def _export_report(spark: SparkSession, tables: str, fmt: str) -> DataFrame:

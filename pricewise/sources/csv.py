@@ -26,18 +26,3 @@ def write_labelled_csv(df: DataFrame, path: str) -> None:
 def read_labelled_csv(spark: SparkSession, path: str, measures: Sequence[str], label: str, id_col: str | None = "sample_id") -> DataFrame:
     """Read a labelled CSV; the label column is separated from the measures by name."""
     return spark.read.schema(labelled_schema(measures, label, id_col)).option("header", True).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV folder with a header; types come from ``schema`` or, when none is given,
-    from an inference pass (fine for small hand-off files, avoid it for large ones)."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def split_label(df: DataFrame, label: str) -> tuple[list[str], str]:
-    """The feature columns (every column but the label) and the label of a labelled table."""
-    if label not in df.columns:
-        raise ValueError(f"label column {label!r} not found; available: {df.columns}")
-    return [c for c in df.columns if c != label], label
