@@ -283,3 +283,9 @@ def test_best_of_several_windows(spark, tables):
     best = min(found.values(), key=lambda r: (r.rmse_medv, r.train_start_dt))
     assert [r.train_start_dt for r in found.values() if r.is_best] == [best.train_start_dt]
     assert all(r.promoted == (r.is_best and r.rmse_medv < r.cutoff) for r in found.values())
+
+
+def test_predictions_are_deduplicated_without_sorting(spark, small_tables):
+    preds = ops.distinct_predictions(spark.read.parquet(f"{small_tables}/run_predictions.parquet"))
+    plan = preds._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
