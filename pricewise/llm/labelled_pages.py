@@ -16,14 +16,14 @@ HOLDERS = [
     "<article>", "<article>", "<article>", '<article class="post">', "<main>", '<main id="content"><article>', '<div class="content">',
     '<div id="content"><div class="post-body">', '<div class="entry-content">', '<section class="article-text">',
     '<div id="main"><div class="story">', '<div class="article-body">', '<table><tr><td class="text">', "<div>",
-]
+]
 # Parts of the main text: S is a sentence, P a paragraph, W a word.
 MAIN = [
     "<p>P</p>", "<p>P</p>", "<p>P</p>", "<p>P</p>", "<p>S</p>", "<p>S", "<p>W.</p>", "<p>W</p>", "<p><b>S<br><p>P</p>",
     "<h2>S</h2><p>P</p>", "<h3>W W</h3><p>P</p>", "<ul><li>S</li><li>S</li></ul>", "<ol><li>W W<li>W W W</ol>",
     "<blockquote><p>P</p></blockquote>", "<pre>W = W\nW</pre>", "<div>P</div>", "<p>S <a href='/W'>W W</a> S</p>",
     "<figure><img src=W.png><figcaption>S</figcaption></figure>", "<table><tr><th>W<th>W<tr><td>W<td>W</table>",
-]
+]
 TITLES = ["<h1>W W W W</h1>", "<h1>S</h1>", "<h1>S</h1>", "<header><h1>W W W</h1></header>", '<h1 class="title">S</h1>', ""]
 # Parts that are no main text, by where they stand.
 ABOVE = [
@@ -34,13 +34,13 @@ ABOVE = [
     '<div class="ad">S</div>', '<div class="ad">S</div>', '<div class="advert">P</div>', '<div class="banner">S</div>',
     '<div class="cookie-notice"><p>S S</p><button>W</button></div>', '<div id="cookie-consent">P</div>', '<div class="notice">S</div>',
     '<div role="alert" class="alert">S</div>', '<div class="popup modal">S</div>', '<form action="/search"><label>W</label><input name=q></form>',
-]
+]
 WITHIN = [
     '<div class="ad">S</div>', '<div class="advertisement">S</div>', '<div class="sponsored">P</div>', "<aside><p>P</p></aside>",
     '<div class="share social"><a href="#">W</a> <a href="#">W</a></div>', '<form class="newsletter"><p>S</p><input type=email></form>',
     '<div class="related"><h3>W W</h3><ul><li><a href="/W">S</a><li><a href="/W">S</a></ul></div>', "<nav><a href='#W'>W W</a></nav>",
     '<div class="promo">S</div>', '<section class="comments"><p>P</p><p>S</p></section>',
-]
+]
 BELOW = [
     '<section id="comments"><h2>W W</h2><div class="comment"><p>P</p></div><div class="comment"><p>S</p></div></section>',
     '<div class="comments"><ul><li>P<li>P</ul></div>', '<ol class="comment-list"><li class="comment"><p>P</p></li></ol>',
@@ -49,11 +49,11 @@ BELOW = [
     '<div id="sidebar"><ul><li><a href="/W">S</a><li><a href="/W">W W</a></ul></div>', '<div class="widget"><p>S</p></div>',
     '<form action="/subscribe"><p>S</p><label>W W</label><button>W</button></form>', '<div class="newsletter signup"><p>P</p></div>',
     '<div class="related-posts"><a href="/W">S</a> <a href="/W">S</a></div>', '<div class="ad">S</div>', '<div class="ads">P</div>',
-]
+]
 LAST = [
     "<footer>&copy; W.example &middot; S</footer>", "<footer>&copy; W.example &middot; S\nS</footer>", "<footer><p>P</p></footer>",
     '<div id="footer"><a href="/W">W</a> <a href="/W">W</a> &copy; 2020 W</div>', '<div class="footer"><p>S</p></div>', "",
-]
+]
 _HOLE = re.compile(r"\b[WSP]\b")
 
 

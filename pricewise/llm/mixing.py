@@ -92,19 +92,13 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["source", "size", "documents", "source_size", "target"]].assign(passes=passes, extra=extra)
 
 
-def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` with ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken``.
-
-    ``copies`` is how often the mix takes the document (0 to 2) and ``taken`` its words, repeats
-    counted.  A null source is a source of its own, after all others; null texts have size 0.
-    Rows that repeat a doc_id are taken together.  Columns of these five names are replaced; all
-    others stay.  Reruns agree; another ``seed`` draws other documents.
-    """
+def _planned(docs: DataFrame, seed: int) -> DataFrame:
+    """Every row of ``docs`` as the struct ``doc``, with ``RESULT_COLUMNS`` beside it, so that no
+    column of ``docs`` can clash with them."""
     prepare_session(docs.sparkSession)
-    docs = docs.drop(*RESULT_COLUMNS)
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    drawn = sized.select("source", "size", order.alias("order")).checkpoint()
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1).alias("order")
+    sized = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"), order)
+    drawn = sized.select("source", "size", "order").checkpoint()
     lengths = drawn.groupBy("source", "size").agg(F.count("*").alias("documents"))
     plan = (
         lengths.join(source_targets(lengths).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -126,15 +120,25 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
         "passes",
         F.when(F.expr("extra = documents"), F.lit((1 << 63) - 1)).otherwise(F.coalesce("last", F.lit(-1))).alias("last"),
     ).checkpoint()
-    copies = F.col("passes") + (order <= F.col("last")).cast("int")
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size")))
-        .withColumn("copies", copies)
+        .withColumn("copies", F.col("passes") + (F.col("order") <= F.col("last")).cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select(*docs.columns, *RESULT_COLUMNS)
+        .select("doc", *RESULT_COLUMNS)
     )
 
 
+def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` with ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken``.
+
+    ``copies`` is how often the mix takes the document (0 to 2) and ``taken`` its words, repeats
+    counted.  A null source is a source of its own, after all others; null texts have size 0.
+    Rows that repeat a doc_id are taken together.  Columns of these five names are replaced; all
+    others stay.  Reruns agree; another ``seed`` draws other documents.
+    """
+    return _planned(docs.drop(*RESULT_COLUMNS), seed).select("doc.*", *RESULT_COLUMNS)
+
+
 def _last_drawn(drawn: DataFrame, partial: DataFrame) -> DataFrame:
     """Hash of the last document drawn from each length that is drawn in part.
 
@@ -160,6 +164,7 @@ def _last_drawn(drawn: DataFrame, partial: DataFrame) -> DataFrame:
 
 
 def repeat_by_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``."""
-    mixed = mix_sources(docs, seed).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """The mixed corpus: every document as often as the mix takes it, with all columns of ``docs``
+    as they are."""
+    taken = _planned(docs, seed).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

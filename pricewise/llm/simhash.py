@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm.batches import flat_utf8, prepare_session
@@ -141,39 +141,51 @@ def _sparse(segments: int, radius: int) -> set[tuple[int, ...]]:
     return ball
 
 
+def _first_of_groups(prints: DataFrame, radius: int, segments: int) -> DataFrame:
+    """(fingerprint, first, group_first) of every distinct fingerprint of ``prints`` (fingerprint,
+    entry): its own smallest entry and the smallest one of its whole group."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("entry").alias("first")).checkpoint()
+    roots = connected_components(fingerprint_links(distinct, radius, segments)).checkpoint()
+    linked = roots.join(distinct, roots.node == distinct.fingerprint)
+    smallest = linked.groupBy("root").agg(F.min("first").alias("group_first"))
+    grouped = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "group_first")
+    return distinct.join(grouped, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("group_first", "first").alias("group_first")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, segments: int = 4
 ) -> DataFrame:
     """Fingerprint and group of every document: (doc_id, fingerprint, component_id).
 
     ``component_id`` is the smallest doc_id reachable over links of at most ``radius`` differing
-    bits.  Null and empty texts have fingerprint zero and are linked like any other.  Repeated
-    rows give repeated rows; an empty table gives an empty result; other columns are ignored.
+    bits, null if the group has none.  Null and empty texts have fingerprint zero and are linked
+    like any other.  Repeated rows give repeated rows; an empty table gives an empty result; other
+    columns are ignored.
     """
     prepare_session(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(fingerprint_links(distinct, radius, segments)).checkpoint()
-    linked = roots.join(distinct, roots.node == distinct.fingerprint)
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    grouped = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    labels = distinct.join(grouped, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
     # Both sides of the last join are plain shuffles, so that adaptive execution can split the
     # fingerprint of a large group of copies.
-    labels = labels.checkpoint()
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = _first_of_groups(prints.withColumnRenamed("doc_id", "entry"), radius, segments).checkpoint()
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", F.col("group_first").alias("component_id"))
 
 
-def keep_first_of_each_group(docs: DataFrame, **settings: int) -> DataFrame:
-    """The documents with one of each near-duplicate group left, the one with the smallest id.
+def keep_first_of_each_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, segments: int = 4
+) -> DataFrame:
+    """The documents with exactly one row of each near-duplicate group left.
 
-    All columns of ``docs`` are kept as they are.  Of rows that repeat a doc_id one stays.
+    It is the row with the smallest doc_id; a null one comes last.  Different texts under one
+    doc_id are documents of their own.  All columns of ``docs`` are kept as they are.
     """
-    kept = near_duplicate_groups(docs, **settings).where("doc_id = component_id").select("doc_id").distinct()
-    columns = docs.columns
-    numbered = docs.join(kept, "doc_id", "left_semi").withColumn(
-        "_copy", F.expr("row_number() over (partition by doc_id order by doc_id)")
-    )
-    return numbered.where("_copy = 1").select(*columns)
+    prepare_session(docs.sparkSession)
+    doc_id, text_hash = F.coalesce("doc_id", F.lit((1 << 63) - 1)), F.xxhash64("text")
+    entry = F.struct(doc_id.alias("id"), text_hash.alias("text_hash")).alias("entry")
+    prints = docs.select(entry, fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    kept = _first_of_groups(prints, radius, segments).where("first = group_first").select("first.*")
+    rows = docs.select(F.struct("*").alias("doc"), doc_id.alias("id"), text_hash.alias("text_hash"))
+    one_each = Window.partitionBy("id", "text_hash").orderBy("id")
+    rows = rows.join(kept, ["id", "text_hash"], "left_semi").withColumn("copy", F.row_number().over(one_each))
+    return rows.where("copy = 1").select("doc.*")

@@ -23,4 +23,4 @@ def rng() -> random.Random:
 ODD_ROWS = [
     (901, None, None, None), (902, "", "en", "a"), (903, " \n\t ", None, "a"), (904, "…!?", "fr", None),
     (905, "word " * 30_000, "en", "a"), (905, "word " * 30_000, "en", "a"), (906, "x" * 200_000, None, "b"), (907, "one two", "en", "b"),
-]
+]

@@ -69,3 +69,12 @@ def test_components_of_chains_and_hubs(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicate_groups(docs).count() == simhash.keep_first_of_each_group(docs).count() == 0
+
+
+def test_null_and_repeated_ids_lose_no_text(spark):
+    texts = ["one two three four five six", "a quite different text of other words", "yet another body, unlike them"]
+    rows = [(None, texts[0], "en", "a"), (None, texts[1], "en", "a"), (1, texts[2], "en", "a"), (1, texts[1] + " here now", "en", "a")]
+    docs = spark.createDataFrame(rows + rows[:3], SCHEMA).withColumns({n: F.lit("x") for n in ("id", "entry", "copy", "doc", "first")})
+    kept = simhash.keep_first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in rows)

@@ -115,3 +115,11 @@ def test_quality_of_unseen_texts(spark, rng):
     assert all(0 <= r.score <= 1 for r in found)
     alone = quality.fit_quality_model(docs.limit(0))
     assert docs.limit(3).select(quality.quality_score(F.col("text"), alone).alias("s")).where("s = 0.5").count() == 3
+
+
+def test_mix_leaves_columns_of_any_name_alone(spark):
+    rows = [(k, "some words here " * (k % 5), "en", "ab"[k % 2]) for k in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns({n: F.lit("theirs") for n in ("of", "last", "size", "copies", "order", "doc")})
+    mixed = mixing.repeat_by_mix(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.select("of", "last", "size", "copies", "order", "doc").distinct().collect() == [("theirs",) * 6]
