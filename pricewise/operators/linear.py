@@ -32,6 +32,10 @@ from pricewise.functions.features import is_complete
 
 # Relative residual variance below which a column counts as aliased (exactly collinear).
 ALIAS_TOLERANCE = 1e-7
+# The same for residuals taken row by row, which are far more exact than differences of sums.
+EXACT_TOLERANCE = 1e-14
+# Variance, relative to the squared mean, below which sums cannot tell a column from a constant.
+LEAST_VARIATION = 1e-12
 
 
 def moment_columns(features: Sequence[str], target: str) -> list[Column]:
@@ -138,7 +142,7 @@ def least_squares(m: Moments, features: Sequence[str], tolerance: float = ALIAS_
     kept: list[int] = []
     for j in range(p):
         cjj = m.cxx[j, j]
-        if not cjj > 0:
+        if not cjj > LEAST_VARIATION * m.n * m.mean_x[j] ** 2:
             continue
         if kept:
             ckk = m.cxx[np.ix_(kept, kept)]
@@ -159,6 +163,44 @@ def least_squares(m: Moments, features: Sequence[str], tolerance: float = ALIAS_
     return LinearModel(list(features), intercept, coefs)
 
 
+def least_squares_of_rows(rows: DataFrame, m: Moments, features: Sequence[str], target: str) -> LinearModel:
+    """OLS that drops exactly collinear columns only, not nearly collinear ones.
+
+    ``m`` holds the statistics of ``rows``.  Columns that look collinear in them are replaced by
+    their residuals on the earlier clear columns, computed row by row in another pass: a residual
+    that is more than rounding noise is a feature of its own.
+    """
+    clear = {j for j, c in enumerate(least_squares(m, features).coefficients) if c is not None}
+    while len(clear) < len(features):
+        slopes, columns = {}, []
+        for j, name in enumerate(features):
+            column = F.col(name).cast("double")
+            if j not in clear:
+                on = [k for k in sorted(clear) if k < j]
+                fitted = np.linalg.solve(m.cxx[np.ix_(on, on)], m.cxx[on, j]) if on else []
+                slopes[j] = dict(zip(on, map(float, fitted)))
+                column = column - F.lit(float(m.mean_x[j]))
+                for k, slope in slopes[j].items():
+                    column = column - F.lit(slope) * (F.col(features[k]).cast("double") - F.lit(float(m.mean_x[k])))
+            columns.append(column.alias(f"x_{j}"))
+        names = [f"x_{j}" for j in range(len(features))]
+        exact = Moments.from_row(moment_sums(rows.select(*columns, F.col(target).alias("y")), names, "y").first(), len(features))
+        for j in slopes:
+            if exact.cxx[j, j] <= EXACT_TOLERANCE * max(m.cxx[j, j], LEAST_VARIATION * m.n * m.mean_x[j] ** 2):
+                exact.cxx[j, :] = exact.cxx[:, j] = 0.0
+        model = least_squares(exact, features)
+        dropped = {j for j in clear if model.coefficients[j] is None}
+        if not dropped:
+            for j, on in slopes.items():
+                if (weight := model.coefficients[j]) is not None:
+                    model.intercept -= weight * float(m.mean_x[j] - sum(b * m.mean_x[k] for k, b in on.items()))
+                    for k, b in on.items():
+                        model.coefficients[k] -= weight * b
+            return model
+        clear -= dropped  # collinear with a residual: judge them by their own residuals too
+    return least_squares(m, features)
+
+
 def prediction_column(model: LinearModel) -> Column:
     """intercept + sum(coef * feature) over non-None coefficients; NULL if a used feature is
     NULL or NaN.  Literal coefficients keep full double precision."""

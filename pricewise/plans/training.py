@@ -22,7 +22,7 @@ from pricewise.operators.linear import (
     LinearModel,
     Moments,
     glmnet_penalty,
-    least_squares,
+    least_squares_of_rows,
     moment_sums,
     prediction_column,
     ridge,
@@ -43,8 +43,8 @@ def split_moments(labelled: DataFrame, features: Sequence[str], target: str) ->
     return {s: (Moments.from_row(rows[s], p) if s in rows else None) for s in ("train", "valid")}
 
 
-def fit(method: str, m: Moments, features: Sequence[str], alpha: float = 1.0) -> LinearModel:
-    """Fit one of the supported linear models from training statistics.
+def fit(method: str, rows: DataFrame, m: Moments, features: Sequence[str], target: str, alpha: float = 1.0) -> LinearModel:
+    """Fit one of the supported linear models from training rows and their statistics ``m``.
 
     ``ridge``: SSE + alpha*|w|^2 on population-standardised features;
     ``glmnet``: per-row penalty ``alpha`` on sample-standardised features;
@@ -55,7 +55,7 @@ def fit(method: str, m: Moments, features: Sequence[str], alpha: float = 1.0) ->
     if method == "glmnet":
         return ridge(m, features, glmnet_penalty(m, alpha), ddof=1)
     if method == "ols":
-        return least_squares(m, features)
+        return least_squares_of_rows(rows, m, features, target)
     raise ValueError(f"unknown model type: {method}")
 
 
@@ -84,7 +84,7 @@ def window_fit(
         raise ValueError(f"training window {w['train_start']}..{w['train_end']} has no complete rows")
     if stats["valid"] is None:
         raise ValueError(f"validation window {w['valid_start']}..{w['valid_end']} has no complete rows")
-    model = fit(method, stats["train"], cols, alpha)
+    model = fit(method, labelled.where(F.col(SPLIT) == "train"), stats["train"], cols, target, alpha)
     preds = validation_predictions(labelled.where(F.col(SPLIT) == "valid"), model, target)
     info = {"n_train": stats["train"].n, "n_valid": stats["valid"].n, **w}
     return model, preds, info
@@ -151,7 +151,7 @@ def train_on_splits(
     stats = split_moments(labelled, cols, target)
     if stats["train"] is None or stats["valid"] is None:
         raise ValueError("training and validation relations must both have complete rows")
-    model = fit(method, stats["train"], cols, alpha)
+    model = fit(method, labelled.where(F.col(SPLIT) == "train"), stats["train"], cols, target, alpha)
     preds = validation_predictions(va, model, target)
     recorded = ledger.record_run(
         run_id=run_id, model_name=model_name, target_col=target, params={"alpha": alpha, "method": method},
@@ -319,7 +319,7 @@ def _window_model(spark: SparkSession, tables: str, anchor: date, target: str, m
     w = training_windows(anchor)
     train = frame.where((F.col("run_date") >= F.lit(w["train_start"])) & (F.col("run_date") <= F.lit(w["train_end"])))
     row = moment_sums(train, cols, target).first()
-    return fit(method, Moments.from_row(row, len(cols)), cols, alpha)
+    return fit(method, train, Moments.from_row(row, len(cols)), cols, target, alpha)
 
 
 def ridge_fit_report(spark: SparkSession, tables: str, anchor: date = date(2026, 3, 2), alpha: float = 1.0) -> DataFrame:

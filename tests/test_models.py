@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewise import recipe
 from pricewise.operators import ledger as ops
-from pricewise.operators.linear import LinearModel, Moments, least_squares, moment_sums, prediction_column, ridge
+from pricewise.operators.linear import LinearModel, Moments, least_squares, least_squares_of_rows, moment_sums, prediction_column, ridge
 from pricewise.plans import features as fp
 from pricewise.plans import runs, scoring, training
 from pricewise.plans.ledger import Ledger
@@ -114,6 +114,20 @@ def test_ols_known_small_case(spark):
     assert np.allclose(preds, [3, 3, 3, 5, 7])
 
 
+def test_ols_keeps_nearly_collinear_columns(spark):
+    # Made-up table: x2 differs from x1 by a ten-thousandth and still has a weight of 3000.
+    rng = np.random.default_rng(3)
+    x1, noise, x5 = rng.normal(400, 170, 500), rng.normal(0, 0.01, 500), rng.normal(6, 1, 500)
+    x2 = x1 + noise
+    table = np.column_stack([x1, x2, x1 / 1000, np.full(500, 0.1), x5, 7 + 2 * x1 + 3000 * x2 - 5 * x5])
+    df = spark.createDataFrame(table.tolist(), "x1 double, x2 double, x3 double, x4 double, x5 double, y double")
+    feats = ["x1", "x2", "x3", "x4", "x5"]
+    model = least_squares_of_rows(df, Moments.from_row(moment_sums(df, feats, "y").first(), 5), feats, "y")
+    assert model.coefficients[2] is model.coefficients[3] is None
+    np.testing.assert_allclose([model.coefficients[k] for k in (0, 1, 4)], [2, 3000, -5], rtol=1e-4)
+    assert abs(model.intercept - 7) < 1e-3
+
+
 def test_metrics_known_case(spark):
     df = spark.createDataFrame([("r", 1.0, 2.0), ("r", 2.0, 3.0), ("r", 3.0, 4.0)], "run_id string, y_true double, y_pred double")
     m = ops.regression_metrics(df).first()
