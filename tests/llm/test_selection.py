@@ -25,6 +25,20 @@ def test_languages_of_unseen_texts(spark, rng):
     assert kept.columns == docs.columns and kept.where("doc_id < 900").count() == 400
 
 
+def test_texts_in_no_language_of_the_corpus_are_dropped(spark, rng):
+    rows = [(k, prose(rng, lang := rng.choice(list(SYLLABLES)), rng.randint(8, 80)), lang, "a") for k in range(400)]
+    short = [(500 + k, prose(rng, list(SYLLABLES)[k % 3], 1 + k % 4), None, "a") for k in range(60)]
+    foreign = [
+        "ภาษาไทยเป็นภาษาราชการของประเทศไทย", "今天天气很好，我们去公园散步。", "你好", "Сегодня хорошая погода, и мы идём гулять в парк.",
+        "ภาษาไทย 123 (2020), the", "Dzisiaj jest ładna pogoda i idziemy z przyjaciółmi na spacer do parku.",
+        "Bugün hava çok güzel ve arkadaşlarımızla birlikte parka yürüyüşe gidiyoruz.",
+    ]
+    docs = spark.createDataFrame(rows + short + [(900 + k, text, None, "a") for k, text in enumerate(foreign)], SCHEMA)
+    assert {r.doc_id for r in language.keep_recognised(docs).collect()} == {r[0] for r in rows + short}
+    found = docs.where("doc_id >= 900").select(language.predict_language(F.col("text"), language.fit_language_model(docs)).alias("p"))
+    assert {r.p.score for r in found.collect()} == {0.0}
+
+
 def test_no_labels_no_language(spark):
     docs = spark.createDataFrame([(1, "some text", None, "a")], SCHEMA)
     assert language.keep_recognised(docs).count() == 0
