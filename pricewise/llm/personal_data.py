@@ -43,6 +43,7 @@ GIVEN_NAMES = frozenset(
     "Michelle Nicolas Olivia Patricia Pierre Richard Robert Sarah Sofia Stefan Susan Thomas William Wolfgang".split()
 )
 _NAME = re.compile(rf"\b(?:{'|'.join(sorted(GIVEN_NAMES))}) [A-Z][a-z]+(?:-[A-Z][a-z]+)?\b")
+_CAPITALISED = re.compile(r"[A-Z][a-z]+(?= [A-Z])")  # quick to find, and every given name of a full name is one
 CONTEXT_FOR = frozenset(
     "account address birth call card contact customer dear email fax iban key license mail member mobile mr mrs ms "
     "name passport password patient phone secret ssn tel telephone token user visa".split()
@@ -88,7 +89,7 @@ def candidates(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple[
         patterns += [(4, _NUMBER), (5, _CREDENTIAL)]
     if "[at" in (lower := text.lower()) or "(at" in lower or "[ at" in lower or "( at" in lower:
         patterns.append((7, _ADDRESS))
-    if not GIVEN_NAMES.isdisjoint(text.split()):
+    if not GIVEN_NAMES.isdisjoint(_CAPITALISED.findall(text)):
         patterns.append((6, _NAME))
     loose = [(m.start(), kind, m.end()) for kind, pattern in patterns for m in pattern.finditer(text)]
     taken, k, end = sorted((a, b) for a, _, b in strict), 0, 0

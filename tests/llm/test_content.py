@@ -36,6 +36,14 @@ def test_main_text_of_pages(spark):
     assert right > 0.97 * total
 
 
+def test_names_after_punctuation():
+    # Invented names.
+    for before in ("(", '"', "name:", "[", "see "):
+        text = f"{before}Maria Garcia) wrote this"
+        assert [text[a:b] for a, _, b in personal_data.candidates(text, [])] == ["Maria Garcia"]
+    assert not list(personal_data.candidates("McMaria Garcia, Maria garcia and Maria", []))
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + k % 2) for k, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
