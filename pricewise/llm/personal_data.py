@@ -33,7 +33,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT = re.compile("[0-9]")
 _NUMBER = re.compile(r"(?<![\w+])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,24}(?!\w)")
-_CREDENTIAL = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,200}={0,2}(?![\w+/=-])")
+_CREDENTIAL = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}(?![\w+/=-])")
 _ADDRESS = re.compile(r"(?i)\b[\w.+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,64}(?: ?[\[(] ?dot ?[\])] ?[\w-]{1,64}){1,4}")
 # Given names that are rarely ordinary words.
 GIVEN_NAMES = frozenset(

@@ -44,6 +44,17 @@ def test_names_after_punctuation():
     assert not list(personal_data.candidates("McMaria Garcia, Maria garcia and Maria", []))
 
 
+def test_credentials_of_any_length():
+    rng = random.Random(3)
+    for size in (20, 200, 201, 342, 5_000):
+        # Random characters in place of a real credential; the second one has its first digit late.
+        token = "a1" + "".join(rng.choices("abcXYZ019_-", k=size - 2))
+        for secret in (token, "b" * (size - 1) + "7"):
+            text = f'token = "{secret}==" ok'
+            assert [text[a:b] for a, _, b in personal_data.candidates(text, [])] == [secret + "=="]
+    assert not list(personal_data.candidates("c" * 300_000 + " 1", []))
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + k % 2) for k, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
