@@ -61,11 +61,10 @@ RULES = {
     ("gnu-redistribute-2",): "GPL-2.0-or-later",
     **{(f"notice-{name}",): name for name in NAMES},
 }
-MOST_PARTS = 6  # colons and line breaks may cut one known sentence into so many parts
 MARKER = r"(?i)licen|released|distribut|available|published|permission|spdx"  # every known sentence has one of these
-_BREAK = re.compile(r"\n\s*\n|(?<=[.:;!?])\s+|\n(?=\s*(?:[*\-#/]|\(?[0-9a-z][.)])\s)|\n(?=[A-Z])")
+_BREAK = re.compile(r"\n\s*\n|(?<=[.:;!?])\s+|\n(?=\s*(?:[*\-#/;%]+|\(?[0-9a-z][.)])\s)|\n(?=[A-Z])")
 _TAG = re.compile(r"(SPDX-License-Identifier: *[^\s*]+)")
-_ITEM = re.compile(r"^\s*(?:[*\-#/]+|\(?[0-9a-z][.)])\s+")
+_ITEM = re.compile(r"^\s*(?:[*\-#/;%]+\s+)?(?:\(?[0-9a-z][.)]\s+)?")
 
 
 def normal(sentence: str) -> str:
@@ -84,17 +83,32 @@ def known_sentences() -> dict[str, str]:
     return known
 
 
-def licence_sentences(text: str, known: dict[str, str]) -> list[str]:
-    """Identifiers of the known sentences of a text, in order; line breaks may fall inside one."""
+def with_starts(known: dict[str, str]) -> dict[str, str | None]:
+    """The known sentences, and with None whatever words they start with."""
+    starts = {sentence[: gap.start()]: None for sentence in known for gap in re.finditer(" ", sentence)}
+    return starts | known
+
+
+def licence_sentences(text: str, known: dict[str, str | None]) -> list[str]:
+    """Identifiers of the known sentences of a text, in order.
+
+    Colons and line breaks may cut a sentence into any number of parts; they are joined for as
+    long as some known sentence starts that way, and the longest sentence counts.
+    """
     text = _TAG.sub(r"\n\n\1\n\n", text)
     parts = [part for part in map(normal, _BREAK.split(text)) if part]
     found, k = [], 0
     while k < len(parts):
-        joined = (" ".join(parts[k : k + size]) for size in range(MOST_PARTS, 0, -1))  # the longest first
-        match = next(((MOST_PARTS - n, known[x]) for n, x in enumerate(joined) if x in known), None)
-        if match:
-            found.append(match[1])
-        k += match[0] if match else 1
+        joined, end, after, name = parts[k], k + 1, k + 1, None
+        while joined in known:
+            if known[joined]:
+                after, name = end, known[joined]
+            if end == len(parts):
+                break
+            joined, end = f"{joined} {parts[end]}", end + 1
+        if name:
+            found.append(name)
+        k = after
     return found
 
 
@@ -116,7 +130,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     rows; other columns are ignored.
     """
     prepare_session(docs.sparkSession)
-    known = known_sentences()
+    known = with_starts(known_sentences())
 
     @F.arrow_udf("array<string>")
     def sentences(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -114,6 +115,16 @@ def test_licences(spark):
     assert all(re.search(licenses.MARKER, sentence) for sentence in licenses.known_sentences())
 
 
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// ", ";; "])
+@pytest.mark.parametrize("width", [30, 72, 100])
+def test_licence_texts_in_wrapped_comments(mark, width):
+    known = licenses.with_starts(licenses.known_sentences())
+    for names, licence in ((("mit-grant", "mit-notice"), "MIT"), (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause")):
+        parts = ["Copyright (c) 2020 Somebody", *(licenses.CLAUSES[name] + "." for name in names), "No warranty."]
+        text = "\n".join(mark + line for part in parts for line in textwrap.wrap(part, width))
+        assert licenses.match_rules(licenses.licence_sentences(text, known)) == [licence]
+
+
 def least_edits(pattern, text):
     above = [0] * (len(text) + 1)
     for k, a in enumerate(pattern, 1):
