@@ -37,6 +37,16 @@ NAMES = {
 }
 SUBJECTS = ["", *(f"{a} {b} is " for a in ("this", "the") for b in ("work", "software", "project", "code", "program", "document", "text", "file"))]
 VERBS = ["licensed under", "released under", "distributed under", "available under", "published under"]
+# GNU licences: family, version and date in the title of the full text.
+GNU = {
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+# SPDX identifiers; the plain GNU ones are outdated but still in use.
+SPDX = [*NAMES, "LGPL-2.1", *(f"{name}-{which}" for name in GNU for which in ("only", "or-later")), "ISC"]
 
 # Sentences of full licence texts.
 CLAUSES = {
@@ -51,6 +61,29 @@ CLAUSES = {
     "gnu-redistribute-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gnu-redistribute-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
 }
+# Sentences of full licence texts and file headers that tell the licence by themselves.
+TEXTS = {
+    "Apache-2.0": [
+        "Apache License Version 2.0, January 2004",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "Apache License Version 2.0, January 2004 https://www.apache.org/licenses/",
+        "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\")",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
+    ],
+    "MPL-2.0": [
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal"],
+    **{name: [names[1].replace("License", "Public License")] for name, names in NAMES.items() if name.startswith("CC-")},
+    **{name: [f"GNU {family} Public License Version {version}, {date}"] for name, (family, version, date) in GNU.items()},
+}
+_GNU_HEADER = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License {}"
+_GNU_VERSIONS = {
+    "or-later": "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version",
+    "only": "version {} as published by the Free Software Foundation",
+}
 RULES = {
     ("mit-grant", "mit-notice"): "MIT",
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"): "BSD-3-Clause",
@@ -59,11 +92,17 @@ RULES = {
     ("notice-Apache-2.0", "apache-compliance"): "Apache-2.0",
     ("gnu-redistribute-3",): "GPL-3.0-or-later",
     ("gnu-redistribute-2",): "GPL-2.0-or-later",
-    **{(f"notice-{name}",): name for name in NAMES},
+    **{(f"notice-{name}",): name for name in SPDX},
+    **{(f"text-{name}",): name for name in TEXTS},
+    # The full texts end with a model of the file header, which says nothing about later versions.
+    ("text-GPL-2.0", "gnu-redistribute-2"): "GPL-2.0",
+    ("text-GPL-3.0", "gnu-redistribute-3"): "GPL-3.0",
+    **{(f"text-{name}", f"notice-{name}-or-later"): name for name in GNU},
 }
-MARKER = r"(?i)licen|released|distribut|available|published|permission|spdx"  # every known sentence has one of these
+MARKER = r"(?i)licen|released|distribut|available|published|permission|spdx|legal code"  # every known sentence has one of these
 _BREAK = re.compile(r"\n\s*\n|(?<=[.:;!?])\s+|\n(?=\s*(?:[*\-#/;%]+|\(?[0-9a-z][.)])\s)|\n(?=[A-Z])")
-_TAG = re.compile(r"(SPDX-License-Identifier: *[^\s*]+)")
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+()-]+)*)")
+_HOLDER = re.compile(r"(?is)\bneither\W+the\W+names?\W+of\b.{1,300}?\bmay\W+be\W+used\b")
 _ITEM = re.compile(r"^\s*(?:[*\-#/;%]+\s+)?(?:\(?[0-9a-z][.)]\s+)?")
 
 
@@ -77,8 +116,13 @@ def known_sentences() -> dict[str, str]:
     known = {}
     for licence, names in NAMES.items():
         for subject, verb, article, name in itertools.product(SUBJECTS, VERBS, ("", "the ", "a ", "the terms of the "), names):
-            known[normal(f"{subject}{verb} {article}{name}")] = f"notice-{licence}"
-        known[normal(f"SPDX-License-Identifier: {licence}")] = f"notice-{licence}"
+            for defined in ("", ' (the "License")'):
+                known[normal(f"{subject}{verb} {article}{name}{defined}")] = f"notice-{licence}"
+    for (licence, (family, version, _)), (which, form) in itertools.product(GNU.items(), _GNU_VERSIONS.items()):
+        for subject in ("program", "library", "software", "file"):
+            known[normal(_GNU_HEADER.format(subject, family, form.format(version)))] = f"notice-{licence}-{which}"
+    known.update({normal(f"SPDX-License-Identifier: {name}"): f"notice-{name}" for name in SPDX})
+    known.update({normal(text): f"text-{name}" for name, texts in TEXTS.items() for text in texts})
     known.update({normal(text): name for name, text in CLAUSES.items()})
     return known
 
@@ -89,13 +133,20 @@ def with_starts(known: dict[str, str]) -> dict[str, str | None]:
     return starts | known
 
 
+def _single_tags(expression: re.Match) -> str:
+    """One SPDX tag for each licence of an expression, with the outdated ``+`` written out."""
+    names = re.findall(r"[\w.+-]+", re.sub(r"(GPL-[\d.]+)\+", r"\1-or-later", expression[1]))
+    return "\n\n".join(["", *(f"SPDX-License-Identifier: {name}" for name in names), ""])
+
+
 def licence_sentences(text: str, known: dict[str, str | None]) -> list[str]:
     """Identifiers of the known sentences of a text, in order.
 
     Colons and line breaks may cut a sentence into any number of parts; they are joined for as
     long as some known sentence starts that way, and the longest sentence counts.
     """
-    text = _TAG.sub(r"\n\n\1\n\n", text)
+    text = _TAG.sub(_single_tags, text)
+    text = _HOLDER.sub("Neither the name of the copyright holder nor the names of its contributors may be used", text)
     parts = [part for part in map(normal, _BREAK.split(text)) if part]
     found, k = [], 0
     while k < len(parts):

@@ -125,6 +125,50 @@ def test_licence_texts_in_wrapped_comments(mark, width):
         assert licenses.match_rules(licenses.licence_sentences(text, known)) == [licence]
 
 
+APACHE = """Copyright 2020 Somebody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software"""
+FOUNDATION = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements.  See the NOTICE file distributed with
+this work for additional information regarding copyright ownership.
+The ASF licenses this file to You under the Apache License, Version 2.0
+(the "License"); you may not use this file except in compliance with
+the License.  You may obtain a copy of the License at"""
+LESSER = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_file_headers_and_titles_of_licence_texts():
+    known = licenses.with_starts(licenses.known_sentences())
+    texts = {
+        APACHE: ["Apache-2.0"], APACHE[: APACHE.index("\nyou may")]: ["Apache-2.0"], FOUNDATION: ["Apache-2.0"], LESSER: ["LGPL-2.1-or-later"], MOZILLA: ["MPL-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+        "      Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n  TERMS": ["Apache-2.0"],
+        "   GNU GENERAL PUBLIC LICENSE\n    Version 2, June 1991\n\n Copyright\n\n" + licenses.CLAUSES["gnu-redistribute-2"] + ".": ["GPL-2.0"],
+        "   GNU AFFERO GENERAL PUBLIC LICENSE\n    Version 3, 19 November 2007\n\n Copyright": ["AGPL-3.0"],
+        "Mozilla Public License Version 2.0\n=======\n\n1. Definitions": ["MPL-2.0"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE": ["CC0-1.0"],
+        "Creative Commons Attribution-ShareAlike 4.0 International Public\nLicense\n\nBy exercising": ["CC-BY-SA-4.0"],
+    }
+    for text, licences in texts.items():
+        for mark in ("", "# ", "// ", " * "):
+            assert licenses.match_rules(licenses.licence_sentences(re.sub("(?m)^", mark, text), known)) == licences, (mark, text)
+
+
 def least_edits(pattern, text):
     above = [0] * (len(text) + 1)
     for k, a in enumerate(pattern, 1):
