@@ -2,7 +2,8 @@
 
 A passage within ``k`` edits of a test item leaves at least one of any ``k + 1`` pieces of the
 item untouched.  Each item is cut that way; rolling hashes find exact hits of the pieces in whole
-texts, and Myers' bit-parallel edit distance verifies the surroundings of each hit.
+texts, and Myers' bit-parallel edit distance verifies the surroundings of each hit.  Short items
+allow no edits: they are looked up as whole words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ EDIT_RATE = 0.06
 LEAST_BYTES = 40
 BLOCK_ITEMS = 20_000
 _FILTER_BITS = 22
+# First bytes of characters that are words or signs by themselves: Chinese and Japanese ones,
+# symbols and punctuation beyond ASCII.  Thai, Lao, Burmese and Khmer share theirs with others.
+_ALONE = np.isin(np.arange(256), [0xC2, *range(0xE2, 0xEA), 0xEF, 0xF0])
+_UNSPACED = [(0xE0, 0xB8, 0xBB), (0xE1, 0x80, 0x82), (0xE1, 0x9E, 0x9F)]
 _SEPARATORS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
@@ -36,6 +41,21 @@ def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.where(gap, np.uint8(0x20), data)[keep], kept[offsets]
 
 
+def word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a word may start or end before each byte of plain texts, and after the last one."""
+    alone = _ALONE[data]
+    for first, low, high in _UNSPACED:
+        alone[:-1] |= (data[:-1] == first) & (data[1:] >= low) & (data[1:] <= high)
+    inner = (data & 0xC0) == 0x80
+    characters = np.flatnonzero(~inner)
+    apart = (alone | (data == 0x20))[characters]
+    edges = np.zeros(len(data) + 1, bool)
+    edges[characters] = apart
+    edges[characters[1:]] |= apart[:-1]
+    edges[offsets] = True
+    return edges
+
+
 def edit_distance_within(pattern: int, masks: dict[int, int], length: int, text: bytes, most: int) -> int:
     """Least edit distance of the pattern to any part of ``text``, or ``most + 1`` if larger.
 
@@ -141,7 +161,44 @@ class ItemIndex:
         return zip(*(x[same].tolist() for x in (row, item, at - offset)))
 
 
-def contained_items(text: Column, index: ItemIndex) -> Column:
+@dataclass
+class ShortItemIndex:
+    """Short test items of one block by length, with sorted hashes and the item behind each."""
+
+    by_length: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def build(cls, ids: Sequence[int], texts: pa.Array, least: int) -> ShortItemIndex | None:
+        found: dict[int, list[tuple[int, int]]] = {}
+        for first, data, offsets in blocks(texts):
+            data, offsets = plain(data, offsets)
+            ends = offsets[1:] - ((np.diff(offsets) > 0) & (np.append(data, 0)[offsets[1:] - 1] == 0x20))
+            short = np.flatnonzero((np.diff(offsets) < least) & (ends > offsets[:-1]))
+            for k, value in zip(short, span_hashes(data, offsets[short], ends[short]).tolist()):
+                found.setdefault(int(ends[k] - offsets[k]), []).append((value, ids[first + k]))
+        if not found:
+            return None
+        return cls({n: (np.array([v for v, _ in sorted(x)], np.uint64), np.array([i for _, i in sorted(x)], np.int64)) for n, x in found.items()})
+
+    def search(self, texts: pa.Array) -> list[list[dict[str, int]]]:
+        """For each text the items that it contains word for word."""
+        found: list[set[int]] = [set() for _ in range(len(texts))]
+        for first, data, offsets in blocks(texts):
+            data, offsets = plain(data, offsets)
+            edges = word_edges(data, offsets)
+            starts = np.flatnonzero(edges[:-1])
+            limits = offsets[np.searchsorted(offsets, starts, "right")]
+            for length, (hashes, items) in self.by_length.items():
+                at = starts[starts + length <= limits]
+                at = at[edges[at + length]]
+                values = span_hashes(data, at, at + length)
+                low, high = (np.searchsorted(hashes, values, side) for side in ("left", "right"))
+                for k in np.flatnonzero(high > low):
+                    found[first + int(np.searchsorted(offsets, at[k], "right")) - 1].update(items[low[k] : high[k]].tolist())
+        return [[{"item_id": i, "distance": 0} for i in sorted(row)] for row in found]
+
+
+def contained_items(text: Column, index: ItemIndex | ShortItemIndex) -> Column:
     """array<struct(item_id, distance)> of the test items found in each whole text."""
 
     @F.arrow_udf("array<struct<item_id: bigint, distance: int>>")
@@ -154,27 +211,29 @@ def contained_items(text: Column, index: ItemIndex) -> Column:
 
 def item_blocks(
     benchmark: DataFrame, edit_rate: float = EDIT_RATE, least_bytes: int = LEAST_BYTES
-) -> Iterator[ItemIndex]:
+) -> Iterator[ItemIndex | ShortItemIndex]:
     """Indexes over at most ``BLOCK_ITEMS`` test items each, so that each fits in every task.
 
-    Items shorter than ``least_bytes`` are ordinary phrases, so they count for nothing, like
-    null ones.
+    Items shorter than ``least_bytes`` have an index of their own, without edits.  Null items and
+    those without a letter or digit count for nothing.
     """
     prepare_session(benchmark.sparkSession)
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", F.lower("text"))
     rows = rows.toLocalIterator()
     while block := list(itertools.islice(rows, BLOCK_ITEMS)):
         ids, texts = zip(*block)
-        index = ItemIndex.build(ids, pa.array(texts, pa.string()), edit_rate, least_bytes)
-        if index:
-            yield index
+        items = pa.array(texts, pa.string())
+        for index in (ItemIndex.build(ids, items, edit_rate, least_bytes), ShortItemIndex.build(ids, items, least_bytes)):
+            if index:
+                yield index
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """(doc_id, item_id, distance) for every document that holds a test item.
 
     A match may differ from the item by ``edit_rate`` edits per byte, after both are put in
-    lower case with punctuation and white space as single spaces.  Every block of items is
+    lower case with punctuation and white space as single spaces; items shorter than
+    ``least_bytes`` must occur word for word.  Every block of items is
     compared with all documents.  Null and empty texts hold no item.  Rows that repeat a doc_id
     or an item_id give one pair.
     """

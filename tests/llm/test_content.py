@@ -218,6 +218,23 @@ def test_benchmark_items_within_the_edit_budget(spark, rng):
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, rng):
+    items = [(1, "What is 2+2?"), (2, "水的化学式是什么？"), (3, "Où est-il ?"), (4, "?!"), (5, "what is 2 2"), (6, "เมืองหลวง"), (7, prose(rng, "en", 30)), (8, "राम")]
+    texts = {
+        "so: WHAT is\n2+2": {1, 5}, "what is 2+25": set(), "somewhat is 2+2": set(), "what is 2+3": set(), "“What is 2+2”": {1, 5},
+        "问题：水的化学式是什么？答案": {2}, "请问水的化学式是什么？": {2}, "«où est-il»": {3}, "où est-ile": set(), "?!": set(),
+        "ชื่อเมืองหลวงคือ": {6}, items[6][1] + " what is 2 2": {1, 5, 7}, "रामायण": set(), "वह राम है": {8}, "": set(), "what is 2": set(), "+2": set(),
+    }
+    docs = spark.createDataFrame([(k, text, None, None) for k, text in enumerate(texts)], SCHEMA).coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {k: set() for k in range(len(texts))}
+    for r in decontaminate.contaminated(docs, benchmark).collect():
+        assert r.distance == 0
+        found[r.doc_id].add(r.item_id)
+    assert found == dict(enumerate(texts.values()))
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {k for k, ids in found.items() if not ids}
+
+
 @pytest.mark.parametrize("capacity", [1, 7, 64])
 def test_best_fit_decreasing(capacity):
     rng = random.Random(capacity)
