@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import decontaminate, language, licenses, main_text, mixing, outliers, packing, quality, simhash
+from pricewise.llm import credentials, decontaminate, divergence, language, licenses, main_text, mixing, outliers, packing, quality, simhash
 from pricewise.llm import personal_data as personal_data_spans
 
 
@@ -56,20 +56,34 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licences(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def _counted(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    return [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the strict spans, and all spans."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = personal_data_spans.find_personal_data(docs, personal_data_spans.train_span_classifier(docs))
     strict = F.filter("spans", lambda s: s["strict"])
+    counts = _counted(strict, ("email", "ip", "card", "phone"))
+    return found.select("doc_id", *counts, F.sha2(_joined(strict), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
 
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the sure spans, and all spans."""
+    found = credentials.find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
+    sure = F.filter("spans", lambda s: s["sure"])
+    counts = _counted(sure, credentials.KINDS[: credentials.SURE])
+    return found.select("doc_id", *counts, F.sha2(_joined(sure), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    counts = map(count, ("email", "ip", "card", "phone"))
-    return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+def vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each source differs from the other sources of its language."""
+    return divergence.source_divergence(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
