@@ -60,8 +60,8 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def _counted(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
-    return [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+def _counted(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = personal_data_spans.find_personal_data(docs, personal_data_spans.train_span_classifier(docs))
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = _counted(strict, ("email", "ip", "card", "phone"))
+    counts = (_counted(strict, kind) for kind in ("email", "ip", "card", "phone"))
     return found.select("doc_id", *counts, F.sha2(_joined(strict), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
 
@@ -77,7 +77,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts and digest of the sure spans, and all spans."""
     found = credentials.find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
     sure = F.filter("spans", lambda s: s["sure"])
-    counts = _counted(sure, credentials.KINDS[: credentials.SURE])
+    counts = (_counted(sure, kind) for kind in credentials.KINDS[: credentials.SURE])
     return found.select("doc_id", *counts, F.sha2(_joined(sure), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
 
