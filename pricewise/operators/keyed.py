@@ -1,32 +1,38 @@
-"""Keyed writes on day-partitioned Parquet tables.
+"""Keyed writes on Parquet tables that are cut by day and by buckets of the key.
 
 Plain Parquet has no MERGE, so both write rules are expressed as joins:
 
-- insert-ignore (first write wins): keep the incoming keys the table lacks and append them;
-- upsert (last write wins): rebuild only the days the incoming rows touch — untouched rows of
-  those days are carried over, incoming rows replace their keys — and overwrite those day
-  partitions with dynamic partition overwrite.  Other days are never rewritten.
+- insert-ignore (first write wins): keep the incoming keys the table lacks and add them;
+- upsert (last write wins): rebuild only the buckets that hold incoming keys.  Their other rows are
+  carried over, incoming rows replace their keys.
 
-Writes go through a rebalance on the day column: adaptive execution splits a day that holds
-a large share of all rows over several tasks and merges small days, so files stay sized
-without a skewed task.  Row counts come from ``observe`` on the write itself.
+A table is a folder with two parts.  ``data`` holds one folder per write, partitioned by day and
+bucket.  ``writes`` lists for each write the buckets that it added rows to or replaced.  Stored files
+are never changed: a write counts from the moment its one file in this list is in place.  Readers see
+all of a write or nothing of it, also while it runs, and a stopped write never comes back.  One job at
+a time may write to a table.
 
-Overwriting a partition removes its old files before the new ones are in place.  Rebuilt days
-are therefore staged beside the table first; a write that is stopped in between is finished from
-there by the next keyed write, so no stored row is lost.
+Writes go through a rebalance on day and bucket: adaptive execution splits a day that holds
+a large share of all rows over several tasks and merges small days, so files stay sized
+without a skewed task.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise.operators.versions import first_version, latest_version
 
+# Session setting: into how many buckets tables created from now on cut a day.  A bucket should
+# hold about 1 GB; small tables need only one.
+BUCKETS_SETTING = "pricewise.buckets"
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
@@ -59,11 +65,76 @@ def is_replaceable_output(spark: SparkSession, path: str, suffix: str) -> bool:
     return True
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table in ``schema`` order, or an empty frame of ``schema`` when absent.
+def _writes_schema(day_col: str) -> str:
+    return f"number bigint, write string, replaces boolean, parts int, buckets int, {day_col} date, bucket int, n_rows bigint"
+
+
+def current_parts(spark: SparkSession, path: str, day_col: str = "run_date") -> list[Row]:
+    """What makes up a table now: a row per write, day and bucket that no later write replaced.
+
+    The list holds no row data, so it stays small enough for the driver.
+    """
+    writes = f"{path}/writes"
+    if not table_exists(spark, writes):
+        return []
+    last = F.max(F.when(F.col("replaces"), F.col("number"))).over(Window.partitionBy(day_col, "bucket"))
+    listed = spark.read.schema(_writes_schema(day_col)).parquet(writes).withColumn("last", last)
+    return listed.where("last is null or number >= last").drop("last").collect()
+
+
+def stored_days(spark: SparkSession, path: str, day_col: str = "run_date") -> DataFrame:
+    """(day, n_rows) of every day with rows, taken from the list of writes: no data file is opened."""
+    counts: dict = defaultdict(int)
+    for part in current_parts(spark, path, day_col):
+        counts[part[day_col]] += part["n_rows"]
+    return spark.createDataFrame([c for c in counts.items() if c[1]], f"{day_col} date, n_rows bigint")
 
-    Giving the schema skips inference, so a table created empty reads back as empty.
+
+def unused_writes(spark: SparkSession, path: str, day_col: str = "run_date") -> list[str]:
+    """Folders of writes that were stopped or wholly replaced, for the store's retention job.
+
+    Nothing here deletes them, as running queries may still read them.  A write that is running
+    now is listed too.
     """
+    used = {f"write={part['write']}" for part in current_parts(spark, path, day_col)}
+    files, data = _folder(spark, f"{path}/data")
+    found = [status.getPath() for status in files.listStatus(data)] if files.exists(data) else []
+    return sorted(folder.toString() for folder in found if folder.getName() not in used)
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def _read_parts(spark: SparkSession, path: str, parts: list[Row], schema: T.StructType | None, day_col: str) -> DataFrame:
+    """The rows of some parts of a table; writes that are still whole are read as one folder."""
+    by_write, folders = defaultdict(list), []
+    for part in parts:
+        by_write[part["write"]].append(part)
+    for write, own in by_write.items():
+        folder = f"{path}/data/write={write}"
+        whole = len(own) == own[0]["parts"]
+        folders += [folder] if whole else [f"{folder}/{day_col}={p[day_col]}/bucket={p['bucket']}" for p in own if p["n_rows"]]
+    if not folders and schema is not None:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", f"{path}/data")
+    if schema is None:
+        return reader.parquet(*folders).drop("write", "bucket")
+    places = [T.StructField("write", T.StringType()), T.StructField("bucket", T.IntegerType())]
+    return reader.schema(T.StructType([*schema.fields, *places])).parquet(*folders).select(*schema.fieldNames())
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, day_col: str = "run_date") -> DataFrame:
+    """Read a keyed or plain Parquet table in ``schema`` order, or an empty frame of ``schema`` when absent.
+
+    Giving the schema skips inference, so a table created empty reads back as empty.  Rows of a keyed
+    table are those that it holds at this call, whatever is written before they are used.
+    """
+    parts = current_parts(spark, path, day_col)
+    if parts:
+        return _read_parts(spark, path, parts, schema, day_col)
     if table_exists(spark, path):
         if schema is None:
             return spark.read.parquet(path)
@@ -73,117 +144,113 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.createDataFrame([], schema)
 
 
-def observed_count(obs: Observation, name: str, default: int | None = 0) -> int | None:
-    """A count collected by ``observe`` during an action, or ``default`` when it is missing.
+def current_rows_sql(spark: SparkSession, path: str, schema: T.StructType, day_col: str = "run_date") -> str:
+    """A SELECT of the rows that a keyed table holds whenever it is run, for stored views."""
+    if not current_parts(spark, path, day_col):  # a view needs files to read the columns from
+        columns = T.StructType([f for f in schema.fields if f.name != day_col])
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/data/write=0/{day_col}=1970-01-01/bucket=0")
+        _list_write(spark, path, [], day_col)
+    return f"""
+SELECT {", ".join(f"`{name}`" for name in schema.fieldNames())}
+FROM parquet.`{path}/data` JOIN (
+  SELECT write, {day_col}, bucket FROM (
+    SELECT *, max(CASE WHEN replaces THEN number END) OVER (PARTITION BY {day_col}, bucket) AS last FROM parquet.`{path}/writes`
+  ) WHERE last IS NULL OR number >= last
+) USING (write, {day_col}, bucket)"""
 
-    Adaptive execution replaces a plan whose result turns out empty by an empty relation,
-    which drops the observation; for a count observed at the top of a write that means
-    nothing was written (count 0).
-    """
-    try:
-        value = obs.get.get(name)
-    except Exception:
-        return default
-    return default if value is None else int(value)
-
-
-def write_days(df: DataFrame, path: str, mode: str, day_col: str = "run_date") -> None:
-    """Write a day-partitioned table; with mode 'overwrite' only the written days are replaced."""
-    (
-        df.hint("rebalance", day_col)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
-
-
-def _staging_folders(spark: SparkSession, path: str):
-    """The file system of a table and the folder beside it that holds its staged days."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}__staged")
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _bucket_count(spark: SparkSession, parts: list[Row]) -> int:
+    """A table keeps the number of buckets that it was created with."""
+    return parts[0]["buckets"] if parts else int(spark.conf.get(BUCKETS_SETTING, "1"))
 
-def replace_days(rows: DataFrame, path: str, day_col: str = "run_date") -> int:
-    """Replace the days that ``rows`` hold by ``rows``, safe to stop at any point; returns the
-    number of rows written."""
-    spark = rows.sparkSession
-    files, folder = _staging_folders(spark, path)
-    staged = folder.suffix(f"/{uuid.uuid4().hex}")
-    written = Observation("staged")
-    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(staged.toString())
-    write_days(spark.read.schema(rows.schema).parquet(staged.toString()), path, "overwrite", day_col)
-    files.delete(staged.suffix("/_SUCCESS"), False)  # first, so that a half-deleted stage is never used
-    files.delete(staged, True)
-    return observed_count(written, "rows")
-
-
-def finish_stopped_writes(spark: SparkSession, path: str, day_col: str = "run_date") -> int:
-    """Put in place the days that stopped writes had staged in full; returns how many writes."""
-    files, folder = _staging_folders(spark, path)
-    finished = 0
-    for status in files.listStatus(folder) if files.exists(folder) else ():
-        staged = status.getPath()
-        done = staged.suffix("/_APPLIED")
-        if files.exists(staged.suffix("/_SUCCESS")) and not files.exists(done):
-            write_days(spark.read.parquet(staged.toString()), path, "overwrite", day_col)
-            files.create(done, True).close()
-            finished += 1
-    return finished
-
-
-def insert_ignore_rows(
-    target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date"
-) -> DataFrame:
-    """Incoming rows whose key is new to ``target``; the earliest incoming version per key.
-    Without ``order_col`` the incoming keys must be unique.
-
-    Only the target days that incoming rows touch are compared: the touched-day list (one row
-    per calendar day) is broadcast onto the day-partitioned target, so the scan is pruned to
-    those partitions before the key anti-join.
-    """
-    fresh = first_version(incoming, keys, order_col) if order_col else incoming
-    existing = target.select(*keys)
-    if day_col in keys:
-        existing = existing.join(F.broadcast(fresh.select(day_col).distinct()), day_col, "left_semi")
-    return fresh.join(existing, list(keys), "left_anti").select(*incoming.columns)
 
+def _list_write(spark: SparkSession, path: str, parts: list[tuple], day_col: str) -> None:
+    """Put a write in force: one file, so all of it counts at once."""
+    spark.createDataFrame(parts, _writes_schema(day_col)).coalesce(1).write.mode("append").parquet(f"{path}/writes")
 
-def upsert_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> DataFrame:
-    """The full new contents of every day that ``incoming`` touches.
 
-    Each incoming key takes its latest version (without ``order_col`` the incoming keys must be
-    unique); target rows of touched days whose key is not
-    incoming are carried over unchanged.  The touched-day list is at most one row per
-    calendar day, so it is broadcast.
+def _write(rows: DataFrame, path: str, before: list[Row], keys: Sequence[str], day_col: str, replaces: bool, whole_days: bool = False) -> int:
+    """Store ``rows`` as one write to the table made up of ``before``; returns their number.
+
+    With ``replaces`` they take the place of all rows of the buckets, or ``whole_days``, they lie in.
     """
-    latest = latest_version(incoming, keys, order_col) if order_col else incoming
-    latest = latest.select(*target.columns)
-    touched = latest.select(day_col).distinct()
-    kept = target.join(F.broadcast(touched), day_col, "left_semi").join(latest.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(latest)
+    spark = rows.sparkSession
+    files, table = _folder(spark, path)
+    if not before and files.exists(table) and any(s.getPath().getName() not in ("data", "writes") for s in files.listStatus(table)):
+        raise ValueError(f"not a keyed table: {path}")
+    number, buckets = max((p["number"] for p in before), default=0) + 1, _bucket_count(spark, before)
+    write = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+    folder = f"{path}/data/write={write}"
+    placed = rows.withColumn("bucket", _bucket([k for k in keys if k != day_col], buckets))
+    placed.hint("rebalance", day_col, "bucket").write.partitionBy(day_col, "bucket").parquet(folder)
+    written = spark.read.schema(f"{day_col} date, bucket int").parquet(folder)  # counted from the files' footers
+    counts = {(r[0], r[1]): r[2] for r in written.groupBy(day_col, "bucket").count().collect()}
+    if whole_days:
+        counts = {(day, k): counts.get((day, k), 0) for day in {day for day, _ in counts} for k in range(buckets)}
+    if counts:
+        listed = [(number, write, replaces, len(counts), buckets, day, bucket, n) for (day, bucket), n in counts.items()]
+        _list_write(spark, path, listed, day_col)
+    return sum(counts.values())
+
+
+def write_days(df: DataFrame, path: str, mode: str, day_col: str = "run_date", keys: Sequence[str] = ("house_id",)) -> int:
+    """Write rows of a keyed table as they are: mode 'append' adds them, 'overwrite' replaces the
+    whole days that they hold.  Returns their number."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown mode: {mode}")
+    replaces = mode == "overwrite"
+    return _write(df, path, current_parts(df.sparkSession, path, day_col), keys, day_col, replaces, whole_days=replaces)
+
+
+def _touched(before: list[Row], incoming: DataFrame, keys: Sequence[str], day_col: str) -> tuple[list[Row], int]:
+    """The parts of a table in which incoming keys can lie, and the number of incoming rows."""
+    bucket = _bucket([k for k in keys if k != day_col], _bucket_count(incoming.sparkSession, before))
+    found = {(r[0], r[1]): r[2] for r in incoming.groupBy(day_col, bucket.alias("bucket")).count().collect()}
+    return [p for p in before if (p[day_col], p["bucket"]) in found], sum(found.values())
 
 
 def insert_ignore(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
-    """Append the incoming keys the table lacks (first write wins); returns counts."""
-    finish_stopped_writes(spark, path, day_col)
-    target = read_table(spark, path, incoming.schema)
-    seen, written = Observation("incoming"), Observation("inserted")
-    counted = incoming.observe(seen, F.count(F.lit(1)).alias("rows"))
-    new_rows = insert_ignore_rows(target, counted, keys, order_col, day_col)
-    write_days(new_rows.observe(written, F.count(F.lit(1)).alias("rows")), path, "append", day_col)
-    inserted = observed_count(written, "rows")
-    received = observed_count(seen, "rows", default=None)
-    if received is None:  # adaptive execution drops observations of a batch that is all ignored
-        received = incoming.count()
+    """Add the incoming keys the table lacks (first write wins); returns counts.
+
+    The earliest incoming version of a key is kept; without ``order_col`` incoming keys must be
+    unique.  Only buckets that incoming rows touch are compared.
+    """
+    before = current_parts(spark, path, day_col)
+    touched, received = _touched(before, incoming, keys, day_col)
+    new_rows = first_version(incoming, keys, order_col) if order_col else incoming
+    if touched:
+        stored = _read_parts(spark, path, touched, incoming.schema, day_col)
+        new_rows = new_rows.join(stored.select(*keys), list(keys), "left_anti").select(*incoming.columns)
+    inserted = _write(new_rows, path, before, keys, day_col, replaces=False) if received else 0
     return {"rows_inserted": inserted, "rows_ignored": received - inserted}
 
 
+def rebuild(
+    spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame], day_col: str = "run_date"
+) -> int:
+    """Replace the buckets that incoming rows touch by ``combine(their stored rows, incoming)``;
+    returns the number of rows written.  Other buckets are neither read nor written."""
+    before = current_parts(spark, path, day_col)
+    touched, received = _touched(before, incoming, keys, day_col)
+    if not received:
+        return 0
+    stored = _read_parts(spark, path, touched, incoming.schema, day_col)
+    return _write(combine(stored, incoming), path, before, keys, day_col, replaces=True)
+
+
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str], order_col: str | None = "created_at", day_col: str = "run_date") -> dict:
     """Replace every non-key column of incoming keys and add new keys (last write wins).
 
-    Only days with incoming rows are rewritten.  Returns the number of rows written into them.
+    Each key takes its latest incoming version; without ``order_col`` incoming keys must be unique.
+    Only buckets with incoming rows are rewritten.  Returns the number of rows written into them.
     """
-    finish_stopped_writes(spark, path, day_col)
-    target = read_table(spark, path, incoming.schema)
-    return {"rows_written": replace_days(upsert_rows(target, incoming, keys, order_col, day_col), path, day_col)}
+
+    def replace(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        latest = latest_version(rows, keys, order_col) if order_col else rows
+        return stored.join(latest.select(*keys), list(keys), "left_anti").unionByName(latest)
+
+    return {"rows_written": rebuild(spark, path, incoming, keys, replace, day_col)}

@@ -68,11 +68,11 @@ def backfill_raw(
     spark = wh.spark
     loaded_at = loaded_at or utc_now()
     # Missing days are at most one row per calendar day of the range, so they are listed once.
-    missing = cut_lineage(day_ops.missing_days(spark, wh.read("raw"), start, end))
-    missing_days = sorted(r["run_date"] for r in missing.collect())
+    missing_days = sorted(r["run_date"] for r in day_ops.missing_days(spark, wh.days("raw"), start, end).collect())
     missing_list, n_missing = missing_days[:10], len(missing_days)
     inserted = 0
     if n_missing:
+        missing = spark.createDataFrame([(day,) for day in missing_days], "run_date date")
         sample = sample_days(spark, snapshot, missing, n, seed).withColumn(
             "created_at", timestamp_literal(loaded_at)
         )
@@ -86,20 +86,22 @@ def backfill_raw(
     }
 
 
-def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date) -> dict:
+def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date, raw_days: DataFrame | None = None) -> dict:
     """Derive and upsert features for raw days in range that the feature table lacks.
 
-    A day partly present in the feature table is not pending (gaps are found per day).
+    A day partly present in the feature table is not pending (gaps are found per day).  ``raw_days``
+    saves a pass over ``raw`` when its days are known.
     """
     spark = wh.spark
-    features = wh.read("features")
-    pending = cut_lineage(day_ops.pending_days(raw, features, start, end))
-    checked = day_ops.days_present(raw, start, end).count()
+    present = raw if raw_days is None else raw_days
+    pending = day_ops.pending_days(present, wh.days("features"), start, end)
+    checked = day_ops.days_present(present, start, end).count()
     pending_days = sorted(r["run_date"] for r in pending.collect())
     pending_list, n_pending = pending_days[:10], len(pending_days)
     written = 0
     if n_pending:
-        rows = engineer_features(raw.join(F.broadcast(pending), "run_date", "left_semi"))
+        wanted = spark.createDataFrame([(day,) for day in pending_days], "run_date date")
+        rows = engineer_features(raw.join(F.broadcast(wanted), "run_date", "left_semi"))
         written = upsert(spark, wh.path("features"), rows, recipe.KEYS, order_col=None)["rows_written"]
     return {
         "dates_checked": checked,
@@ -116,7 +118,7 @@ def incremental_sync(wh: Warehouse, source: DataFrame, start: date, end: date) -
     Keys already in the warehouse are skipped, and rows older than the high-water day are not
     looked at, so a row missed earlier or corrected later never arrives through this path.
     """
-    high_water = day_ops.high_water_mark(wh.read("bronze"), start).first()["high_water"]
+    high_water = day_ops.high_water_mark(wh.days("bronze"), start).first()["high_water"]
     pulled = source.where((F.col("run_date") >= F.lit(high_water)) & (F.col("run_date") <= F.lit(end)))
     result = insert_ignore(wh.spark, wh.path("bronze"), pulled.select(*wh.schema("bronze").fieldNames()), recipe.KEYS, order_col=None)
     pulled_rows = result["rows_inserted"] + result["rows_ignored"]
@@ -137,7 +139,7 @@ def sync_from_serving(
     nothing was pulled), the days read, the rows pulled and the rows then stored in the range.
     """
     wh.ensure(["bronze"])
-    first = day_ops.high_water_mark(wh.read("bronze"), start).first()["high_water"]
+    first = day_ops.high_water_mark(wh.days("bronze"), start).first()["high_water"]
     result = {"status": "noop", "rows_pulled": 0, "rows_inserted": 0}
     if first <= end:
         # Kept once: the database may change between two reads.
@@ -182,7 +184,7 @@ def daily_ingest(
     created = wh.ensure(["raw", "features", "bronze"])
     loaded = load_feed(wh, feed, start, end)
     filled = backfill_raw(wh, snapshot, start, end, n, seed, loaded_at)
-    featured = backfill_features(wh, wh.read("raw"), start, end)
+    featured = backfill_features(wh, wh.read("raw"), start, end, wh.days("raw"))
     synced = incremental_sync(wh, wh.read("features"), start, end) if sync else {"status": "skipped"}
     return {"tables": created, "feed": loaded, "raw": filled, "features": featured, "sync": synced}
 
@@ -191,8 +193,8 @@ def repair_feature_days(wh: Warehouse, feed: DataFrame) -> dict:
     """Recompute whole feature days whose raw keys received corrections.
 
     Repair days are days with a key that arrived in two or more versions.  Every key of such
-    a day is rebuilt from its latest version and the days are overwritten as a whole (dynamic
-    partition overwrite); other days are not touched.
+    a day is rebuilt from its latest version and the days are overwritten as a whole; other days
+    are not touched.
     """
     days = cut_lineage(key_conflicts(feed, recipe.KEYS, recipe.SNAPSHOT_COLUMNS).select("run_date").distinct())
     n_days = days.count()

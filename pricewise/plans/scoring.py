@@ -13,13 +13,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricewise import recipe
 from pricewise.functions.features import feature_table_columns
 from pricewise.functions.timestamps import timestamp_literal, utc_now
 from pricewise.operators import ledger as ledger_ops
-from pricewise.operators.keyed import upsert, write_days
+from pricewise.operators.keyed import current_rows_sql, upsert, write_days
 from pricewise.operators.linear import LinearModel, prediction_column, prediction_sql
 from pricewise.plans.features import FEATURE_ROWS_SQL, feature_rows
 from pricewise.plans.ledger import Ledger
@@ -136,12 +135,7 @@ def scoring_view(wh: Warehouse) -> str:
     spark = wh.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database('silver')}`")
     name = wh.view_name("silver", "housing_score")
-    schema = wh.schema("bronze")
-    if wh.read("bronze").isEmpty():  # a view needs a file to read the columns from
-        columns = T.StructType([f for f in schema.fields if f.name != "run_date"])
-        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{wh.path('bronze')}/run_date=1970-01-01")
-    cols = ", ".join(f"`{c}`" for c in feature_table_columns())
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{wh.path('bronze')}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {current_rows_sql(spark, wh.path('bronze'), wh.schema('bronze'))}")
     return name
 
 

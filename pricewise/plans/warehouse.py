@@ -10,8 +10,8 @@ A warehouse is a folder with one sub-folder per layer, one Parquet table per rel
     ml/model_registry, ml/metrics, ml/predictions, ml/model_coefficients   run ledger (append)
     ml/champion_promotions          promotion log (append)
 
-Day-keyed tables are partitioned by ``run_date`` so range scans prune to the days asked for
-and keyed writes rewrite only the days they touch; ledger tables are partitioned by
+Day-keyed tables are cut by ``run_date`` and buckets of houses, so range scans prune to the days asked
+for and keyed writes rewrite only the buckets they touch; ledger tables are partitioned by
 ``run_id`` so a run's rows are written, and found, in one place.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise import recipe
-from pricewise.operators.keyed import read_table, table_exists
+from pricewise.operators.keyed import read_table, stored_days, table_exists
 
 D = T.DoubleType()
 
@@ -196,6 +196,10 @@ class Warehouse:
         """The table in its declared column order, or an empty frame when absent."""
         return read_table(self.spark, self.path(name), self.schema(name))
 
+    def days(self, name: str) -> DataFrame:
+        """(run_date, n_rows) of the days that a day-keyed table holds, without opening its data files."""
+        return stored_days(self.spark, self.path(name))
+
     def ensure(self, names: list[str] | None = None) -> dict:
         """Create the named tables (all by default) as empty tables when absent.
 

@@ -13,8 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC times, adaptive execution with skew handling, and
-# dynamic partition overwrite so a keyed write replaces only the days it touches.
+# Settings every job relies on: UTC times, adaptive execution with skew handling, dynamic
+# partition overwrite so a ledger write replaces only its run, and folder listings in tasks of many folders.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

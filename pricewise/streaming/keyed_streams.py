@@ -1,13 +1,13 @@
 """Structured Streaming loads of the raw feed into keyed tables.
 
-Each micro-batch is merged into a day-partitioned Parquet table with ``foreachBatch``:
-only the days a batch touches are rebuilt (stored rows of those days plus the batch, one
-version per key) and overwritten with dynamic partition overwrite.  The merge keeps the
+Each micro-batch is merged into a keyed Parquet table with ``foreachBatch``: only the buckets
+that a batch touches are rebuilt (their stored rows plus the batch, one version per key).  The
+merge keeps the
 version with the earliest (insert-ignore) or latest (upsert) ``created_at`` of each key, so
 the result does not depend on batch boundaries or arrival order and no row is ever dropped
 as late: there is no watermark, the table itself is the state.
 
-Replaying a batch after a failure rewrites the same days with the same rows, so together
+Replaying a batch after a failure rewrites the same buckets with the same rows, so together
 with the query checkpoint a restart resumes without loss or repetition.
 """
 
@@ -16,13 +16,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewise import recipe
 from pricewise.functions.features import engineer_features, feature_table_columns
-from pricewise.operators.keyed import finish_stopped_writes, read_table, replace_days
+from pricewise.operators.keyed import read_table, rebuild
 from pricewise.operators.versions import first_version, latest_version
 from pricewise.plans.warehouse import FEATURE_SCHEMA, RAW_SCHEMA
 from pricewise.session import fresh_workspace
@@ -52,22 +51,13 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return raw_stream(spark, location.getParent().toString(), location.getName(), max_files_per_trigger)
 
 
-def _merge_days(table_path: str, pick: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that rebuilds the touched days of ``table_path``."""
+def _merge_into(table_path: str, pick: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that rebuilds the touched buckets of ``table_path``."""
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         incoming = batch.persist()
         try:
-            if incoming.isEmpty():
-                return
-            schema = RAW_SCHEMA if "log1p_medv" not in incoming.columns else FEATURE_STATE_SCHEMA
-            finish_stopped_writes(spark, table_path)
-            stored = read_table(spark, table_path, schema)
-            touched = incoming.select("run_date").distinct()
-            current = stored.join(F.broadcast(touched), "run_date", "left_semi")
-            rebuilt = pick(current.unionByName(incoming.select(*stored.columns)))
-            replace_days(rebuilt, table_path)
+            rebuild(batch.sparkSession, table_path, incoming, recipe.KEYS, lambda stored, new: pick(stored.unionByName(new)))
         finally:
             incoming.unpersist()
 
@@ -76,7 +66,7 @@ def _merge_days(table_path: str, pick: Callable[[DataFrame], DataFrame]) -> Call
 
 def keep_first_versions(feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the earliest-created version of every key of the stream in ``table_path``."""
-    merge = _merge_days(table_path, lambda df: first_version(df, recipe.KEYS))
+    merge = _merge_into(table_path, lambda df: first_version(df, recipe.KEYS))
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -95,7 +85,7 @@ def keep_latest_features(feed: DataFrame, table_path: str, checkpoint: str, avai
     def prepare(batch: DataFrame) -> DataFrame:
         return engineer_features(latest_version(batch, recipe.KEYS), keep=["created_at"])
 
-    merge = _merge_days(table_path, pick)
+    merge = _merge_into(table_path, pick)
     stream = feed.writeStream.foreachBatch(lambda batch, epoch: merge(prepare(batch), epoch))
     writer = stream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

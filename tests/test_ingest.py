@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricewise.operators import days as day_ops
-from pricewise.operators.keyed import insert_ignore, read_table, upsert
+from pricewise.operators.keyed import insert_ignore, read_table, stored_days, unused_writes, upsert, write_days
 from pricewise.operators.sampling import assign_dense_ids, stratified_split, holdout_quotas
 from pricewise.plans import ingest
 from pricewise.plans.warehouse import Warehouse
@@ -86,20 +87,45 @@ def test_insert_ignore_and_upsert_known_case(spark):
     assert {r.house_id: r.v for r in read_table(spark, b).collect()} == {1: "a", 2: "x", 3: "y"}
 
 
+def _files_read(df, part=""):
+    return {f: os.stat(f.removeprefix("file:").replace("//", "/")).st_mtime_ns for f in df.inputFiles() if part in f}
+
+
 def test_upsert_leaves_untouched_days_alone(spark):
     path = fresh_workspace(spark, "test-upsert") + "/t"
     rows = spark.createDataFrame(
         [(date(2025, 1, d), 1, "old", 1) for d in (1, 2)], "run_date date, house_id long, v string, created_at int"
     )
     insert_ignore(spark, path, rows, KEY)
-    import os
-
-    day2 = [f for f in os.listdir(path.replace("file:", "") + "/run_date=2025-01-02") if f.endswith(".parquet")]
+    day2 = _files_read(read_table(spark, path), "run_date=2025-01-02")
     upsert(spark, path, spark.createDataFrame([(date(2025, 1, 1), 1, "new", 2)], rows.schema), KEY)
-    assert [f for f in os.listdir(path.replace("file:", "") + "/run_date=2025-01-02") if f.endswith(".parquet")] == day2
+    assert _files_read(read_table(spark, path), "run_date=2025-01-02") == day2 != {}
     assert {r.run_date.day: r.v for r in read_table(spark, path).collect()} == {1: "new", 2: "old"}
 
 
+def test_one_correction_rewrites_one_bucket(spark):
+    path = fresh_workspace(spark, "test-buckets") + "/t"
+    schema = "run_date date, house_id long, v string, created_at int"
+    rows = [(date(2025, 1, d), h, "old", 1) for d in (1, 2) for h in range(200)]
+    spark.conf.set("pricewise.buckets", 8)
+    try:
+        insert_ignore(spark, path, spark.createDataFrame(rows, schema), KEY)
+    finally:
+        spark.conf.unset("pricewise.buckets")
+    before = _files_read(read_table(spark, path))
+    assert len(before) == 16
+    written = upsert(spark, path, spark.createDataFrame([(date(2025, 1, 1), 7, "new", 2)], schema), KEY)
+    after = _files_read(read_table(spark, path))
+    assert len(before.items() & after.items()) == 15 and len(after) == 16
+    assert 1 < written["rows_written"] < 60
+    found = read_table(spark, path)
+    assert found.count() == 400 and [tuple(r) for r in found.where("v = 'new'").select(*KEY).collect()] == [(date(2025, 1, 1), 7)]
+    assert {r.n_rows for r in stored_days(spark, path).collect()} == {200}
+    write_days(spark.createDataFrame([(date(2025, 1, 2), 3, "only", 3)], schema), path, "overwrite")
+    assert read_table(spark, path).where("run_date = '2025-01-02'").count() == 1
+    assert len(unused_writes(spark, path)) == 0  # day 1 still needs parts of both earlier writes
+
+
 def test_dense_ids_cover_range_regardless_of_partitioning(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000 + 10).alias("house_id")).repartition(13)
     ids = assign_dense_ids(df, ["house_id"]).collect()
@@ -187,7 +213,6 @@ def test_snapshot_load_refuses_missing_columns_and_normalises_names(spark, small
 
 
 def test_day_range_scan_prunes_partitions(spark, small_tables):
-    from pricewise.operators.keyed import write_days
     from pricewise.sources.tables import range_scan
 
     path = fresh_workspace(spark, "test-prune") + "/raw"

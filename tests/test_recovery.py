@@ -29,23 +29,42 @@ def _rows(spark, values):
     return spark.createDataFrame([(date(2026, 1, d), h, v, at) for d, h, v in values], SCHEMA)
 
 
-def test_stopped_upsert_loses_no_row(spark, monkeypatch):
+WRITES = {
+    "insert": lambda spark, path, rows: keyed.insert_ignore(spark, path, rows, recipe.KEYS),
+    "upsert": lambda spark, path, rows: upsert(spark, path, rows, recipe.KEYS),
+    "overwrite": lambda spark, path, rows: write_days(rows, path, "overwrite"),
+}
+
+
+@pytest.mark.parametrize("stopped", WRITES)
+@pytest.mark.parametrize("next_write", WRITES)
+def test_stopped_writes_change_nothing_and_never_return(spark, monkeypatch, stopped, next_write):
     path = f"{fresh_workspace(spark, 'test-stop')}/t"
     upsert(spark, path, _rows(spark, [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]), recipe.KEYS)
 
-    def stop_after_removal(rows, table, mode, day_col):
-        files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        assert files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/run_date=2026-01-01"), True)
+    def values():
+        found = read_table(spark, path, _rows(spark, []).schema).collect()
+        return sorted((r.run_date.day, r.house_id, r.v) for r in found)
+
+    stored = values()
+    reader = read_table(spark, path)
+
+    def stop(*args):
         raise OSError("stopped")
 
-    monkeypatch.setattr(keyed, "write_days", stop_after_removal)
-    with pytest.raises(OSError):
-        upsert(spark, path, _rows(spark, [(1, 2, "B")]), recipe.KEYS)
-    monkeypatch.setattr(keyed, "write_days", write_days)
-    upsert(spark, path, _rows(spark, [(2, 5, "d")]), recipe.KEYS)
-    found = sorted((r.run_date.day, r.house_id, r.v) for r in read_table(spark, path, _rows(spark, []).schema).collect())
-    assert found == [(1, 1, "a"), (1, 2, "B"), (2, 1, "c"), (2, 5, "d")]
-    assert keyed.finish_stopped_writes(spark, path) == 0
+    with monkeypatch.context() as patched:  # all data files are written, the list of writes is not
+        patched.setattr(keyed, "_list_write", stop)
+        with pytest.raises(OSError):
+            WRITES[stopped](spark, path, _rows(spark, [(1, 2, "old"), (1, 3, "old")]))
+    assert values() == stored and len(keyed.unused_writes(spark, path)) == 1
+    WRITES[next_write](spark, path, _rows(spark, [(1, 2, "new"), (2, 5, "d")]))
+    expected = {
+        "insert": [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 5, "d")],
+        "upsert": [(1, 1, "a"), (1, 2, "new"), (2, 1, "c"), (2, 5, "d")],
+        "overwrite": [(1, 2, "new"), (2, 5, "d")],
+    }
+    assert values() == expected[next_write]
+    assert reader.count() == len(stored)  # a query that began before the write still sees the old rows
 
 
 def test_streams_read_folder_tables(spark, small_tables):
