@@ -96,6 +96,30 @@ def lookup_runs(registry: DataFrame, run_ids: DataFrame) -> DataFrame:
     return runs.join(wanted, "run_id", "left_semi")
 
 
+def run_predictions(preds: DataFrame, run_id: str) -> DataFrame:
+    """The stored predictions of one run, once each; a run without any is an error."""
+    found = distinct_predictions(preds.where(F.col("run_id") == run_id))
+    if found.isEmpty():
+        raise LookupError(f"run {run_id} has no stored predictions")
+    return found.select(*preds.columns)
+
+
+def best_run(preds: DataFrame, run_ids: Sequence[str]) -> DataFrame:
+    """One row: the run of a list with the lowest price-scale RMSE (ties to the smallest run_id), its
+    errors, and the whole list in that order.  An empty list, or a run without predictions, is an error."""
+    listed = sorted(set(run_ids))
+    if not listed:
+        raise ValueError("no runs to choose from")
+    measured = price_scale_metrics(distinct_predictions(preds.where(F.col("run_id").isin(listed))))
+    order = ["rmse_medv", "run_id", "model_name", "target_col", "mae_medv"]
+    ranked = cut_lineage(measured.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("runs")))
+    missing = sorted(set(listed) - {r["run_id"] for r in ranked.first()["runs"]})
+    if missing:
+        raise LookupError(f"runs without predictions: {missing}")
+    best = [F.col("runs")[0][name].alias(f"best_{name}") for name in ("run_id", "model_name", "target_col", "rmse_medv", "mae_medv")]
+    return ranked.select(*best, F.col("runs.run_id").alias("ranking"))
+
+
 def latest_runs(registry: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
     """Newest run of each model family (latest created_at, ties to the greatest run_id)."""
     runs = distinct_runs(registry)

@@ -211,6 +211,28 @@ def prediction_column(model: LinearModel) -> Column:
     return F.when(is_complete([f for f, _ in used]), expr)
 
 
+def model_weights(coefficients: DataFrame) -> DataFrame:
+    """(run_id, weights): the coefficients of each stored model as one struct, with its ``intercept``."""
+
+    def weight(term: str, name: str) -> Column:
+        return F.max(F.when(F.col("term") == term, F.col("coefficient"))).alias(name)
+
+    terms = [weight(recipe.INTERCEPT, "intercept"), *[weight(f, f) for f in recipe.FEATURES]]
+    return coefficients.groupBy("run_id").agg(*terms).select("run_id", F.struct("intercept", *recipe.FEATURES).alias("weights"))
+
+
+def weighted_sum(weights: str) -> Column:
+    """Prediction, on its own target scale, that the model in a ``weights`` column gives a feature row.
+
+    Features with a NULL weight are not used; NULL if a used feature is NULL or NaN.
+    """
+    total = F.col(f"{weights}.intercept")
+    for feature in recipe.FEATURES:
+        weight, value = F.col(f"{weights}.{feature}"), F.col(feature).cast("double")
+        total = total + F.when(weight.isNull(), 0.0).when(~F.isnan(value), weight * value)
+    return total
+
+
 def _double_literal(value: float) -> str:
     return f"({float(value)!r}D)"
 

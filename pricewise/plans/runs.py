@@ -91,6 +91,44 @@ SELECT DISTINCT * FROM model_registry WHERE run_id IN (SELECT run_id FROM model_
 """
 
 
+def run_predictions_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored validation predictions of the active champion."""
+    return ops.run_predictions(read_source(spark, tables, "run_predictions"), active_champion_report(spark, tables).first()["run_id"])
+
+
+RUN_PREDICTIONS_SQL = """
+SELECT DISTINCT * FROM run_predictions WHERE run_id = (
+  SELECT c.run_id FROM model_champion c SEMI JOIN model_registry r USING (run_id)
+  WHERE c.is_active ORDER BY c.promoted_at DESC, c.champion_id DESC LIMIT 1
+)
+"""
+
+
+def best_new_run_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The best of the runs registered since the active champion was promoted."""
+    champion = F.broadcast(active_champion_report(spark, tables).select("promoted_at"))  # one row
+    newer = read_source(spark, tables, "model_registry").join(champion, F.col("created_at") > F.col("promoted_at"))
+    return ops.best_run(read_source(spark, tables, "run_predictions"), [r["run_id"] for r in newer.select("run_id").distinct().collect()])
+
+
+BEST_NEW_RUN_SQL = f"""
+WITH {_PRICE_SCALE_CTE},
+champion AS (
+  SELECT c.promoted_at FROM model_champion c SEMI JOIN model_registry r USING (run_id)
+  WHERE c.is_active ORDER BY c.promoted_at DESC, c.champion_id DESC LIMIT 1
+),
+errors AS (
+  SELECT p.run_id, r.model_name, r.target_col, avg(abs(medv_true - medv_pred)) AS mae, sqrt(avg((medv_true - medv_pred) ^ 2)) AS rmse
+  FROM p JOIN (SELECT DISTINCT run_id, model_name, target_col, created_at FROM model_registry) r ON p.run_id = r.run_id
+  WHERE r.created_at > (SELECT promoted_at FROM champion) GROUP BY ALL
+)
+SELECT first(run_id ORDER BY rmse, run_id) AS best_run_id, first(model_name ORDER BY rmse, run_id) AS best_model_name,
+       first(target_col ORDER BY rmse, run_id) AS best_target_col, min(rmse) AS best_rmse_medv,
+       first(mae ORDER BY rmse, run_id) AS best_mae_medv, list(run_id ORDER BY rmse, run_id) AS ranking
+FROM errors
+"""
+
+
 def active_champion_report(spark: SparkSession, tables: str) -> DataFrame:
     """The champion now in force with its model location."""
     return ops.active_champion(read_source(spark, tables, "model_champion"), read_source(spark, tables, "model_registry"))

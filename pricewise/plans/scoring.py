@@ -2,8 +2,7 @@
 
 Scoring is a scan and a projection: the model is ~19 coefficients read once on the driver
 and inlined as literals, so no join, shuffle or Python runs per row.  Publishing upserts the
-scored days into the published-scores table (only those days are rewritten), then the
-serving table, then exports.
+scores into the published-scores table, then the serving table, then exports.
 """
 
 from __future__ import annotations
@@ -18,10 +17,11 @@ from pricewise import recipe
 from pricewise.functions.features import feature_table_columns
 from pricewise.functions.timestamps import timestamp_literal, utc_now
 from pricewise.operators import ledger as ledger_ops
-from pricewise.operators.keyed import current_rows_sql, upsert, write_days
+from pricewise.operators.keyed import current_rows_sql, write_days
 from pricewise.operators.linear import LinearModel, prediction_column, prediction_sql
 from pricewise.plans.features import FEATURE_ROWS_SQL, feature_rows
 from pricewise.plans.ledger import Ledger
+from pricewise.plans.publishing import deliver, publish
 from pricewise.plans.runs import score_freshness
 from pricewise.plans.warehouse import Warehouse
 from pricewise.session import fresh_workspace
@@ -35,13 +35,15 @@ def batch_predict(features: DataFrame, model: LinearModel, run_id: str, start: d
     return rows.select(*recipe.KEYS, F.lit(run_id).alias("run_id"), prediction_column(model).alias("y_pred"))
 
 
-def champion_scores(features: DataFrame, ledger: Ledger, start: date | None, end: date | None, now: datetime) -> DataFrame:
-    """Score a day range with the active champion in the published-scores layout.
+def champion_scores(
+    features: DataFrame, ledger: Ledger, start: date | None, end: date | None, now: datetime, champion: dict | None = None
+) -> DataFrame:
+    """Score a day range with ``champion``, by default the active one, in the published-scores layout.
 
     Log-target models give y_pred_log1p and predicted_medv = exp(p) - 1; price-target models
     leave y_pred_log1p NULL.  Other targets fail the job.
     """
-    champ = ledger.active_champion()
+    champ = champion or ledger.active_champion()
     model = ledger.model(champ["run_id"])
     target = champ["target_col"]
     if target not in recipe.TARGETS:
@@ -69,33 +71,26 @@ def score_and_publish(
     now: datetime | None = None,
     serving=None,
     export_base: str | None = None,
+    champion: dict | None = None,
 ) -> dict:
-    """Score [start, end] with the active champion and upsert gold, then serving, then export.
+    """Score [start, end] with ``champion``, by default the active one, and upsert gold, then serving, then export.
 
-    An empty range writes nothing.  ``serving`` is an optional JDBC target with an
-    ``upsert(df)`` method; ``export_base`` turns on CSV and Parquet exports of gold.
+    Without rows to score nothing is published, but ``serving``, an optional JDBC target with an
+    ``upsert(df)`` method, still gets what earlier runs failed to deliver.  ``export_base`` turns on
+    CSV and Parquet exports of gold.
     """
     now = now or utc_now()
-    scores = champion_scores(features, ledger, start, end, now).persist()
-    try:
-        counts = scores.agg(
-            F.count(F.lit(1)).alias("rows_scored"),
-            F.count(F.when(F.col("predicted_medv").isNull(), 1)).alias("rows_null_prediction"),
-        ).first()
-        result = {"rows_scored": int(counts["rows_scored"]), "rows_null_prediction": int(counts["rows_null_prediction"])}
-        if result["rows_scored"] == 0:
-            return {**result, "gold": None, "serving": None, "exports": []}
-        result["gold"] = upsert(wh.spark, wh.path("gold"), scores, recipe.KEYS, order_col=None)
-        result["serving"] = serving.upsert(scores) if serving is not None else None
-        exports = []
-        if export_base is not None:
-            gold = wh.read("gold")
-            for fmt in ("csv", "parquet"):
-                exports.append(export_table(gold, "gold.housing_predictions_daily", fmt, export_base).__dict__)
-        result["exports"] = exports
-        return result
-    finally:
-        scores.unpersist()
+    scores = champion_scores(features, ledger, start, end, now, champion)
+    if scores.isEmpty():
+        delivered = deliver(wh, serving) if serving is not None else None
+        return {"rows_scored": 0, "rows_null_prediction": 0, "gold": None, "serving": delivered, "exports": []}
+    result = publish(wh, scores, start, end, now, serving)
+    exports = []
+    if export_base is not None:
+        gold = wh.read("gold")
+        for fmt in ("csv", "parquet"):
+            exports.append(export_table(gold, "gold.housing_predictions_daily", fmt, export_base).__dict__)
+    return {**result, "exports": exports}
 
 
 def rescore_stale_days(

@@ -4,8 +4,10 @@ A warehouse is a folder with one sub-folder per layer, one Parquet table per rel
 
     public/daily_housing_raw        raw feed, key (run_date, house_id), first write wins
     public/housing_features         derived features, last write wins
+    public/incomplete_house_days    keys set aside, with what they lack; complete_house_days: the others
     bronze/housing_features         warehouse copy of the features, first write wins
     gold/housing_predictions_daily  published scores, last write wins
+    gold/publications, gold/deliveries   what was published, and what each serving table has had
     gold/housing_prediction_history every day by the champion then in force, first write wins
     ml/model_registry, ml/metrics, ml/predictions, ml/model_coefficients   run ledger (append)
     ml/champion_promotions          promotion log (append)
@@ -64,6 +66,32 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = T.StructType(
+    KEY_FIELDS
+    + [
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("missing_columns", T.ArrayType(T.StringType())),
+        T.StructField("released_at", T.TimestampType()),
+    ]
+)
+
+PUBLICATION_SCHEMA = T.StructType(
+    [
+        T.StructField("number", T.LongType()),
+        T.StructField("start_dt", T.DateType()),
+        T.StructField("end_dt", T.DateType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("serving_table", T.StringType()),
+        T.StructField("number", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+
 REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -156,9 +184,13 @@ FORMULA_SCHEMA = T.StructType(
 TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "raw": ("public/daily_housing_raw", RAW_SCHEMA, "run_date"),
     "features": ("public/housing_features", FEATURE_SCHEMA, "run_date"),
+    "quarantine": ("public/incomplete_house_days", QUARANTINE_SCHEMA, "run_date"),
+    "usable": ("public/complete_house_days", FEATURE_SCHEMA, "run_date"),
     "bronze": ("bronze/housing_features", FEATURE_SCHEMA, "run_date"),
     "gold": ("gold/housing_predictions_daily", SCORE_SCHEMA, "run_date"),
     "history": ("gold/housing_prediction_history", HISTORY_SCHEMA, "run_date"),
+    "publications": ("gold/publications", PUBLICATION_SCHEMA, None),
+    "deliveries": ("gold/deliveries", DELIVERY_SCHEMA, None),
     "registry": ("ml/model_registry", REGISTRY_SCHEMA, "run_id"),
     "metrics": ("ml/metrics", METRICS_SCHEMA, "run_id"),
     "predictions": ("ml/predictions", PREDICTION_SCHEMA, "run_id"),
