@@ -7,6 +7,8 @@ it and keep the outcome.  Dates are ISO days; ``--now`` pins the job clock for r
     retrain   weekly challenger for an anchor Monday, promoted only if clearly better
     promote   make a recorded run the champion (the first champion is set this way)
     score     score a day range with the champion and publish it (gold, exports)
+    sync      new feature rows of a database -> warehouse table
+    reconcile all differences between a database and the warehouse table, repaired
     export    export one warehouse table as CSV or Parquet
 """
 
@@ -42,6 +44,7 @@ def parser() -> argparse.ArgumentParser:
     ingest = sub.add_parser("ingest", help="bring raw, features and warehouse up to date")
     common(ingest)
     ingest.add_argument("--feed", required=True, help="Parquet path of the raw feed")
+    ingest.add_argument("--new-files", action="store_true", help="read only feed files that arrived since the last such run")
     ingest.add_argument("--snapshot", required=True, help="Parquet path of the house snapshot")
     ingest.add_argument("--start", type=_day, default=recipe.FEED_START)
     ingest.add_argument("--end", type=_day, default=None, help="default: today")
@@ -68,6 +71,16 @@ def parser() -> argparse.ArgumentParser:
     score.add_argument("--serving-properties", default=None, help="JSON file with connection properties such as user and password")
     score.add_argument("--export-base", default=None, help="folder for CSV and Parquet exports of gold")
 
+    for name, text in (("sync", "copy new feature rows from a database"), ("reconcile", "repair all differences from a database")):
+        source = sub.add_parser(name, help=text)
+        common(source)
+        source.add_argument("--source-url", required=True, help="JDBC URL of the database that holds the feature table")
+        source.add_argument("--source-table", default="HOUSING_FEATURES")
+        source.add_argument("--source-properties", default=None, help="JSON file with connection properties such as user and password")
+        source.add_argument("--nan-flags", action="store_true", help="the table keeps NaN as NULL with a flag column")
+        source.add_argument("--start", type=_day, default=recipe.FEED_START)
+        source.add_argument("--end", type=_day, default=None, help="default: today")
+
     export = sub.add_parser("export", help="export a warehouse table")
     common(export)
     export.add_argument("--table", required=True, choices=["raw", "features", "bronze", "gold"])
@@ -87,13 +100,15 @@ def run(args: argparse.Namespace, spark) -> dict:
         from pricewise.plans import ingest
 
         end = args.end or date.today()
-        feed = spark.read.parquet(args.feed)
+        feed = args.feed if args.new_files else spark.read.parquet(args.feed)
         snapshot = spark.read.parquet(args.snapshot)
         return ingest.daily_ingest(wh, feed, snapshot, args.start, end, args.sample_size, args.seed, args.now)
     if args.job == "retrain":
         from pricewise.plans import training
+        from pricewise.plans.fit_sums import refreshed_fit_sums
 
-        return training.retrain_and_promote(ledger, wh.read("features"), args.anchor, args.alpha, args.min_improvement, args.now)
+        sums = refreshed_fit_sums(wh)
+        return training.retrain_and_promote(ledger, wh.read("features"), args.anchor, args.alpha, args.min_improvement, args.now, sums)
     if args.job == "promote":
         return ledger.promote(args.run_id, reason=args.reason, now=args.now)
     if args.job == "score":
@@ -109,6 +124,15 @@ def run(args: argparse.Namespace, spark) -> dict:
         return scoring.score_and_publish(
             wh, ledger, wh.read("features"), start, end, args.now, serving=serving, export_base=args.export_base
         )
+    if args.job in ("sync", "reconcile"):
+        from pricewise.plans import ingest, reconcile
+
+        properties = json.loads(Path(args.source_properties).read_text()) if args.source_properties else None
+        source = args.source_url, args.source_table, args.start, args.end or date.today()
+        if args.job == "sync":
+            return ingest.sync_from_serving(wh, *source, nan_safe=args.nan_flags, properties=properties)
+        found = reconcile.reconcile_with_serving(wh, *source, nan_safe=args.nan_flags, properties=properties)
+        return {row["difference"]: row["count"] for row in found.groupBy("difference").count().collect()}
     if args.job == "export":
         from pricewise.sources.export import export_table
 

@@ -1,6 +1,6 @@
-"""Linear models fitted from sufficient statistics.
+"""Linear models fitted from one pass over the rows.
 
-One aggregate pass collects, per group, the row count and the sums of x, y, x*x', x*y and
+For ridge, one aggregate pass collects, per group, the row count and the sums of x, y, x*x', x*y and
 y*y over complete rows.  That is 2 + 2p + p(p+1)/2 numbers per group whatever the row count,
 so only feature-sized matrices reach the driver, where a (p+1) x (p+1) system is solved.
 Because the sums add up, per-day sums can be rolled into any window of days without
@@ -11,8 +11,8 @@ Solvers:
 - ``ridge``: minimise SSE + alpha * sum(w^2) on features centred and divided by their
   population (ddof=0) or sample (ddof=1) deviation, intercept unpenalised; returned on the
   raw feature scale.
-- ``least_squares``: ordinary least squares with intercept; a feature that is (numerically) a
-  linear combination of the intercept and earlier kept features is aliased and gets None.
+- ``least_squares``: ordinary least squares with intercept, from a QR factorisation; a feature that is
+  a linear combination of the intercept and earlier features is aliased and gets None.
 
 Models are stored as data: ``(position, term, coefficient)`` rows with position 0 the
 intercept, so scoring is a single projection (``prediction_column``).
@@ -20,22 +20,22 @@ intercept, so scoring is a single projection (``prediction_column``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricewise import recipe
 from pricewise.functions.features import is_complete
 
-# Relative residual variance below which a column counts as aliased (exactly collinear).
-ALIAS_TOLERANCE = 1e-7
-# The same for residuals taken row by row, which are far more exact than differences of sums.
+# Residual variance, as a share of its own, below which a column is a combination of earlier ones.
 EXACT_TOLERANCE = 1e-14
-# Variance, relative to the squared mean, below which sums cannot tell a column from a constant.
+# Variance, relative to the squared mean, below which a column is a constant.
 LEAST_VARIATION = 1e-12
+MERGE_TASKS = 16
 
 
 def moment_columns(features: Sequence[str], target: str) -> list[Column]:
@@ -136,69 +136,58 @@ def glmnet_penalty(m: Moments, penalty: float) -> float:
     return m.n * penalty / sd_y
 
 
-def least_squares(m: Moments, features: Sequence[str], tolerance: float = ALIAS_TOLERANCE) -> LinearModel:
-    """OLS with intercept; aliased columns (left to right) get a None coefficient."""
-    p = len(features)
-    kept: list[int] = []
-    for j in range(p):
-        cjj = m.cxx[j, j]
-        if not cjj > LEAST_VARIATION * m.n * m.mean_x[j] ** 2:
-            continue
-        if kept:
-            ckk = m.cxx[np.ix_(kept, kept)]
-            ckj = m.cxx[kept, j]
-            resid = cjj - ckj @ np.linalg.solve(ckk, ckj)
-        else:
-            resid = cjj
-        if resid / cjj > tolerance:
-            kept.append(j)
-    beta = np.full(p, np.nan)
-    if kept:
-        sd = np.sqrt(np.diag(m.cxx)[kept])
-        r = m.cxx[np.ix_(kept, kept)] / np.outer(sd, sd)
-        w = np.linalg.solve(r, m.cxy[kept] / sd)
-        beta[kept] = w / sd
-    coefs = [None if np.isnan(b) else float(b) for b in beta]
-    intercept = float(m.mean_y - sum(m.mean_x[j] * beta[j] for j in kept))
-    return LinearModel(list(features), intercept, coefs)
-
-
-def least_squares_of_rows(rows: DataFrame, m: Moments, features: Sequence[str], target: str) -> LinearModel:
-    """OLS that drops exactly collinear columns only, not nearly collinear ones.
-
-    ``m`` holds the statistics of ``rows``.  Columns that look collinear in them are replaced by
-    their residuals on the earlier clear columns, computed row by row in another pass: a residual
-    that is more than rounding noise is a feature of its own.
+def _add_to_triangle(triangle: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.vstack([triangle, rows]), mode="r")
+
+
+def qr_triangle(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The triangular factor of the matrix with a column of ones and then ``columns``.
+
+    It keeps all that a least-squares fit needs, with the digits that sums of squares lose.  Each task
+    reduces its rows to one small triangle; these are stacked and reduced again in ``MERGE_TASKS``
+    tasks and then on the driver.
     """
-    clear = {j for j, c in enumerate(least_squares(m, features).coefficients) if c is not None}
-    while len(clear) < len(features):
-        slopes, columns = {}, []
-        for j, name in enumerate(features):
-            column = F.col(name).cast("double")
-            if j not in clear:
-                on = [k for k in sorted(clear) if k < j]
-                fitted = np.linalg.solve(m.cxx[np.ix_(on, on)], m.cxx[on, j]) if on else []
-                slopes[j] = dict(zip(on, map(float, fitted)))
-                column = column - F.lit(float(m.mean_x[j]))
-                for k, slope in slopes[j].items():
-                    column = column - F.lit(slope) * (F.col(features[k]).cast("double") - F.lit(float(m.mean_x[k])))
-            columns.append(column.alias(f"x_{j}"))
-        names = [f"x_{j}" for j in range(len(features))]
-        exact = Moments.from_row(moment_sums(rows.select(*columns, F.col(target).alias("y")), names, "y").first(), len(features))
-        for j in slopes:
-            if exact.cxx[j, j] <= EXACT_TOLERANCE * max(m.cxx[j, j], LEAST_VARIATION * m.n * m.mean_x[j] ** 2):
-                exact.cxx[j, :] = exact.cxx[:, j] = 0.0
-        model = least_squares(exact, features)
-        dropped = {j for j in clear if model.coefficients[j] is None}
-        if not dropped:
-            for j, on in slopes.items():
-                if (weight := model.coefficients[j]) is not None:
-                    model.intercept -= weight * float(m.mean_x[j] - sum(b * m.mean_x[k] for k, b in on.items()))
-                    for k, b in on.items():
-                        model.coefficients[k] -= weight * b
-            return model
-        clear -= dropped  # collinear with a residual: judge them by their own residuals too
-    return least_squares(m, features)
+    width = len(columns) + 1
+
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangle = np.zeros((0, width))
+        for batch in batches:
+            triangle = _add_to_triangle(triangle, np.column_stack([np.ones(len(batch)), *(c.to_numpy(False) for c in batch.columns)]))
+        yield pa.record_batch({"triangle": [triangle.tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangle = np.zeros((0, width))
+        for batch in batches:
+            for part in batch["triangle"].to_pylist():
+                triangle = _add_to_triangle(triangle, np.frombuffer(part).reshape(-1, width))
+        yield pa.record_batch({"triangle": [triangle.tobytes()]})
+
+    parts = rows.select(*[F.col(c).cast("double") for c in columns]).mapInArrow(reduce_rows, "triangle binary")
+    merged = parts.repartition(MERGE_TASKS).mapInArrow(merge, "triangle binary").collect()
+    last = next(merge(iter([pa.record_batch({"triangle": [bytes(row["triangle"]) for row in merged]})])))
+    return np.frombuffer(last["triangle"][0].as_py()).reshape(-1, width)
+
+
+def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+    """OLS with intercept over complete rows, which are read once.
+
+    A feature that is exactly a linear combination of the intercept and earlier features, up to
+    rounding, gets a None coefficient; nearly collinear ones are kept.
+    """
+    triangle = qr_triangle(rows, [*features, target])
+    if len(triangle) == 0:
+        raise ValueError("no complete rows to fit on")
+    triangle = np.vstack([triangle, np.zeros((len(features) + 2 - len(triangle), len(features) + 2))])
+    kept = []
+    for j in range(1, len(features) + 1):
+        spread = triangle[1 : j + 1, j] @ triangle[1 : j + 1, j]  # squared distance from the mean
+        if spread > LEAST_VARIATION * triangle[0, j] ** 2 and triangle[j, j] ** 2 > EXACT_TOLERANCE * spread:
+            kept.append(j)
+    used = triangle[:, [0, *kept]]
+    scale = np.linalg.norm(used, axis=0)
+    found = np.linalg.lstsq(used / scale, triangle[:, -1], rcond=None)[0] / scale
+    weights = dict(zip(kept, map(float, found[1:])))
+    return LinearModel(list(features), float(found[0]), [weights.get(j + 1) for j in range(len(features))])
 
 
 def prediction_column(model: LinearModel) -> Column:

@@ -29,6 +29,7 @@ from pricewise.session import cut_lineage, fresh_workspace
 from pricewise.sources import jdbc
 from pricewise.sources.snapshot import load_snapshot
 from pricewise.sources.tables import range_scan, read_source
+from pricewise.streaming.sources import run_to_end, table_stream
 
 
 def load_feed(wh: Warehouse, feed: DataFrame, start: date | None = None, end: date | None = None) -> dict:
@@ -41,6 +42,21 @@ def load_feed(wh: Warehouse, feed: DataFrame, start: date | None = None, end: da
     return insert_ignore(wh.spark, wh.path("raw"), rows, recipe.KEYS)
 
 
+def load_new_files(wh: Warehouse, feed_path: str) -> dict:
+    """Insert-ignore the feed files that arrived since the last call; earlier files are not read again.
+
+    Progress is kept in the warehouse folder.  A stopped load goes on where it was.
+    """
+    loaded: list[dict] = []
+
+    def load(batch: DataFrame, _: int) -> None:
+        loaded.append(load_feed(Warehouse(batch.sparkSession, wh.root), batch))
+
+    stream = table_stream(wh.spark, feed_path).writeStream.foreachBatch(load)
+    run_to_end(stream.option("checkpointLocation", f"{wh.root}/progress/raw_feed").trigger(availableNow=True).start())
+    return {name: sum(batch[name] for batch in loaded) for name in ("rows_inserted", "rows_ignored")}
+
+
 def sample_days(spark: SparkSession, snapshot: DataFrame, days: DataFrame, n: int, seed: int) -> DataFrame:
     """Snapshot rows drawn for each day: ``min(n, N)`` distinct houses per day.
 
@@ -171,7 +187,7 @@ def load_batches(wh: Warehouse, name: str, batches: dict[str, DataFrame]) -> dic
 
 def daily_ingest(
     wh: Warehouse,
-    feed: DataFrame,
+    feed: DataFrame | str,
     snapshot: DataFrame,
     start: date = recipe.FEED_START,
     end: date = recipe.FEED_END,
@@ -180,9 +196,13 @@ def daily_ingest(
     loaded_at: datetime | None = None,
     sync: bool = True,
 ) -> dict:
-    """Bring raw, features and the warehouse up to date, in that order."""
+    """Bring raw, features and the warehouse up to date, in that order.
+
+    Of a ``feed`` given by its path only new files are read, with all their days; of a DataFrame all
+    rows from ``start`` to ``end`` are compared with the raw table.
+    """
     created = wh.ensure(["raw", "features", "bronze"])
-    loaded = load_feed(wh, feed, start, end)
+    loaded = load_new_files(wh, feed) if isinstance(feed, str) else load_feed(wh, feed, start, end)
     filled = backfill_raw(wh, snapshot, start, end, n, seed, loaded_at)
     featured = backfill_features(wh, wh.read("raw"), start, end, wh.days("raw"))
     synced = incremental_sync(wh, wh.read("features"), start, end) if sync else {"status": "skipped"}

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -152,6 +153,29 @@ class Ledger:
         self._write_run_rows("registry", registry_row.coalesce(1))
         return {"run_id": run_id, "model_path": model_path, "metrics": metrics}
 
+    def record_runs(self, runs: Sequence[dict], predictions: DataFrame, model_name: str, target_col: str) -> None:
+        """Record many runs of one model family at once, in the same order as ``record_run``.
+
+        Each run has run_id, model, n_train, params and created_at; ``predictions`` holds all their
+        validation rows (run_id, keys, y_true, y_pred).
+        """
+        spark = self.spark
+        facts = [
+            (r["run_id"], model_name, target_col, json.dumps(r["params"], default=str), json.dumps(r["model"].features), "silver.housing_score",
+             "silver.housing_score", f"{self.wh.path('coefficients')}/run_id={r['run_id']}", r["n_train"], r["created_at"].isoformat())
+            for r in runs
+        ]
+        columns = "run_id, model_name, target_col, params_json, feature_list_json, train_view, valid_view, model_path".replace(",", " string,")
+        registry = spark.createDataFrame(facts, f"{columns} string, n_train bigint, at string")
+        registry = registry.withColumn("created_at", F.concat("at", F.lit("Z")).cast("timestamp")).drop("at")
+        weights = [(r["run_id"], *row) for r in runs for row in r["model"].rows()]
+        self._write_run_rows("coefficients", spark.createDataFrame(weights, "run_id string, position int, term string, coefficient double").coalesce(1))
+        named = F.broadcast(registry.select("run_id", "model_name", "target_col", "n_train", "created_at"))  # one row per run
+        rows = predictions.join(named, "run_id")
+        self._write_run_rows("predictions", rows.hint("rebalance", "run_id"))
+        self._write_run_rows("metrics", ops.regression_metrics(predictions).join(named, "run_id").coalesce(1))
+        self._write_run_rows("registry", registry.coalesce(1))
+
     def promote(self, run_id: str, reason: str = "manual promotion", now: datetime | None = None, champion_id: str | None = None) -> dict:
         """Make a registered run with a stored model the champion.
 

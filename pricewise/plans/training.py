@@ -22,7 +22,7 @@ from pricewise.operators.linear import (
     LinearModel,
     Moments,
     glmnet_penalty,
-    least_squares_of_rows,
+    least_squares,
     moment_sums,
     prediction_column,
     ridge,
@@ -43,8 +43,8 @@ def split_moments(labelled: DataFrame, features: Sequence[str], target: str) ->
     return {s: (Moments.from_row(rows[s], p) if s in rows else None) for s in ("train", "valid")}
 
 
-def fit(method: str, rows: DataFrame, m: Moments, features: Sequence[str], target: str, alpha: float = 1.0) -> LinearModel:
-    """Fit one of the supported linear models from training rows and their statistics ``m``.
+def fit(method: str, rows: DataFrame, m: Moments | None, features: Sequence[str], target: str, alpha: float = 1.0) -> LinearModel:
+    """Fit one of the supported linear models from training rows and, but for 'ols', their statistics ``m``.
 
     ``ridge``: SSE + alpha*|w|^2 on population-standardised features;
     ``glmnet``: per-row penalty ``alpha`` on sample-standardised features;
@@ -55,7 +55,7 @@ def fit(method: str, rows: DataFrame, m: Moments, features: Sequence[str], targe
     if method == "glmnet":
         return ridge(m, features, glmnet_penalty(m, alpha), ddof=1)
     if method == "ols":
-        return least_squares_of_rows(rows, m, features, target)
+        return least_squares(rows, features, target)
     raise ValueError(f"unknown model type: {method}")
 
 
@@ -70,16 +70,25 @@ def window_fit(
     method: str = "ridge",
     alpha: float = 1.0,
     feature_cols: Sequence[str] | None = None,
+    day_sums: DataFrame | None = None,
 ) -> tuple[LinearModel, DataFrame, dict]:
     """Fit on a training window and score a validation window.
 
+    With ``day_sums`` (see ``fit_sums``) only the rows of the validation window are read.
+
     ``windows`` is an anchor day or the four inclusive bounds train_start, train_end, valid_start
     and valid_end.  An empty training or validation window is an error.
     """
     frame, cols = training_frame(features, target=target, feature_cols=feature_cols)
     w = windows if isinstance(windows, dict) else training_windows(windows)
     labelled = window_split(frame, w)
-    stats = split_moments(labelled, cols, target)
+    if day_sums is None:
+        stats = split_moments(labelled, cols, target)
+    else:
+        stats = split_moments(labelled.where(F.col(SPLIT) == "valid"), cols, target)
+        in_window = day_sums.where(F.col("run_date").between(F.lit(w["train_start"]), F.lit(w["train_end"])))
+        total = in_window.agg(*[F.sum(c).alias(c) for c in day_sums.columns if c != "run_date"]).first()
+        stats["train"] = Moments.from_row(total, len(cols)) if total["n"] else None
     if stats["train"] is None:
         raise ValueError(f"training window {w['train_start']}..{w['train_end']} has no complete rows")
     if stats["valid"] is None:
@@ -103,6 +112,7 @@ def train_windowed(
     save_model: bool = True,
     run_id: str | None = None,
     now: datetime | None = None,
+    day_sums: DataFrame | None = None,
 ) -> dict:
     """The weekly challenger: train on T-187..T-8, validate on T-7..T-1, record the run.
 
@@ -112,7 +122,7 @@ def train_windowed(
     """
     run_id = run_id or str(uuid.uuid4())
     now = now or utc_now()
-    model, preds, info = window_fit(features, windows, target, "ridge", alpha, feature_cols)
+    model, preds, info = window_fit(features, windows, target, "ridge", alpha, feature_cols, day_sums)
     params = {"alpha": alpha, **{f"{k}_dt": v.isoformat() for k, v in info.items() if isinstance(v, date)}}
     result = {"run_id": run_id, "model": model, "params": params, "created_at": now}
     if dry_run:
@@ -235,12 +245,13 @@ def retrain_and_promote(
     alpha: float = 1.0,
     min_improvement: float = recipe.MIN_RELATIVE_IMPROVEMENT,
     now: datetime | None = None,
+    day_sums: DataFrame | None = None,
 ) -> dict:
     """Weekly job: train a challenger, compare with the active champion, promote if clearly
-    better.  A losing run stays recorded."""
+    better.  A losing run stays recorded.  ``day_sums`` save reading the training rows."""
     now = now or utc_now()
     champion = ledger.active_champion()
-    trained = train_windowed(ledger, features, anchor, alpha=alpha, now=now)
+    trained = train_windowed(ledger, features, anchor, alpha=alpha, now=now, day_sums=day_sums)
     challenger_id = trained["run_id"]
     preds = ledger_ops.distinct_predictions(
         ledger.predictions().where(F.col("run_id").isin(challenger_id, champion["run_id"]))
@@ -318,8 +329,8 @@ def _window_model(spark: SparkSession, tables: str, anchor: date, target: str, m
     frame, cols = training_frame(feature_rows(spark, tables), target=target)
     w = training_windows(anchor)
     train = frame.where((F.col("run_date") >= F.lit(w["train_start"])) & (F.col("run_date") <= F.lit(w["train_end"])))
-    row = moment_sums(train, cols, target).first()
-    return fit(method, train, Moments.from_row(row, len(cols)), cols, target, alpha)
+    m = None if method == "ols" else Moments.from_row(moment_sums(train, cols, target).first(), len(cols))
+    return fit(method, train, m, cols, target, alpha)
 
 
 def ridge_fit_report(spark: SparkSession, tables: str, anchor: date = date(2026, 3, 2), alpha: float = 1.0) -> DataFrame:

@@ -26,31 +26,12 @@ from pricewise.operators.versions import first_version, latest_version
 from pricewise.plans.warehouse import FEATURE_SCHEMA, RAW_SCHEMA
 from pricewise.session import fresh_workspace
 from pricewise.sources.tables import source_path
+from pricewise.streaming.sources import run_to_end, table_stream
 
 # Feature rows plus the raw created_at of the version they derive from.
 FEATURE_STATE_SCHEMA = T.StructType(FEATURE_SCHEMA.fields + [T.StructField("created_at", T.TimestampType())])
 
 
-def raw_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream: Parquet files arriving in ``folder`` (optionally only those
-    whose names match ``file_glob``), read with the raw schema."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream of one table, stored as a single file or as a folder of files."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.getFileStatus(location).isDirectory():
-        return raw_stream(spark, path, None, max_files_per_trigger)
-    return raw_stream(spark, location.getParent().toString(), location.getName(), max_files_per_trigger)
-
-
 def _merge_into(table_path: str, pick: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that rebuilds the touched buckets of ``table_path``."""
 
@@ -95,18 +76,12 @@ def keep_latest_features(feed: DataFrame, table_path: str, checkpoint: str, avai
 # Reports over a folder of source tables -------------------------------------------------
 
 
-def _run_to_end(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
-
-
 def stream_first_versions_report(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the raw feed into a keyed table that keeps each key's first version."""
     work = fresh_workspace(spark, "stream-raw")
     table = f"{work}/raw"
     feed = table_stream(spark, source_path(tables, "housing_raw"))
-    _run_to_end(keep_first_versions(feed, table, f"{work}/_checkpoint"))
+    run_to_end(keep_first_versions(feed, table, f"{work}/_checkpoint"))
     return read_table(spark, table, RAW_SCHEMA)
 
 
@@ -115,5 +90,5 @@ def stream_latest_features_report(spark: SparkSession, tables: str) -> DataFrame
     work = fresh_workspace(spark, "stream-features")
     table = f"{work}/features"
     feed = table_stream(spark, source_path(tables, "housing_raw"))
-    _run_to_end(keep_latest_features(feed, table, f"{work}/_checkpoint"))
+    run_to_end(keep_latest_features(feed, table, f"{work}/_checkpoint"))
     return read_table(spark, table, FEATURE_STATE_SCHEMA).select(*feature_table_columns())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from pricewise import recipe
 from pricewise.plans import classification as cp

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewise import recipe
 from pricewise.operators import ledger as ops
-from pricewise.operators.linear import LinearModel, Moments, least_squares, least_squares_of_rows, moment_sums, prediction_column, ridge
+from pricewise.operators.linear import LinearModel, least_squares, prediction_column
 from pricewise.plans import features as fp
 from pricewise.plans import runs, scoring, training
 from pricewise.plans.ledger import Ledger
@@ -106,8 +106,7 @@ def test_ols_known_small_case(spark):
     df = spark.createDataFrame([(1, 2, 3), (2, 1, 3), (3, 0, 3), (4, 1, 5), (5, 2, 7)], "x1 long, x2 long, y long")
     df = df.withColumn("x3", F.col("x1") / 1000)
     feats = ["x1", "x2", "x3"]
-    m = Moments.from_row(moment_sums(df, feats, "y").first(), 3)
-    model = least_squares(m, feats)
+    model = least_squares(df, feats, "y")
     assert model.coefficients[2] is None
     assert abs(model.intercept) < 1e-9 and abs(model.coefficients[0] - 1) < 1e-9 and abs(model.coefficients[1] - 1) < 1e-9
     preds = [r.p for r in df.select(prediction_column(model).alias("p")).collect()]
@@ -122,7 +121,7 @@ def test_ols_keeps_nearly_collinear_columns(spark):
     table = np.column_stack([x1, x2, x1 / 1000, np.full(500, 0.1), x5, 7 + 2 * x1 + 3000 * x2 - 5 * x5])
     df = spark.createDataFrame(table.tolist(), "x1 double, x2 double, x3 double, x4 double, x5 double, y double")
     feats = ["x1", "x2", "x3", "x4", "x5"]
-    model = least_squares_of_rows(df, Moments.from_row(moment_sums(df, feats, "y").first(), 5), feats, "y")
+    model = least_squares(df, feats, "y")
     assert model.coefficients[2] is model.coefficients[3] is None
     np.testing.assert_allclose([model.coefficients[k] for k in (0, 1, 4)], [2, 3000, -5], rtol=1e-4)
     assert abs(model.intercept - 7) < 1e-3

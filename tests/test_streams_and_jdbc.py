@@ -14,6 +14,7 @@ from pricewise.plans.warehouse import FEATURE_SCHEMA, RAW_SCHEMA, SCORE_SCHEMA
 from pricewise.session import fresh_workspace
 from pricewise.sources import jdbc
 from pricewise.streaming import keyed_streams as ks
+from pricewise.streaming.sources import raw_stream
 from tests.conftest import assert_frames_match, duck
 
 
@@ -36,14 +37,14 @@ def test_streams_ignore_arrival_order_and_resume(spark):
     _feed_rows(spark, [(d, 1, 7.0, t2)]).write.parquet(f"{incoming}/a")
     first_table, latest_table = f"{work}/first", f"{work}/latest"
     for table, start in ((first_table, ks.keep_first_versions), (latest_table, ks.keep_latest_features)):
-        q = start(ks.raw_stream(spark, f"{incoming}/*", max_files_per_trigger=1), table, f"{table}_ckpt")
+        q = start(raw_stream(spark, f"{incoming}/*", max_files_per_trigger=1), table, f"{table}_ckpt")
         q.awaitTermination()
     _feed_rows(spark, [(d, 1, 5.0, t1), (d, 2, 6.0, t1)]).write.parquet(f"{incoming}/b")
     for table, start in ((first_table, ks.keep_first_versions), (latest_table, ks.keep_latest_features)):
-        q = start(ks.raw_stream(spark, f"{incoming}/*", max_files_per_trigger=1), table, f"{table}_ckpt")
+        q = start(raw_stream(spark, f"{incoming}/*", max_files_per_trigger=1), table, f"{table}_ckpt")
         q.awaitTermination()
         # A restart with nothing new changes nothing.
-        again = start(ks.raw_stream(spark, f"{incoming}/*", max_files_per_trigger=1), table, f"{table}_ckpt")
+        again = start(raw_stream(spark, f"{incoming}/*", max_files_per_trigger=1), table, f"{table}_ckpt")
         again.awaitTermination()
     first = {r.house_id: r.rm for r in read_table(spark, first_table, RAW_SCHEMA).collect()}
     latest = {r.house_id: (r.rm, r.rm_sq) for r in read_table(spark, latest_table, ks.FEATURE_STATE_SCHEMA).collect()}
