@@ -10,7 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewise.session import checkpoint_root
 
@@ -33,6 +34,15 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(setting, BATCH_ROWS)
 
 
+def distinct_sample(rows: DataFrame, chance: Column) -> DataFrame:
+    """The distinct rows of a sample drawn by a hash of their ``text``.
+
+    Copies of a text are drawn together and then count once, so however common a text is, the
+    sample holds about ``chance`` times the number of rows or fewer.
+    """
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance * 1_000_000).distinct()
+
+
 def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and the ``len(column) + 1`` row offsets into them; null is empty."""
     if isinstance(column, pa.ChunkedArray):

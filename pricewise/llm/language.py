@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.batches import blocks, prepare_session, row_of_byte, window_hashes
+from pricewise.llm.batches import blocks, distinct_sample, prepare_session, row_of_byte, window_hashes
 
 MAX_GRAM = 4
 TABLE_BITS = 20
@@ -98,15 +98,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from a bounded sample of ``labelled`` (text, lang), about ``texts_per_language`` each.
 
-    The sample is drawn by a hash of the text, so reruns learn the same model.  Rows without a
+    The sample is drawn by a hash of the text, so reruns learn the same model; copies count once.  Rows without a
     label or without any letter are left out; without labelled rows no language is known.
     """
     prepare_session(labelled.sparkSession)
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
     counts = rows.groupBy("lang").count()
     chance = F.least(F.lit(1.0), F.lit(float(texts_per_language)) / F.col("count"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance * 1_000_000
-    sample = rows.join(F.broadcast(counts), "lang").where(drawn).select(F.lower("text").alias("text"), "lang").toArrow()
+    drawn = distinct_sample(rows.join(F.broadcast(counts), "lang"), chance)
+    sample = drawn.select(F.lower("text").alias("text"), "lang").toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")]).combine_chunks()
     names = sample["lang"].to_pylist()
     languages = sorted(set(names))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.batches import blocks, mix, prepare_session, span_hashes, words
+from pricewise.llm.batches import blocks, distinct_sample, mix, prepare_session, span_hashes, words
 
 TABLE_BITS = 18
 _FORMS = np.arange(256, dtype=np.uint8)  # letters and digits as one sign per class
@@ -107,14 +107,14 @@ def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def fit_quality_model(labelled: DataFrame, most_texts: int = 8000, cost: float = 1.0, passes: int = 8) -> QualityModel:
     """Learn from a bounded sample, about ``most_texts``, of ``labelled`` (text, quality).
 
-    The sample is drawn by a hash of the text.  The margin is calibrated on texts that the model
+    The sample is drawn by a hash of the text; copies with the same label count once.  The margin is calibrated on texts that the model
     did not learn from, by halves.  Without texts of both classes every text scores the share of
     good ones, one half where there is no label at all.
     """
     prepare_session(labelled.sparkSession)
     rows = labelled.where("quality is not null").select(F.coalesce("text", F.lit("")).alias("text"), "quality")
     share = min(1.0, most_texts / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).toArrow()
+    sample = distinct_sample(rows, F.lit(share)).toArrow()
     sample = sample.sort_by([("text", "ascending"), ("quality", "ascending")]).combine_chunks()
     good = sample["quality"].to_numpy() > 0
     width = 1 << TABLE_BITS
