@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.batches import prepare_session
@@ -32,18 +32,25 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT = re.compile("[0-9]")
-_NUMBER = re.compile(r"(?<![\w+])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,24}(?!\w)")
+_NUMBER = re.compile(r"(?<![\w+])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,}(?!\w)")
 _CREDENTIAL = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}(?![\w+/=-])")
-_ADDRESS = re.compile(r"(?i)\b[\w.+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,64}(?: ?[\[(] ?dot ?[\])] ?[\w-]{1,64}){1,4}")
-# Given names that are rarely ordinary words.
+_ADDRESS = re.compile(r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[(] ?at ?[\])] ?[\w-]++(?: ?[\[(] ?dot ?[\])] ?[\w-]++)+")
+# Given names of English, French, German and Spanish speakers that are rarely ordinary words.
 GIVEN_NAMES = frozenset(
-    "Alexander Alice Amelia Andrew Anna Antonio Barbara Carlos Carmen Charles Charlotte Christine Daniel David "
-    "Elena Elizabeth Emily Emma Francisco Hannah Hans Helen Isabelle James Jean Jennifer Jessica John Joseph "
-    "Juan Julia Karen Karl Katharina Laura Linda Lucas Manuel Margaret Maria Marie Martin Mary Matthew Michael "
-    "Michelle Nicolas Olivia Patricia Pierre Richard Robert Sarah Sofia Stefan Susan Thomas William Wolfgang".split()
+    "Alejandro Alexander Alice Amelia Ana Andreas Andrew Andrés André Ángel Anna Anne Antoine Antonio Barbara Beatriz Benjamin "
+    "Birgit Brigitte Carlos Carmen Catherine Charles Charlotte Chloé Christian Christine Claudia Daniel David Diego Dominique "
+    "Eduardo Elena Elizabeth Emily Emma Fernando Florian Francisco François Françoise Friedrich Gabriel George Gérard Hannah Hans "
+    "Heinrich Hélène Helen Helga Inés Isabel Isabelle Jacques James Javier Jean Jennifer Jessica Johann John Joseph José Juan "
+    "Julia Julien Jürgen Karen Karl Katharina Klaus Laura Léa Linda Louis Lucas Lucía Luis Manuel Margaret Maria María Marie "
+    "Martin Mary Matthew Matthias Michael Michel Michelle Miguel Monika Nathalie Nicolas Nicole Olivia Pablo Patricia Paula Peter "
+    "Philippe Pierre Rafael René Richard Robert Sabine Sarah Sébastien Sofia Sofía Sophie Stefan Stéphane Susan Sylvie Thomas "
+    "Ursula Véronique William Wolfgang".split()
 )
-_NAME = re.compile(rf"\b(?:{'|'.join(sorted(GIVEN_NAMES))}) [A-Z][a-z]+(?:-[A-Z][a-z]+)?\b")
-_CAPITALISED = re.compile(r"[A-Z][a-z]+(?= [A-Z])")  # quick to find, and every given name of a full name is one
+_CAPITAL, _SMALL = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
+# A surname may have more capitals (McDonald, O'Brien, García-Lorca) and particles before it (van der Berg).
+_SURNAME = rf"(?:(?:d[aeu]|de la|del|du|la|le|van|van de[nr]?|von|zu) )?[{_CAPITAL}](?=[{_CAPITAL}'’-]*[{_SMALL}])[{_CAPITAL}{_SMALL}]*(?:['’-][{_CAPITAL}{_SMALL}]+)*"
+_NAME = re.compile(rf"\b(?:{'|'.join(sorted(GIVEN_NAMES))}) {_SURNAME}(?!\w)")
+_CAPITALISED = re.compile(rf"[{_CAPITAL}][{_SMALL}]+(?= )")  # quick to find, and every given name of a full name is one
 CONTEXT_FOR = frozenset(
     "account address birth call card contact customer dear email fax iban key license mail member mobile mr mrs ms "
     "name passport password patient phone secret ssn tel telephone token user visa".split()
