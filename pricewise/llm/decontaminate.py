@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.batches import blocks, prepare_session, row_of_byte, span_hashes, window_hashes
+from pricewise.llm.batches import blocks, prepare_session, span_hashes, window_hashes
 
 EDIT_RATE = 0.06
-LEAST_BYTES = 40
+LEAST_BYTES = 17  # where EDIT_RATE first allows an edit
+LONG_BYTES = 40
 BLOCK_ITEMS = 20_000
 _FILTER_BITS = 22
 # First bytes of characters that are words or signs by themselves: Chinese and Japanese ones,
@@ -93,12 +94,12 @@ class ItemIndex:
     pieces: np.ndarray  # item, offset, length, hash of the whole piece
 
     @classmethod
-    def build(cls, ids: Sequence[int], texts: pa.Array, rate: float, least: int) -> ItemIndex | None:
+    def build(cls, ids: Sequence[int], texts: pa.Array, rate: float, least: int, below: float) -> ItemIndex | None:
         items = []
         for first, data, offsets in blocks(texts):
             data, offsets = plain(data, offsets)
             for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                if b - a >= least:
+                if least <= b - a < below:
                     items.append((ids[first + k], data[a:b].tobytes().rstrip()))
         if not items:
             return None
@@ -214,7 +215,8 @@ def item_blocks(
 ) -> Iterator[ItemIndex | ShortItemIndex]:
     """Indexes over at most ``BLOCK_ITEMS`` test items each, so that each fits in every task.
 
-    Items shorter than ``least_bytes`` have an index of their own, without edits.  Null items and
+    Items shorter than ``least_bytes`` have an index of their own, without edits, and so have those
+    under ``LONG_BYTES``, whose short pieces would slow down the search for longer items.  Null items and
     those without a letter or digit count for nothing.
     """
     prepare_session(benchmark.sparkSession)
@@ -223,7 +225,8 @@ def item_blocks(
     while block := list(itertools.islice(rows, BLOCK_ITEMS)):
         ids, texts = zip(*block)
         items = pa.array(texts, pa.string())
-        for index in (ItemIndex.build(ids, items, edit_rate, least_bytes), ShortItemIndex.build(ids, items, least_bytes)):
+        sizes = ((least_bytes, LONG_BYTES), (max(least_bytes, LONG_BYTES), float("inf")))
+        for index in (*(ItemIndex.build(ids, items, edit_rate, *size) for size in sizes), ShortItemIndex.build(ids, items, least_bytes)):
             if index:
                 yield index
 
@@ -246,7 +249,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> Da
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The documents that hold no test item, with all their columns; repeated rows stay."""
+    """The documents that hold no test item, with all their columns; repeated rows stay.
+
+    Null and empty texts hold none.
+    """
     for index in item_blocks(benchmark, **settings):
         docs = docs.where(F.coalesce(F.size(contained_items(F.col("text"), index)), F.lit(0)) == 0)
     return docs
