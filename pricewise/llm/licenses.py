@@ -102,7 +102,9 @@ RULES = {
 MARKER = r"(?i)licen|released|distribut|available|published|permission|spdx|legal code"  # every known sentence has one of these
 _BREAK = re.compile(r"\n\s*\n|(?<=[.:;!?])\s+|\n(?=\s*(?:[*\-#/;%]+|\(?[0-9a-z][.)])\s)|\n(?=[A-Z])")
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+()-]+)*)")
-_HOLDER = re.compile(r"(?is)\bneither\W+the\W+names?\W+of\b.{1,300}?\bmay\W+be\W+used\b")
+_HOLDER = re.compile(r"(?is)\bneither\W+the\W+names?\W+of\b(?:(?!\bneither\b).)+?\bmay\W+be\W+used\b")
+# What often follows the licence's name: "- see the LICENSE file for details".
+_SEE_FILE = re.compile(r"(?i)[,;:(–—-]?[ \t]++(?<=\s)(?:please )?see (?:the )?[\[`*]*(?:file )?[\[`*]*(?:licen[cs]e|copying)\b[^\n]*")
 _ITEM = re.compile(r"^\s*(?:[*\-#/;%]+\s+)?(?:\(?[0-9a-z][.)]\s+)?")
 
 
@@ -118,6 +120,11 @@ def known_sentences() -> dict[str, str]:
         for subject, verb, article, name in itertools.product(SUBJECTS, VERBS, ("", "the ", "a ", "the terms of the "), names):
             for defined in ("", ' (the "License")'):
                 known[normal(f"{subject}{verb} {article}{name}{defined}")] = f"notice-{licence}"
+        for name in names:
+            known[normal(f"License: {name}")] = f"notice-{licence}"
+            titled = name if "licen" in name.lower() else f"{name} license"
+            for subject in (*SUBJECTS, "code is ", "source code is "):
+                known.update({normal(f"{subject}{form}under the {titled}"): f"notice-{licence}" for form in ("", "licensed ", "released ")})
     for (licence, (family, version, _)), (which, form) in itertools.product(GNU.items(), _GNU_VERSIONS.items()):
         for subject in ("program", "library", "software", "file"):
             known[normal(_GNU_HEADER.format(subject, family, form.format(version)))] = f"notice-{licence}-{which}"
@@ -146,6 +153,7 @@ def licence_sentences(text: str, known: dict[str, str | None]) -> list[str]:
     long as some known sentence starts that way, and the longest sentence counts.
     """
     text = _TAG.sub(_single_tags, text)
+    text = _SEE_FILE.sub(".", text)
     text = _HOLDER.sub("Neither the name of the copyright holder nor the names of its contributors may be used", text)
     parts = [part for part in map(normal, _BREAK.split(text)) if part]
     found, k = [], 0

@@ -268,3 +268,34 @@ def test_packing_round_trip(spark, rng):
             assert ids[-1] == encoding.n_vocab and encoding.decode(ids[:-1].tolist()) == (text or "")
     assert sum(len(ids) for _, ids in parts[905]) == 2 * (len(encoding.encode_ordinary("word " * 30_000)) + 1)
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
+
+
+def test_common_short_notices():
+    known = licenses.with_starts(licenses.known_sentences())
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.\nMore": ["MIT"],
+        "License: MIT\nAuthor: somebody": ["MIT"],
+        "Code is under the Apache 2.0 license": ["Apache-2.0"],
+        "Please see the licence office. MIT is a school.": [],
+    }
+    assert {text: licenses.match_rules(licenses.licence_sentences(text, known)) for text in texts} == texts
+    clauses = [licenses.CLAUSES[f"bsd-{part}"] + "." for part in ("grant", "source", "binary", "endorsement")]
+    many = "\n".join(clauses).replace("the copyright holder", "the University of Somewhere, " * 20)
+    assert licenses.match_rules(licenses.licence_sentences(many, known)) == ["BSD-3-Clause"]
+
+
+def test_personal_data_of_any_length_and_spelling():
+    # Made-up names, numbers and addresses.
+    whole = ["Hans Müller", "María García-Lorca", "John McDonald", "Jean O'Brien", "Anna van der Berg", "1 2 3 4 5 6 7 8 9 0 " * 4 + "1", "a" * 90 + " [at] " + "b" * 80 + " [dot] com"]
+    for text in whole:
+        assert [text[a:b] for a, _, b in personal_data.candidates(text, [])] == [text]
+    assert not list(personal_data.candidates("JOHN SMITH met Maria here", []))
+
+
+def test_short_items_allow_their_share_of_edits(spark):
+    items = spark.createDataFrame([(1, "how many legs has a spider"), (2, "name the red planet"), (3, "two plus two")], "item_id bigint, text string")
+    texts = ["So: how many leg has a spider?", "Name the rad planet.", "two plus twa", "how many arms has the spider", "two plus two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.distance) for r in decontaminate.contaminated(docs, items).collect()}
+    assert found == {(0, 1, 1), (1, 2, 1), (4, 3, 0)}
