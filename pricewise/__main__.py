@@ -57,6 +57,10 @@ def parser() -> argparse.ArgumentParser:
     retrain.add_argument("--alpha", type=float, default=1.0)
     retrain.add_argument("--min-improvement", type=float, default=recipe.MIN_RELATIVE_IMPROVEMENT)
 
+    refit = sub.add_parser("refit", help="fit weekly models again whose training rows were corrected since")
+    common(refit)
+    refit.add_argument("--feed", required=True, help="Parquet path of the raw feed, corrections included")
+
     promote = sub.add_parser("promote", help="make a recorded run the champion")
     common(promote)
     promote.add_argument("--run-id", required=True)
@@ -109,6 +113,10 @@ def run(args: argparse.Namespace, spark) -> dict:
 
         sums = refreshed_fit_sums(wh)
         return training.retrain_and_promote(ledger, wh.read("features"), args.anchor, args.alpha, args.min_improvement, args.now, sums)
+    if args.job == "refit":
+        from pricewise.plans import refits
+
+        return {row["run_id"]: row.asDict() for row in refits.refit_corrected_runs(ledger, spark.read.parquet(args.feed), args.now).collect()}
     if args.job == "promote":
         return ledger.promote(args.run_id, reason=args.reason, now=args.now)
     if args.job == "score":

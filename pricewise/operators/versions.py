@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick_version(df: DataFrame, keys: Sequence[str], order_col: str, pick) -> DataFrame:
+def _pick_version(df: DataFrame, keys: Sequence[str], order_col: str, pick, *more: Column) -> DataFrame:
     values = [c for c in df.columns if c not in keys and c != order_col]
     aggs = [pick(F.col(c), F.col(order_col)).alias(c) for c in values]
     aggs.append((F.min if pick is F.min_by else F.max)(order_col).alias(order_col))
-    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+    found = df.groupBy(*keys).agg(*aggs, *more)
+    return found.select(*df.columns, *found.columns[len(df.columns) :])
 
 
 def first_version(df: DataFrame, keys: Sequence[str], order_col: str = "created_at") -> DataFrame:
@@ -30,9 +31,12 @@ def first_version(df: DataFrame, keys: Sequence[str], order_col: str = "created_
     return _pick_version(df, keys, order_col, F.min_by)
 
 
-def latest_version(df: DataFrame, keys: Sequence[str], order_col: str = "created_at") -> DataFrame:
-    """One row per key: the version with the greatest ``order_col``."""
-    return _pick_version(df, keys, order_col, F.max_by)
+def latest_version(df: DataFrame, keys: Sequence[str], order_col: str = "created_at", first_at: str | None = None) -> DataFrame:
+    """One row per key: the version with the greatest ``order_col``.
+
+    With ``first_at``, a column of that name holds the smallest ``order_col`` of the key.
+    """
+    return _pick_version(df, keys, order_col, F.max_by, *([F.min(order_col).alias(first_at)] if first_at else []))
 
 
 def key_conflicts(df: DataFrame, keys: Sequence[str], compare: Sequence[str], order_col: str = "created_at") -> DataFrame:

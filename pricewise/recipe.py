@@ -50,6 +50,7 @@ MIN_RELATIVE_IMPROVEMENT = 0.05
 
 # Model families recorded in the ledger.
 WEEKLY_MODEL = "ridge_retrain_log1p"
+WEEKLY_REFIT = "ridge_refit_log1p"
 BASELINE_MODEL = "ridge_baseline"
 OLS_MODEL = "lm_housing"
 GLMNET_MODEL = "ridge_glmnet_housing"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -13,11 +14,12 @@ from pricewise.functions.features import engineer_features
 from pricewise.operators import ledger as ops
 from pricewise.operators.frames import training_windows
 from pricewise.operators.keyed import upsert, write_days
-from pricewise.operators.versions import first_version
+from pricewise.operators.versions import first_version, latest_version
 from pricewise.plans import ingest, training
 from pricewise.plans.features import feature_rows
 from pricewise.plans.fit_sums import refreshed_fit_sums
 from pricewise.plans.ledger import Ledger
+from pricewise.plans.refits import refit_corrected_runs
 from pricewise.plans.replay import replay_lifecycle
 from pricewise.plans.warehouse import Warehouse
 from pricewise.session import fresh_workspace
@@ -118,3 +120,41 @@ def test_second_ingest_reads_new_files_only(spark, small_tables):
 
 def test_live_scores_match_sql(spark, small_tables):
     assert_frames_match(live_scores.live_scores_report(spark, small_tables), duck(small_tables).sql(live_scores.LIVE_SCORES_SQL), recipe.KEYS)
+
+
+def test_refits_equal_training_on_corrected_rows(spark, small_tables):
+    feed = spark.read.parquet(f"{small_tables}/housing_raw.parquet")
+    ledger = Ledger(Warehouse(spark, fresh_workspace(spark, "test-refits")), base=small_tables)
+    history = sorted(map(str, ledger.champion_history().collect()))
+    found = {r.run_id: r for r in refit_corrected_runs(ledger, feed).collect()}
+    expected = duck(small_tables).sql(
+        """
+        WITH k AS (SELECT run_date, house_id, min(created_at) AS lo, max(created_at) AS hi FROM housing_raw GROUP BY ALL),
+        r AS (SELECT DISTINCT run_id, created_at, (params_json ->> 'train_start_dt')::DATE AS a, (params_json ->> 'train_end_dt')::DATE AS b
+              FROM model_registry WHERE model_name = 'ridge_retrain_log1p')
+        SELECT run_id, count(*) FROM k JOIN r ON run_date BETWEEN a AND b AND hi > lo AND hi > r.created_at GROUP BY run_id
+        """
+    )
+    counts = dict(expected.fetchall())
+    rows = engineer_features(latest_version(feed, recipe.KEYS)).checkpoint()
+    registry = {r.run_id: json.loads(r.params_json) for r in ledger.registry().collect()}
+    assert found and {r: n for r, n in counts.items() if r in found} == {r: f.n_corrected for r, f in found.items()}
+
+    def price_error(preds):
+        return preds.agg(F.sqrt(F.avg(F.pow(F.expm1("y_true") - F.expm1("y_pred"), 2)))).first()[0]
+
+    for run in sorted(counts)[:6]:
+        windows = {w: date.fromisoformat(registry[run][f"{w}_dt"]) for w in ("train_start", "train_end", "valid_start", "valid_end")}
+        try:
+            _, preds, info = training.window_fit(rows, windows, recipe.LOG_PRICE, alpha=registry[run]["alpha"])
+        except ValueError:  # an empty window
+            assert run not in found
+            continue
+        old = training.validation_predictions(rows.join(preds.select(*recipe.KEYS), recipe.KEYS), ledger.model(run), recipe.LOG_PRICE)
+        assert (found[run].n_train, found[run].n_valid) == (info["n_train"], info["n_valid"])
+        np.testing.assert_allclose([found[run].new_rmse_medv, found[run].old_rmse_medv], [price_error(preds), price_error(old)], rtol=1e-6)
+    refits = ledger.registry().where(F.col("model_name") == recipe.WEEKLY_REFIT)
+    assert {json.loads(r.params_json)["refit_of"] for r in refits.collect()} == set(found)
+    assert sorted(map(str, ledger.champion_history().collect())) == history
+    again = {r.run_id for r in refit_corrected_runs(ledger, feed).collect()}
+    assert not again  # the refits already know every correction
