@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,7 @@ ENDS = {
     "td": {"td", "th"}, "th": {"td", "th"}, "thead": {"tbody", "tr", "td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"},
 }
 SCOPES = {"ul", "ol", "dl", "table", "select"}
+ENDED_BY_ANY = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*(?:>|\Z)|<[A-Za-z/][^>]*\Z|<[A-Za-z/][^>]*>",
     re.S,
@@ -32,14 +35,61 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = " \t\n\r\f\v"
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An open element, linked to the one around it, so that deep nesting copies nothing."""
+
+    tag: str
+    marks: tuple[str, ...]  # its tag and words of its class, id and role, unless an element around it has them
+    outer: Element | None
+
+
 @dataclass(slots=True)
 class Block:
     text: str
     start: int  # where its text begins in the page
-    around: tuple[str, ...]  # elements around it and words of their class, id and role
+    inside: Element | None
     link_chars: int
 
 
+class _OpenElements:
+    """The open elements of a page; time does not depend on how deeply they are nested."""
+
+    def __init__(self) -> None:
+        self.stack: list[Element] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in the stack the elements of a tag are
+        self.marks: set[str] = set()
+
+    def innermost(self) -> Element | None:
+        return self.stack[-1] if self.stack else None
+
+    def open(self, tag: str, marks: tuple[str, ...]) -> None:
+        fresh = tuple(m for m in dict.fromkeys(marks) if m not in self.marks)
+        self.marks.update(fresh)
+        self.places[tag].append(len(self.stack))
+        self.stack.append(Element(tag, fresh, self.innermost()))
+
+    def _cut(self, size: int) -> None:
+        while len(self.stack) > size:
+            element = self.stack.pop()
+            self.places[element.tag].pop()
+            self.marks.difference_update(element.marks)
+
+    def close(self, tag: str) -> None:
+        if self.places.get(tag):
+            self._cut(self.places[tag][-1])
+
+    def make_room(self, tag: str) -> None:
+        """End the elements that a new ``tag`` ends."""
+        if self.stack and self.stack[-1].tag in ENDED_BY_ANY:
+            self._cut(len(self.stack) - 1)
+        if tag in ENDS:
+            scope = max((self.places[s][-1] for s in SCOPES if self.places.get(s)), default=-1)
+            ended = (self.places.get(t, []) for t in ENDS[tag])
+            firsts = (places[k] for places in ended if (k := bisect_right(places, scope)) < len(places))
+            self._cut(min(firsts, default=len(self.stack)))
+
+
 def _marks(tag: str, attributes: str) -> tuple[str, ...]:
     if "=" not in attributes:
         return (tag,)
@@ -53,14 +103,14 @@ def page_blocks(page: str) -> Iterator[Block]:
     Text of scripts, styles and other elements that show no text is left out, also where such
     an element never ends.
     """
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    around = _OpenElements()
     pieces: list[str] = []
     start = linked = links = at = 0
 
     def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            yield Block(text, start, tuple(m for _, marks in stack for m in marks), linked)
+            yield Block(text, start, around.innermost(), linked)
 
     while at < len(page):
         token = _TOKEN.search(page, at)
@@ -90,17 +140,9 @@ def page_blocks(page: str) -> Iterator[Block]:
         yield from block()
         pieces, linked, links = [], 0, 0
         if closing:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            around.close(tag)
             continue
-        if stack and stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-            stack.pop()
-        for k in range(len(stack) - 1, -1, -1) if tag in ENDS else ():
-            if stack[k][0] in SCOPES:
-                break
-            if stack[k][0] in ENDS[tag]:
-                del stack[k:]
+        around.make_room(tag)
         if tag not in VOID:
-            stack.append((tag, _marks(tag, token[3])))
+            around.open(tag, _marks(tag, token[3]))
     yield from block()

@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.batches import prepare_session
-from pricewise.llm.html_blocks import Block, page_blocks
+from pricewise.llm.html_blocks import Block, Element, page_blocks
 from pricewise.llm.labelled_pages import labelled_pages
 
 LENGTHS = (10, 25, 60, 150, 400)
 
 
-def block_features(block: Block) -> set[str]:
+def own_features(block: Block) -> set[str]:
+    """Features of a block's text and of the element that holds it."""
     text, size = block.text, len(block.text)
     found = {"any", f"length {sum(size > n for n in LENGTHS)}", f"links {min(4 * block.link_chars // size, 4)}"}
-    found.update(block.around)
-    found.add(f"in {next((m for m in reversed(block.around) if m[0] != '.'), '')}")
+    found.add(f"in {block.inside.tag if block.inside else ''}")
     if text[-1] in ".!?…\"'»”":
         found.add("sentence")
     if "©" in text:
@@ -34,6 +34,15 @@ def block_features(block: Block) -> set[str]:
     return found
 
 
+def block_features(block: Block) -> set[str]:
+    """All features of a block, with the marks of every element around it."""
+    found, element = own_features(block), block.inside
+    while element:
+        found.update(element.marks)
+        element = element.outer
+    return found
+
+
 @dataclass
 class BlockModel:
     """Log-odds of main text per feature, and of keeping or changing the label between blocks."""
@@ -41,12 +50,23 @@ class BlockModel:
     weights: dict[str, float]
     steps: tuple[tuple[float, float], tuple[float, float]]  # [label before][label after]
 
+    def _score_around(self, element: Element | None, known: dict[Element | None, float]) -> float:
+        """Summed weights of the marks around a block; each element is added up once per page."""
+        path = []
+        while element not in known:
+            path.append(element)
+            element = element.outer
+        total = known[element]
+        for inner in reversed(path):
+            total = known[inner] = total + sum(self.weights.get(m, 0.0) for m in inner.marks)
+        return total
+
     def labels(self, blocks: list[Block]) -> list[bool]:
         """The most probable labelling of all blocks together."""
         (stay, enter), (leave, remain) = self.steps
-        other, main, back = 0.0, 0.0, []
+        other, main, back, known = 0.0, 0.0, [], {None: 0.0}
         for k, block in enumerate(blocks):
-            score = sum(self.weights.get(f, 0.0) for f in block_features(block))
+            score = self._score_around(block.inside, known) + sum(self.weights.get(f, 0.0) for f in own_features(block))
             if k:
                 to_other, to_main = (other + stay, main + leave), (other + enter, main + remain)
                 back.append((to_other[1] > to_other[0], to_main[1] > to_main[0]))

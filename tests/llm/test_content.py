@@ -1,5 +1,6 @@
 """Main text, personal data, licences, benchmark items and packing."""
 
+import itertools
 import random
 import re
 import textwrap
@@ -20,6 +21,31 @@ PAGE = """<!doctype html><html><head><title>T</title><style>p{margin:0}</style><
 <form><label>Mail</label></form><footer>&copy; Somebody</footer>"""
 
 
+def test_labelling_is_the_best_of_all():
+    model = main_text.train_block_model()
+    page = "<nav><a>Home</a></nav><article><h1>A title</h1><p>One sentence of the article.</p><div>Ad</div></article><footer>© 2020</footer>"
+    blocks = list(main_text.page_blocks(page))
+
+    def score(labels):
+        own = sum(model.weights.get(f, 0) for b, main in zip(blocks, labels) if main for f in main_text.block_features(b))
+        return own + sum(model.steps[a][b] for a, b in zip(labels, labels[1:]))
+
+    assert len(blocks) == 5
+    best = max(itertools.product([False, True], repeat=len(blocks)), key=score)
+    assert tuple(model.labels(blocks)) == best
+
+
+def test_very_deep_pages():
+    """Made-up pages whose elements are never closed, or closed without having been opened."""
+    depth = 50_000
+    blocks = list(main_text.page_blocks('<div class="side box">text' * depth))
+    assert len(blocks) == depth and main_text.block_features(blocks[-1]) >= {"div", ".side", ".box", "in div"}
+    assert len(main_text.train_block_model().labels(blocks)) == depth
+    assert [b.text for b in main_text.page_blocks("<div>" * depth + "x</p>" * depth)] == ["x"] * depth
+    listed = list(main_text.page_blocks("<ul><li>one<li>two<ul><li>three</ul>four</ul>"))
+    assert ["li" in main_text.block_features(b) for b in listed] == [True] * 4
+
+
 def test_main_text_of_pages(spark):
     model = main_text.train_block_model()
     rows = [(1, PAGE), (2, None), (3, ""), (4, "<script>never ends"), (5, "<p"), (6, "<p>" * 20_000), (1, PAGE)]
