@@ -1,8 +1,9 @@
 """Quality rules: text statistics, plain limits, and robust multivariate outliers.
 
 Each group of documents (language and source) gets a minimum-covariance-determinant estimate of
-centre and spread: starting from medians, the documents nearest to the centre define the next
-estimate, so strange documents have no say in what is usual.  Documents whose Mahalanobis
+centre and spread: from several starts, the documents nearest to the centre define the next
+estimate, and the start with the smallest determinant counts, so strange documents have no say in what
+is usual.  Documents whose Mahalanobis
 distance is beyond what usual documents reach are rejected.  Everything is column expressions and
 aggregates; covariance matrices are factorised as expressions too.
 """
@@ -22,7 +23,10 @@ MOST_REPEATED = 0.3
 GROUP = ("lang", "source")
 TRAITS = ("word_length", "symbols", "repeats", "capitals")
 CORE_SHARE = 0.75  # of each group, the documents that define what is usual
-STEPS = 3
+STARTS = 3
+MOST_STEPS = 12
+LEAST_FALL = 0.01
+PAIRS = [(i, j) for i in range(len(TRAITS)) for j in range(i + 1)]
 # Covariance of the nearest 75 % of four-dimensional normal data is too small by this factor.
 CORE_FACTOR = 1.49
 # Squared distance beyond which a document is rejected; normal data exceed it once in ten million.
@@ -108,18 +112,44 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _squared_distance(offsets: list[Column], covariance: dict[tuple[int, int], Column]) -> Column:
-    """Mahalanobis distance by forward substitution; eliminates one trait after the other."""
-    size, total = len(offsets), F.lit(0.0)
+def _factorised(start: int) -> list[Column]:
+    """Pivots and factors of a start's covariance, eliminating one trait after the other, and its determinant."""
+    size = len(TRAITS)
+    rest = {(i, j): CORE_FACTOR * F.col(f"cov_{start}_{i}_{j}") + (LEAST_SPREAD[TRAITS[i]] ** 2 if i == j else 0.0) for i, j in PAIRS}
+    found, pivots = [], []
     for k in range(size):
-        pivot = covariance[k, k]
-        total = total + offsets[k] * offsets[k] / pivot
-        factors = {i: covariance[i, k] / pivot for i in range(k + 1, size)}
-        offsets = offsets[: k + 1] + [offsets[i] - factors[i] * offsets[k] for i in range(k + 1, size)]
-        covariance = covariance | {(i, j): covariance[i, j] - factors[i] * covariance[j, k] for i in factors for j in factors if j <= i}
+        pivots.append(rest[k, k])
+        factors = {i: rest[i, k] / rest[k, k] for i in range(k + 1, size)}
+        found += [pivots[k].alias(f"pivot_{start}_{k}"), *(factor.alias(f"factor_{start}_{i}_{k}") for i, factor in factors.items())]
+        rest = rest | {(i, j): rest[i, j] - factors[i] * rest[j, k] for i in factors for j in factors if j <= i}
+    return [*found, reduce(Column.__mul__, pivots).alias(f"determinant_{start}")]
+
+
+def _squared_distance(start: int) -> Column:
+    """Mahalanobis distance from a start's estimate, by forward substitution."""
+    offsets, total = [F.col(t) - F.col(f"mean_{start}_{t}") for t in TRAITS], F.lit(0.0)
+    for k in range(len(TRAITS)):
+        total = total + offsets[k] * offsets[k] / F.col(f"pivot_{start}_{k}")
+        offsets = offsets[: k + 1] + [offsets[i] - F.col(f"factor_{start}_{i}_{k}") * offsets[k] for i in range(k + 1, len(TRAITS))]
     return total
 
 
+def _first_estimates(rows: DataFrame) -> DataFrame:
+    """Three starts per group: medians with the least spread, medians with the spread between quartiles, and
+    the mean and covariance of all rows."""
+    groups = rows.groupBy(*GROUP).agg(
+        *(F.percentile_approx(t, [0.25, 0.5, 0.75]).alias(f"quartiles_{t}") for t in TRAITS),
+        *(F.avg(t).alias(f"mean_2_{t}") for t in TRAITS),
+        *(F.covar_pop(TRAITS[i], TRAITS[j]).alias(f"cov_2_{i}_{j}") for i, j in PAIRS),
+    )
+    medians = [F.col(f"quartiles_{t}")[1].alias(f"mean_{start}_{t}") for start in (0, 1) for t in TRAITS]
+    # Quartiles of normal data lie 1.349 standard deviations apart.
+    between = [F.pow((F.col(f"quartiles_{t}")[2] - F.col(f"quartiles_{t}")[0]) / 1.349, 2) for t in TRAITS]
+    spreads = [F.lit(0.0).alias(f"cov_0_{i}_{j}") for i, j in PAIRS]
+    spreads += [(between[i] if i == j else F.lit(0.0)).alias(f"cov_1_{i}_{j}") for i, j in PAIRS]
+    return groups.select("*", *medians, *spreads)
+
+
 def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows with the columns of their group; null is a group value like any other."""
     renamed = groups.withColumnsRenamed({name: f"_{name}" for name in GROUP})
@@ -130,34 +160,36 @@ def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def robust_distances(rows: DataFrame) -> DataFrame:
     """``rows`` with ``distance``, the squared robust distance of their ``TRAITS`` in their group.
 
-    The core of a group is found to within a hundredth of a percent of its documents.
+    From each start, the ``CORE_SHARE`` of a group's rows nearest to an estimate give the next one, which
+    never makes the determinant larger; this ends once no determinant falls by more than ``LEAST_FALL``.
+    The start that ends with the smallest determinant counts.  The core of a group is found to within a
+    hundredth of a percent of its documents.
     """
-    medians = rows.groupBy(*GROUP).agg(*(F.percentile_approx(t, 0.5).alias(f"mean_{t}") for t in TRAITS))
-    estimate, spread = medians.checkpoint(), None
-    for _ in range(STEPS + 1):
-        near = _joined(rows, estimate)
-        offsets = [F.col(t) - F.col(f"mean_{t}") for t in TRAITS]
-        if spread is None:
-            distance = reduce(Column.__add__, [(o / LEAST_SPREAD[t]) ** 2 for o, t in zip(offsets, TRAITS)])
-        else:
-            distance = _squared_distance(offsets, spread)
-        near = near.select(*rows.columns, distance.alias("distance"))
-        limits = near.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit")).checkpoint()
-        core = _joined(near, limits).where("distance <= limit")
-        pairs = [(i, j) for i in range(len(TRAITS)) for j in range(i + 1)]
-        estimate = (
-            core.groupBy(*GROUP)
-            .agg(
-                *(F.avg(t).alias(f"mean_{t}") for t in TRAITS),
-                *(F.covar_pop(TRAITS[i], TRAITS[j]).alias(f"cov_{i}_{j}") for i, j in pairs),
-            )
-            .checkpoint()
+    starts = range(STARTS)
+    estimate = _first_estimates(rows).select("*", *(c for s in starts for c in _factorised(s))).checkpoint()
+    for step in range(MOST_STEPS):
+        near = _joined(rows, estimate).select(
+            *GROUP, *TRAITS, *(_squared_distance(s).alias(f"distance_{s}") for s in starts), *(f"determinant_{s}" for s in starts)
+        )
+        limits = near.groupBy(*GROUP).agg(*(F.percentile_approx(f"distance_{s}", CORE_SHARE).alias(f"limit_{s}") for s in starts))
+        core = _joined(near, limits.checkpoint())
+
+        def within(start: int, trait: str) -> Column:
+            return F.when(F.col(f"distance_{start}") <= F.col(f"limit_{start}"), F.col(trait))
+
+        estimate = core.groupBy(*GROUP).agg(
+            *(F.avg(within(s, t)).alias(f"mean_{s}_{t}") for s in starts for t in TRAITS),
+            *(F.covar_pop(within(s, TRAITS[i]), within(s, TRAITS[j])).alias(f"cov_{s}_{i}_{j}") for s in starts for i, j in PAIRS),
+            *(F.max(f"determinant_{s}").alias(f"before_{s}") for s in starts),
         )
-        spread = {
-            (i, j): CORE_FACTOR * F.col(f"cov_{i}_{j}") + (LEAST_SPREAD[TRAITS[i]] ** 2 if i == j else 0.0) for i, j in pairs
-        }
-    offsets = [F.col(t) - F.col(f"mean_{t}") for t in TRAITS]
-    return _joined(rows, estimate).select(*rows.columns, _squared_distance(offsets, spread).alias("distance"))
+        estimate = estimate.select("*", *(c for s in starts for c in _factorised(s))).checkpoint()
+        falls = [F.col(f"determinant_{s}") < (1 - LEAST_FALL) * F.col(f"before_{s}") for s in starts]
+        # The first estimates are no covariances of a core, so only later steps can be compared.
+        if step and estimate.where(reduce(Column.__or__, falls)).isEmpty():
+            break
+    least = F.least(*(F.col(f"determinant_{s}") for s in starts))
+    distance = F.coalesce(*(F.when(F.col(f"determinant_{s}") == least, _squared_distance(s)) for s in starts))
+    return _joined(rows, estimate).select(*rows.columns, distance.alias("distance"))
 
 
 def quality_rules(docs: DataFrame, most_distance: float = MOST_DISTANCE) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewise.llm import language, mixing, outliers, quality
+from pricewise.llm.batches import prepare_session
 from tests.llm.conftest import ODD_ROWS, SCHEMA, SYLLABLES, prose
 
 
@@ -115,6 +116,32 @@ def test_quality_rules(spark, rng):
     assert outliers.quality_rules(docs.limit(0)).count() == 0
 
 
+def test_robust_distances_have_the_least_determinant(spark):
+    """Made-up traits: two groups of normal rows, a fifth of one of them far away and close together."""
+    random = np.random.default_rng(5)
+    spread = np.array([[0.3, 0, 0, 0], [0.1, 0.2, 0, 0], [0, 0.1, 0.4, 0], [0.05, 0, 0, 0.25]])
+    groups = {"a": random.normal(size=(2000, 4)) @ spread.T, "b": random.normal(size=(1500, 4)) @ spread.T + 3}
+    groups["a"][:400] = random.normal(size=(400, 4)) * 0.01 + [2.0, 2.0, -2.0, 2.0]
+    rows = [("en", name, k, *map(float, x)) for name, xs in groups.items() for k, x in enumerate(xs)]
+    traits = spark.createDataFrame(rows, ["lang", "source", "row", *outliers.TRAITS])
+    prepare_session(spark)
+    found = {(r.source, r.row): r.distance for r in outliers.robust_distances(traits).collect()}
+    least = np.diag([outliers.LEAST_SPREAD[t] ** 2 for t in outliers.TRAITS])
+    for name, xs in groups.items():
+        size, best = int(np.ceil(outliers.CORE_SHARE * len(xs))), None
+        for _ in range(60):  # the textbook search: random small starts, each improved until it stays
+            core = xs[random.choice(len(xs), 6, replace=False)]
+            for _ in range(30):
+                centre, covariance = core.mean(0), outliers.CORE_FACTOR * np.cov(core.T, ddof=0) + least
+                distance = np.einsum("ij,jk,ik->i", xs - centre, np.linalg.inv(covariance), xs - centre)
+                core = xs[np.argsort(distance)[:size]]
+            if best is None or np.linalg.det(covariance) < best[0]:
+                best = np.linalg.det(covariance), distance
+        got = np.array([found[name, k] for k in range(len(xs))])
+        np.testing.assert_allclose(got, best[1], rtol=0.1, atol=0.05)
+    assert min(found["a", k] for k in range(400)) > outliers.MOST_DISTANCE
+
+
 def test_quality_of_unseen_texts(spark, rng):
     rows = []
     for k in range(400):
