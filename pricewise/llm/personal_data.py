@@ -4,13 +4,15 @@ Strict patterns find e-mail addresses, IP addresses, payment cards and phone num
 them, looser candidates (other long numbers, credentials, names, written-out addresses) are
 judged by labelers that each look at one thing: shape, check digits, gazetteer, context before
 and after.  No labeler is trusted: expectation-maximisation estimates how reliable each one is
-from the votes of the whole corpus, and a logistic span classifier is trained on the result.
+from the votes of the whole corpus.  A logistic span classifier is trained on the result; it also sees
+the span's own characters and the words beside it.
 """
 
 from __future__ import annotations
 
-import functools
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -149,52 +151,94 @@ def estimate_reliability(patterns: list[str], counts: np.ndarray, rounds: int =
     return chance, accuracy
 
 
-@dataclass
-class SpanClassifier:
-    """Logistic model over the kind of a candidate and its labelers' votes."""
+def clues(text: str, start: int, end: int) -> list[str]:
+    """What the classifier sees of a candidate besides the votes: its length, characters and groups
+    of digits, and the words beside it."""
+    span = text[start:end]
+    kinds = "".join(sign for sign, form in zip("Aa9", ("[A-Z]", "[a-z]", "[0-9]")) if re.search(form, span))
+    groups = "-".join(str(len(run)) for run in re.findall("[0-9]+", span[:40]))
+    before = re.findall(r"[^\W\d_]+", text[max(0, start - 40) : start].lower())[-3:]
+    after = re.findall(r"[^\W\d_]+", text[end : end + 20].lower())[:1]
+    own = [f"length {len(span).bit_length()}", f"characters {kinds}", f"marks {''.join(sorted(set(re.findall('[^A-Za-z0-9]', span))))}"]
+    if len(span) <= 40 and "a" not in kinds:
+        own.append(f"groups {groups}")
+    return sorted({*own, *(f"before {word}" for word in before), *(f"after {word}" for word in after)})
 
-    weights: np.ndarray
-    accuracy: dict[str, float]
 
-    def __post_init__(self) -> None:
-        self.chance = functools.cache(lambda p: float(1 / (1 + np.exp(-(pattern_features(p) @ self.weights)))))
+def vote_signs(pattern: str) -> list[str]:
+    """The votes of a pattern as features; abstentions are none."""
+    return [f"{labeler} {sign}" for labeler, sign in zip(LABELERS, pattern[1:]) if sign != "0"]
 
-    def __reduce__(self):
-        return SpanClassifier, (self.weights, self.accuracy)
 
+@dataclass
+class SpanClassifier:
+    """Logistic model over the kind of a candidate, its clues and its labelers' votes."""
 
-def pattern_features(pattern: str) -> np.ndarray:
-    """One constant, the kind, and for and against of every labeler as indicators."""
-    kind = [float(int(pattern[0]) == k) for k in range(4, len(KINDS))]
-    return np.array([1.0, *kind, *(float(s == "+") for s in pattern[1:]), *(float(s == "-") for s in pattern[1:])])
+    weights: dict[str, float]
+    accuracy: dict[str, float]
 
+    def chance(self, pattern: str, seen: list[str]) -> float:
+        names = ("", f"kind {pattern[0]}", *vote_signs(pattern), *seen)
+        return 1 / (1 + math.exp(-sum(self.weights.get(name, 0.0) for name in names)))
 
-def train_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from the vote patterns of all candidates in all documents.
 
-    Only counts per pattern reach the driver; there are at most a few thousand patterns,
-    whatever the size of the corpus.
+def fit_logistic(examples: list[list[str]], goal: np.ndarray, share: np.ndarray, penalty: float = 1e-3, steps: int = 500) -> dict[str, float]:
+    """Weights of a logistic model over present features, by accelerated gradient steps.
+
+    ``goal`` holds chances, not classes; ``share`` is the part of each example in the loss.
+    """
+    names = sorted(set().union(*examples))
+    number = {name: k for k, name in enumerate(names)}
+    column = np.array([number[name] for example in examples for name in example])
+    row = np.repeat(np.arange(len(examples)), [len(example) for example in examples])
+    rate = 1 / (max(map(len, examples)) / 4 + penalty)
+    weights = ahead = np.zeros(len(names))
+    for step in range(steps):
+        chance = 1 / (1 + np.exp(-np.bincount(row, ahead[column], len(examples))))
+        slope = np.bincount(column, (share * (chance - goal))[row], len(names)) + penalty * ahead
+        last, weights = weights, ahead - rate * slope
+        ahead = weights + step / (step + 3) * (weights - last)
+    return dict(zip(names, weights.tolist()))
+
+
+def train_span_classifier(docs: DataFrame, examples_per_pattern: int = 200) -> SpanClassifier:
+    """Learn from all candidates in all documents.
+
+    Reliabilities are estimated from the counts of all vote patterns; there are at most a few
+    thousand, whatever the size of the corpus.  The classifier then learns the estimated chances from about
+    ``examples_per_pattern`` candidates of each pattern, those of equal texts counted once.  Each example counts twice, with its votes and
+    without them, so that the clues alone can judge a candidate on which no labeler has an opinion.
     """
     prepare_session(docs.sparkSession)
+    kind = pa.list_(pa.struct([("pattern", pa.string()), ("clues", pa.list_(pa.string()))]))
+
+    @F.arrow_udf("array<struct<pattern: string, clues: array<string>>>")
+    def judged(texts: pa.Array) -> pa.Array:
+        found = []
+        for t in texts.to_pylist():
+            spans = candidates(t, strict_spans(t)) if t else ()
+            found.append([{"pattern": votes(t, *c), "clues": clues(t, c[0], c[2])} for c in spans])
+        return pa.array(found, kind)
 
-    @F.arrow_udf("array<string>")
-    def patterns(texts: pa.Array) -> pa.Array:
-        found = [[votes(t, *c) for c in candidates(t, strict_spans(t))] if t else [] for t in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
-
-    rows = docs.select(F.explode(patterns("text")).alias("pattern"))
-    counted = sorted(map(tuple, rows.groupBy("pattern").count().collect()))
-    if not counted:
-        return SpanClassifier(np.zeros(len(pattern_features("4" + "0" * len(LABELERS)))), {})
-    names, counts = [p for p, _ in counted], np.array([n for _, n in counted], float)
-    goal, accuracy = estimate_reliability(names, counts)
-    inputs, share = np.array([pattern_features(p) for p in names]), np.sqrt(counts) / np.sqrt(counts).sum()
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-(inputs @ weights)))
-        slope = inputs.T @ (share * (p - goal)) + 1e-3 * weights
-        curve = inputs.T @ (inputs * (share * np.maximum(p * (1 - p), 1e-3))[:, None]) + 1e-3 * np.eye(len(weights))
-        weights -= np.linalg.solve(curve, slope)
+    rows = docs.select(F.xxhash64("text").alias("of"), F.posexplode(judged("text")).alias("at", "c")).select("of", "at", "c.*").checkpoint()
+    counts = {pattern: n for pattern, n in sorted(map(tuple, rows.groupBy("pattern").count().collect()))}
+    if not counts:
+        return SpanClassifier({}, {})
+    chances, accuracy = estimate_reliability(list(counts), np.array(list(counts.values()), float))
+    goals = dict(zip(counts, chances.tolist()))
+    drawn = docs.sparkSession.createDataFrame([(p, examples_per_pattern / n) for p, n in counts.items()], "pattern string, part double")
+    place = F.pmod(F.xxhash64("of", "at"), F.lit(1 << 40)) / (1 << 40)
+    sample = rows.join(F.broadcast(drawn), "pattern").where(place < F.col("part")).drop("part").distinct()
+    sample = sorted((r.pattern, r.clues) for r in sample.collect())
+    seen, held = Counter(p for p, _ in sample), Counter(clue for _, found in sample for clue in found)
+    examples, goal, share = [], [], []
+    # A pattern found mostly in copies of one text may have none in the sample; its votes still count.
+    for pattern, found in sample + [(p, []) for p in counts if p not in seen]:
+        base = ["", f"kind {pattern[0]}", *(clue for clue in found if held[clue] > 2)]
+        examples += [base + vote_signs(pattern), base]
+        goal += 2 * [goals[pattern]]
+        share += 2 * [math.sqrt(counts[pattern]) / max(seen[pattern], 1)]
+    weights = fit_logistic(examples, np.array(goal), np.array(share) / sum(share))
     return SpanClassifier(weights, dict(zip(LABELERS, accuracy.tolist())))
 
 
@@ -213,7 +257,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, least_chance
         found = []
         for text in texts.to_pylist():
             strict = strict_spans(text) if text else []
-            more = [c for c in candidates(text, strict) if classifier.chance(votes(text, *c)) >= least_chance] if text else []
+            more = [c for c in candidates(text, strict) if classifier.chance(votes(text, *c), clues(text, c[0], c[2])) >= least_chance] if text else []
             both = sorted([(*s, True) for s in strict] + [(*c, False) for c in more])
             found.append([{"kind": KINDS[k], "start": a, "stop": b, "strict": base} for a, k, b, base in both])
         return pa.array(found, kind)

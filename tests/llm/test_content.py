@@ -311,6 +311,20 @@ def test_common_short_notices():
     assert licenses.match_rules(licenses.licence_sentences(many, known)) == ["BSD-3-Clause"]
 
 
+def test_words_beside_a_span_count_where_no_labeler_votes(spark, rng):
+    # Made-up numbers; "insurance" and "catalogue" are in no labeler's list.
+    def number():
+        return str(rng.randint(10**8, 10**9 - 1))
+
+    texts = [f"insurance of member {number()} ok" for _ in range(60)] + [f"catalogue version {number()} ok" for _ in range(60)]
+    model = personal_data.train_span_classifier(spark.createDataFrame([(t,) for t in texts], "text string"))
+    unseen = [f"insurance {number()} ok", f"catalogue {number()} ok"]
+    docs = spark.createDataFrame(list(enumerate(unseen)), "doc_id int, text string")
+    assert {personal_data.votes(t, *next(personal_data.candidates(t, []))) for t in unseen} == {"4000000"}
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs, model).collect()}
+    assert found == {0: ["number"], 1: []}
+
+
 def test_personal_data_of_any_length_and_spelling():
     # Made-up names, numbers and addresses.
     whole = ["Hans Müller", "María García-Lorca", "John McDonald", "Jean O'Brien", "Anna van der Berg", "1 2 3 4 5 6 7 8 9 0 " * 4 + "1", "a" * 90 + " [at] " + "b" * 80 + " [dot] com"]
