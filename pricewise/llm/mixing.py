@@ -19,6 +19,8 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_PASSES = 2
 TABLE_WORDS = 1 << 16
+# Up to this many (source, length) pairs, about 20 MB, the plan goes to all tasks and no text is shuffled.
+BROADCAST_PAIRS = 200_000
 RESULT_COLUMNS = ("size", "source_size", "target", "copies", "taken")
 
 
@@ -120,6 +122,8 @@ def _planned(docs: DataFrame, seed: int) -> DataFrame:
         "passes",
         F.when(F.expr("extra = documents"), F.lit((1 << 63) - 1)).otherwise(F.coalesce("last", F.lit(-1))).alias("last"),
     ).checkpoint()
+    if plan.count() <= BROADCAST_PAIRS:
+        plan = F.broadcast(plan)
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size")))
         .withColumn("copies", F.col("passes") + (F.col("order") <= F.col("last")).cast("int"))

@@ -164,3 +164,13 @@ def test_mix_leaves_columns_of_any_name_alone(spark):
     mixed = mixing.repeat_by_mix(docs)
     assert mixed.columns == docs.columns
     assert mixed.select("of", "last", "size", "copies", "order", "doc").distinct().collect() == [("theirs",) * 6]
+
+
+def test_large_plans_give_the_same_mix(spark, rng, monkeypatch):
+    docs = spark.createDataFrame([(k, "w " * rng.randint(0, 30), None, rng.choice(["a", "b", None])) for k in range(300)], SCHEMA)
+    mixed = mixing.mix_sources(docs)
+    assert "BroadcastHashJoin" in mixed._jdf.queryExecution().toString()
+    monkeypatch.setattr(mixing, "BROADCAST_PAIRS", 0)
+    shuffled = mixing.mix_sources(docs)
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().toString()
+    assert sorted(map(str, shuffled.collect())) == sorted(map(str, mixed.collect()))
