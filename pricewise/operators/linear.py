@@ -92,7 +92,7 @@ class LinearModel:
     """Intercept and raw-scale coefficients; None marks an aliased (dropped) feature."""
 
     features: list[str]
-    intercept: float
+    intercept: float | None
     coefficients: list[float | None]
 
     def rows(self) -> list[tuple[int, str, float | None]]:
@@ -191,10 +191,10 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Line
 
 
 def prediction_column(model: LinearModel) -> Column:
-    """intercept + sum(coef * feature) over non-None coefficients; NULL if a used feature is
-    NULL or NaN.  Literal coefficients keep full double precision."""
+    """intercept + sum(coef * feature) over non-None coefficients; NULL if the intercept is None or a
+    used feature is NULL or NaN.  Literal coefficients keep full double precision."""
     used = [(f, c) for f, c in zip(model.features, model.coefficients) if c is not None]
-    expr = F.lit(float(model.intercept))
+    expr = F.lit(model.intercept).cast("double")
     for f, c in used:
         expr = expr + F.lit(float(c)) * F.col(f).cast("double")
     return F.when(is_complete([f for f, _ in used]), expr)
@@ -222,8 +222,8 @@ def weighted_sum(weights: str) -> Column:
     return total
 
 
-def _double_literal(value: float) -> str:
-    return f"({float(value)!r}D)"
+def _double_literal(value: float | None) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
 
 
 def prediction_sql(model: LinearModel) -> str:

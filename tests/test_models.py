@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewise import recipe
 from pricewise.operators import ledger as ops
-from pricewise.operators.linear import LinearModel, least_squares, prediction_column
+from pricewise.operators.linear import LinearModel, least_squares, prediction_column, prediction_sql
 from pricewise.plans import features as fp
 from pricewise.plans import runs, scoring, training
 from pricewise.plans.ledger import Ledger
@@ -302,3 +302,9 @@ def test_predictions_are_deduplicated_without_sorting(spark, small_tables):
     preds = ops.distinct_predictions(spark.read.parquet(f"{small_tables}/run_predictions.parquet"))
     plan = preds._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_model_without_an_intercept_predicts_null(spark):
+    model = LinearModel.from_rows([(0, "(intercept)", None), (1, "x", 2.0)])
+    rows = spark.createDataFrame([(1.0,), (None,)], "x double")
+    assert rows.select(prediction_column(model), F.expr(prediction_sql(model))).collect() == [(None, None)] * 2
