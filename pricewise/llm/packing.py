@@ -25,6 +25,8 @@ WINDOW_TOKENS = 1 << 21
 MATRIX_ROWS = 64
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Parquet looks at the size of its pages and row groups only every 100 rows; at 1 MB a row, that is far too late.
+PARQUET_CHECKS = ("parquet.page.size.row.check.min", "parquet.block.size.row.check.min")
 PACKED_SCHEMA = (
     "n_sequences int, sequence_length int, input_ids binary, position_ids binary, "
     "cumulative_lengths array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"
@@ -135,6 +137,8 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, sequence_length: int = SE
     no document.  Every document ends with an end-of-text id, the first id after the vocabulary,
     so null and empty texts are that id alone.  Repeated rows are packed as often as they occur;
     an empty table gives no rows; other columns are ignored.
+
+    As rows are large, the session's Parquet writers are told to check their sizes at every row.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +163,8 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, sequence_length: int = SE
             yield pa.RecordBatch.from_pylist([matrix], schema)
 
     prepare_session(docs.sparkSession)
+    for setting in PARQUET_CHECKS:
+        docs.sparkSession.conf.set(setting, "1")
     return docs.select("doc_id", "text").mapInArrow(pack, PACKED_SCHEMA)
 
 

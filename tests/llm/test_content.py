@@ -296,6 +296,20 @@ def test_packing_round_trip(spark, rng):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
 
 
+def test_packed_rows_are_stored_in_small_pages(spark, tmp_path):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(6)], "doc_id bigint, text string").repartition(6, "doc_id")
+    packed = packing.pack_documents(docs, packing.read_vocabulary(), sequence_length=1 << 19)  # 2 MB a matrix
+    packed.coalesce(1).write.parquet(str(tmp_path / "packed"))
+    file = next((tmp_path / "packed").glob("part-*.parquet"))
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(str(file)), spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    block = reader.getFooter().getBlocks().get(0)
+    pages = {c.getPath().toDotString(): reader.readOffsetIndex(c).getPageCount() for c in block.getColumns()}
+    reader.close()
+    assert pages["position_ids"] == block.getRowCount() > 1
+
+
 def test_common_short_notices():
     known = licenses.with_starts(licenses.known_sentences())
     texts = {
