@@ -221,7 +221,7 @@ def repair_feature_days(wh: Warehouse, feed: DataFrame) -> dict:
     if n_days:
         # At most one row per calendar day: broadcast.
         latest = latest_version(feed.join(F.broadcast(days), "run_date", "left_semi"), recipe.KEYS)
-        write_days(engineer_features(latest), wh.path("features"), "overwrite")
+        write_days(latest, wh.path("features"), "overwrite", derive=engineer_features)
     return {"days_repaired": n_days, "days": days}
 
 
