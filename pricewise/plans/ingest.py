@@ -102,11 +102,11 @@ def backfill_raw(
     }
 
 
-def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date, raw_days: DataFrame | None = None) -> dict:
+def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date, raw_days: DataFrame | None = None, by_day: bool = False) -> dict:
     """Derive and upsert features for raw days in range that the feature table lacks.
 
     A day partly present in the feature table is not pending (gaps are found per day).  ``raw_days``
-    saves a pass over ``raw`` when its days are known.
+    saves a pass over ``raw`` when its days are known, ``by_day`` a shuffle when it is read from a keyed table.
     """
     spark = wh.spark
     present = raw if raw_days is None else raw_days
@@ -118,7 +118,7 @@ def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date, raw
     if n_pending:
         wanted = spark.createDataFrame([(day,) for day in pending_days], "run_date date")
         rows = engineer_features(raw.join(F.broadcast(wanted), "run_date", "left_semi"))
-        written = upsert(spark, wh.path("features"), rows, recipe.KEYS, order_col=None)["rows_written"]
+        written = upsert(spark, wh.path("features"), rows, recipe.KEYS, order_col=None, by_day=by_day)["rows_written"]
     return {
         "dates_checked": checked,
         "dates_missing": n_pending,
@@ -128,15 +128,17 @@ def backfill_features(wh: Warehouse, raw: DataFrame, start: date, end: date, raw
     }
 
 
-def incremental_sync(wh: Warehouse, source: DataFrame, start: date, end: date) -> dict:
+def incremental_sync(wh: Warehouse, source: DataFrame, start: date, end: date, by_day: bool = False) -> dict:
     """Copy source feature rows from the warehouse high-water day to ``end`` (inclusive).
 
     Keys already in the warehouse are skipped, and rows older than the high-water day are not
     looked at, so a row missed earlier or corrected later never arrives through this path.
+    ``by_day`` saves a shuffle when ``source`` is read from a keyed table.
     """
     high_water = day_ops.high_water_mark(wh.days("bronze"), start).first()["high_water"]
     pulled = source.where((F.col("run_date") >= F.lit(high_water)) & (F.col("run_date") <= F.lit(end)))
-    result = insert_ignore(wh.spark, wh.path("bronze"), pulled.select(*wh.schema("bronze").fieldNames()), recipe.KEYS, order_col=None)
+    rows = pulled.select(*wh.schema("bronze").fieldNames())
+    result = insert_ignore(wh.spark, wh.path("bronze"), rows, recipe.KEYS, order_col=None, by_day=by_day)
     pulled_rows = result["rows_inserted"] + result["rows_ignored"]
     return {
         "status": "synced" if pulled_rows else "noop",
@@ -204,8 +206,8 @@ def daily_ingest(
     created = wh.ensure(["raw", "features", "bronze"])
     loaded = load_new_files(wh, feed) if isinstance(feed, str) else load_feed(wh, feed, start, end)
     filled = backfill_raw(wh, snapshot, start, end, n, seed, loaded_at)
-    featured = backfill_features(wh, wh.read("raw"), start, end, wh.days("raw"))
-    synced = incremental_sync(wh, wh.read("features"), start, end) if sync else {"status": "skipped"}
+    featured = backfill_features(wh, wh.read("raw"), start, end, wh.days("raw"), by_day=True)
+    synced = incremental_sync(wh, wh.read("features"), start, end, by_day=True) if sync else {"status": "skipped"}
     return {"tables": created, "feed": loaded, "raw": filled, "features": featured, "sync": synced}
 
 

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from pricewise import recipe
 from pricewise.operators import days as day_ops
 from pricewise.operators.keyed import insert_ignore, read_table, stored_days, unused_writes, upsert, write_days
 from pricewise.operators.sampling import assign_dense_ids, stratified_split, holdout_quotas
@@ -221,3 +222,34 @@ def test_day_range_scan_prunes_partitions(spark, small_tables):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_date" in plan and "2025-09-10" in plan and "2025-09-20" in plan
     assert "ReadSchema: struct<house_id:bigint,rm:double>" in plan
+
+
+def _house_days(spark, houses: int, loaded_at: str):
+    values = [F.lit(1.5).alias(c) if c not in recipe.INTEGER_FEATURES else F.lit(1).alias(c) for c in recipe.SNAPSHOT_COLUMNS]
+    day = F.date_add(F.lit(date(2025, 1, 1)), (F.col("id") % 3).cast("int")).alias("run_date")
+    return spark.range(houses).select(day, F.col("id").alias("house_id"), *values, F.lit(loaded_at).cast("timestamp").alias("created_at"))
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch) -> list[list[str]]:
+    """The columns of all rows that were handed to a rebalance."""
+    seen, kind = [], type(spark.range(1))
+    hint = kind.hint
+    monkeypatch.setattr(kind, "hint", lambda df, name, *more: (name == "rebalance" and seen.append(df.columns), hint(df, name, *more))[1])
+    return seen
+
+
+def test_an_ingest_shuffles_only_raw_rows(spark, shuffled):
+    wh = Warehouse(spark, fresh_workspace(spark, "shuffles"))
+    feed = _house_days(spark, 30, "2025-01-05 00:00:00")
+    ingest.daily_ingest(wh, feed, feed.select("house_id", *recipe.SNAPSHOT_COLUMNS), date(2025, 1, 1), date(2025, 1, 3))
+    assert wh.read("bronze").count() == wh.read("features").count() == 30
+    assert shuffled and all("created_at" in columns for columns in shuffled)
+
+
+def test_a_repair_shuffles_no_computed_columns(spark, shuffled):
+    wh = Warehouse(spark, fresh_workspace(spark, "repair-shuffles"))
+    feed = _house_days(spark, 30, "2025-01-05 00:00:00").union(_house_days(spark, 1, "2025-01-06 00:00:00").withColumn("rm", F.lit(3.0)))
+    assert ingest.repair_feature_days(wh, feed)["days_repaired"] == 1
+    assert {r["rm_sq"] for r in wh.read("features").where("house_id = 0").collect()} == {9.0}
+    assert shuffled and not any("rm_sq" in columns for columns in shuffled)
