@@ -253,3 +253,13 @@ def test_a_repair_shuffles_no_computed_columns(spark, shuffled):
     assert ingest.repair_feature_days(wh, feed)["days_repaired"] == 1
     assert {r["rm_sq"] for r in wh.read("features").where("house_id = 0").collect()} == {9.0}
     assert shuffled and not any("rm_sq" in columns for columns in shuffled)
+
+
+def test_a_restarted_ingest_shuffles_only_raw_rows(spark, shuffled):
+    wh = Warehouse(spark, fresh_workspace(spark, "restart-shuffles"))
+    feed = _house_days(spark, 30, "2025-01-05 00:00:00")
+    snapshot = feed.select("house_id", *recipe.SNAPSHOT_COLUMNS)
+    ingest.daily_ingest(wh, feed, snapshot, date(2025, 1, 1), date(2025, 1, 1), sync=False)
+    ingest.daily_ingest(wh, feed, snapshot, date(2025, 1, 1), date(2025, 1, 3))
+    assert {r["n_rows"] for name in ("raw", "features", "bronze") for r in wh.days(name).collect()} == {10}
+    assert shuffled and all("created_at" in columns for columns in shuffled)
