@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewise import recipe
 from pricewise.operators import ledger as ops
-from pricewise.operators.linear import LinearModel, least_squares, prediction_column, prediction_sql
+from pricewise.operators.linear import LinearModel, least_squares, moment_sums, prediction_column, prediction_sql
 from pricewise.plans import features as fp
 from pricewise.plans import runs, scoring, training
 from pricewise.plans.ledger import Ledger
@@ -308,3 +308,18 @@ def test_model_without_an_intercept_predicts_null(spark):
     model = LinearModel.from_rows([(0, "(intercept)", None), (1, "x", 2.0)])
     rows = spark.createDataFrame([(1.0,), (None,)], "x double")
     assert rows.select(prediction_column(model), F.expr(prediction_sql(model))).collect() == [(None, None)] * 2
+
+
+def test_sums_of_a_fit_are_products_of_whole_batches(spark):
+    rows = [(k % 3 or None, f"g{k % 2}", float(k), k * k / 7, 3.0 - k) for k in range(50)]
+    found = moment_sums(spark.createDataFrame(rows, "a int, b string, x double, z double, y double"), ["x", "z"], "y", ["a", "b"])
+    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()  # hundreds of SQL sums a row are slow
+    found = {(r["a"], r["b"]): r for r in found.collect()}
+    assert len(found) == 6
+    for (a, b), r in found.items():
+        x, z, y = np.array([row[2:] for row in rows if row[:2] == (a, b)]).T
+        assert r["n"] == len(x)
+        expected = {"sy": y, "syy": y * y, "sx_1": z, "sxy_0": x * y, "sxx_0_1": x * z, "sxx_1_1": z * z}
+        assert {name: r[name] for name in expected} == pytest.approx({name: v.sum() for name, v in expected.items()})
+    empty = moment_sums(spark.createDataFrame([], "x double, y double"), ["x"], "y").first()
+    assert (empty["n"], empty["sy"]) == (0, None)
