@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewise import recipe
-from pricewise.operators import days as day_ops
+from pricewise.operators import days as day_ops, keyed
 from pricewise.operators.keyed import insert_ignore, read_table, stored_days, unused_writes, upsert, write_days
 from pricewise.operators.sampling import assign_dense_ids, stratified_split, holdout_quotas
 from pricewise.plans import ingest
@@ -263,3 +263,25 @@ def test_a_restarted_ingest_shuffles_only_raw_rows(spark, shuffled):
     ingest.daily_ingest(wh, feed, snapshot, date(2025, 1, 1), date(2025, 1, 3))
     assert {r["n_rows"] for name in ("raw", "features", "bronze") for r in wh.days(name).collect()} == {10}
     assert shuffled and all("created_at" in columns for columns in shuffled)
+
+
+def test_a_feed_is_shuffled_once_however_large_its_days(spark, monkeypatch):
+    shuffles, write = [], keyed._write
+
+    def counted(rows, *args, by_day=False, **how):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange hashpartitioning") + (not by_day))
+        return write(rows, *args, by_day=by_day, **how)
+
+    monkeypatch.setattr(keyed, "_write", counted)
+    monkeypatch.setattr(keyed, "TASK_ROWS", 10, raising=False)
+    path = fresh_workspace(spark, "one-shuffle") + "/t"
+    first, later = _house_days(spark, 60, "2025-01-05 00:00:00"), _house_days(spark, 90, "2025-01-06 00:00:00")
+    assert insert_ignore(spark, path, first.union(later.where("house_id < 9")), KEY) == {"rows_inserted": 60, "rows_ignored": 9}
+    assert shuffles == [1]
+    # Stored keys, new ones on stored days, and very many copies of one of them.
+    copies = later.where("house_id = 61").crossJoin(spark.range(200)).drop("id")
+    assert insert_ignore(spark, path, later.union(copies), KEY) == {"rows_inserted": 30, "rows_ignored": 260}
+    stored = read_table(spark, path)
+    assert stored.count() == stored.select(KEY).distinct().count() == 90
+    assert {r["house_id"] for r in stored.where("created_at < '2025-01-06'").collect()} == set(range(60))
